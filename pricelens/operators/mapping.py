@@ -91,13 +91,17 @@ def _null_if_zero(c: Column) -> Column:
     return F.when(c > 0, c).cast("int")
 
 
-def layout_positions(chain: Column, header: Column) -> Column:
+def layout_positions(chain: Column, header: Column, mapping: str = "chain") -> Column:
     """Struct of the ten standard fields' positions (NULL when missing) under the chain's mapping.
 
     tommy and zabac use their exact export layouts, every other chain the
-    fuzzy hints.
+    fuzzy hints; ``mapping='fuzzy'`` applies the hints to every chain.
     """
     fuzzy = fuzzy_positions(header)
+    if mapping == "fuzzy":
+        return F.struct(
+            *[_null_if_zero(F.element_at(fuzzy, i + 1)).alias(f) for i, f in enumerate(profiles.STANDARD_FIELDS)]
+        )
     tommy = tommy_positions(header)
     zabac = exact_positions(header, profiles.EXACT_LAYOUTS["zabac"])
     out = []
@@ -110,7 +114,7 @@ def layout_positions(chain: Column, header: Column) -> Column:
     return F.struct(*out)
 
 
-def file_layouts(price_files: DataFrame) -> DataFrame:
+def file_layouts(price_files: DataFrame, mapping: str = "chain") -> DataFrame:
     """One row per file with its day and the positions of its standard fields.
 
     Columns: file_id, chain, file_name, file_format, day, landed_at, run_id,
@@ -127,7 +131,7 @@ def file_layouts(price_files: DataFrame) -> DataFrame:
         "run_id",
         "archive_name",
         F.coalesce(F.size("header"), F.lit(0)).alias("n_cells"),
-        layout_positions(F.col("chain"), F.coalesce(F.col("header"), F.array().cast("array<string>"))).alias("pos"),
+        layout_positions(F.col("chain"), F.coalesce(F.col("header"), F.array().cast("array<string>")), mapping).alias("pos"),
     )
 
 

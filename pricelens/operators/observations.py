@@ -92,6 +92,38 @@ def raw_cells(
     )
 
 
+def raw_cells_from_aliases(files: DataFrame, price_lines: DataFrame, aliases: dict | None = None) -> DataFrame:
+    """Like :func:`raw_cells` for XML lists, each field taken from the first alias tag holding a value.
+
+    ``files`` has file_id, chain, file_name, file_format, day, landed_at and
+    header.  Files none of whose lines can have a barcode tag are dropped.
+    """
+    aliases = aliases or profiles.XML_ALIASES
+    header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
+    meta = files.select(
+        "file_id",
+        "chain",
+        F.col("file_name").alias("source_file"),
+        "file_format",
+        F.col("day").alias("price_date"),
+        "landed_at",
+        header.alias("header"),
+    ).where(F.exists(header, lambda h: h.isin(*aliases["barcode"])))
+    lines = price_lines.join(broadcast_if_bounded(meta), "file_id")
+
+    def pick(tags):
+        options = []
+        for t in tags:
+            pos = F.array_position(F.col("header"), F.lit(t)).cast("int")
+            options.append(F.nullif(unicode_trim(F.when(pos > 0, F.try_element_at("cells", pos))), F.lit("")))
+        return F.coalesce(*options)
+
+    raw = [pick(aliases[f]).alias(f"raw_{f}") for f in profiles.STANDARD_FIELDS]
+    return lines.select(
+        "file_id", "line_no", "chain", "source_file", "file_format", "price_date", "landed_at", *raw, "cells"
+    )
+
+
 def cleaned_barcode(raw: Column, file_format: Column) -> Column:
     """CSV lists lose all white space in the barcode; XML lists only trim it."""
     return F.when(file_format == "xml", clean_barcode_xml(raw)).otherwise(clean_barcode_csv(raw))

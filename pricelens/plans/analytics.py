@@ -83,3 +83,16 @@ def log_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = Warehouse.for_run(spark)
     wh.append(summaries, "run_summaries")
     return wh.read("run_summaries")
+
+
+def link_sku_barcodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelens.operators.graph import link_sku_barcodes as _link
+
+    t = Tables(spark, tables_dir)
+    return _link(t.price_files, t.price_lines)
+
+
+def category_from_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from pricelens.operators.classify import category_from_name as _predict
+
+    return _predict(_all(spark, tables_dir))

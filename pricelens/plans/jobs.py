@@ -104,6 +104,7 @@ def ingest_observations(
     expire: bool = True,
     started: float | None = None,
     run_id: str | None = None,
+    extra_rejects: DataFrame | None = None,
 ) -> DataFrame:
     """Load one day's observations: catalogue, aggregated prices, retention, rejects, run log.
 
@@ -125,6 +126,8 @@ def ingest_observations(
     rejects = files.where(~F.col("has_barcode")).select(
         F.lit(run_id).alias("run_id"), "path", "member", F.lit("no_barcode_column").alias("reason")
     )
+    if extra_rejects is not None:
+        rejects = rejects.unionByName(extra_rejects.select(F.lit(run_id).alias("run_id"), "path", "member", "reason"))
     rejects = wh.stage(rejects, "rejects_run")
     wh.append(rejects, "rejects")
     stats = files.agg(F.count(F.lit(1)).alias("n"), F.collect_set("chain").alias("chains")).first()

@@ -15,6 +15,10 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.legacy.javaCharsets": "true",
+    # header cells repeated within one file keep the last value in a map
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
+    # landed files are rows of whole file bytes: hand few at a time to Python
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
 }
 
 
