@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.prices import PRICE_TYPE, round_cents
-from pricelens.operators.common import as_date
+from pricelens.operators.common import as_date, broadcast_if_bounded
 
 STATS_COLUMNS = [
     "barcode",
@@ -91,6 +91,18 @@ def service_price_rows(observations: DataFrame, as_of: dt.date | str) -> DataFra
     return _finish_stats(agg).select(*INGEST_COLUMNS)
 
 
+def backfill_price_rows(observations: DataFrame, selections: DataFrame) -> DataFrame:
+    """Service price rows for many run days at once.
+
+    ``selections`` (run_date, file_id) says which files each day loads; each
+    observation joins the (at most look-back + 1) days its file serves.
+    """
+    priced = observations.where(F.col("current_price").isNotNull())
+    joined = priced.join(broadcast_if_bounded(selections), "file_id")
+    agg = joined.groupBy("barcode", F.col("chain").alias("store"), F.col("run_date").alias("price_date")).agg(*_stats_aggs())
+    return _finish_stats(agg).select(*INGEST_COLUMNS)
+
+
 def literal_price_stats(observations: DataFrame, as_of: dt.date | str) -> DataFrame:
     """Per-file statistics where, per (barcode, chain), the last file by name wins.
 

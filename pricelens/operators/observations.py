@@ -235,3 +235,35 @@ def service_observations(
     """Observations of the files the daily service selects for ``as_of``."""
     layouts = select_service_files(file_layouts(price_files), as_of, chains=chains)
     return build_observations(price_files, price_lines, layouts, keep_raw=keep_raw)
+
+
+def daily_selections(
+    layouts: DataFrame,
+    start: dt.date | str,
+    end: dt.date | str,
+    lookback: dict | None = None,
+) -> DataFrame:
+    """For every run day d in [start, end]: the files the service would have loaded on d.
+
+    A file can serve day d when it had landed by the end of d and its own day
+    lies within the chain's look-back before d, i.e. d is in
+    [max(day, landing day), day + look-back].  Each file is expanded to those
+    few days (no join between days and files), then per (d, chain) the newest
+    day wins and a file name counts once.  Returns (run_date, file_id).
+    """
+    lookback = profiles.LOOKBACK_DAYS if lookback is None else lookback
+    back = chain_lookup(lookback, F.col("chain"), 0)
+    lo = F.greatest(F.col("day"), F.to_date("landed_at"), as_date(start))
+    hi = F.least(F.date_add(F.col("day"), back), as_date(end))
+    served = layouts.where(F.col("day").isNotNull()).select(
+        "file_id",
+        "chain",
+        "file_name",
+        "day",
+        "landed_at",
+        F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<date>"))).alias("run_date"),
+    )
+    newest = F.max("day").over(Window.partitionBy("run_date", "chain"))
+    picked = served.withColumn("_newest", newest).where(F.col("day") == F.col("_newest"))
+    keep = F.max(F.struct("landed_at", "file_id")).over(Window.partitionBy("run_date", "chain", "file_name"))
+    return picked.withColumn("_keep", keep).where(F.col("file_id") == F.col("_keep.file_id")).select("run_date", "file_id")

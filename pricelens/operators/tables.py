@@ -34,7 +34,7 @@ PRICE_COLUMNS = [
     "locations_count",
 ]
 PRICE_VALUE_COLUMNS = ["current_price", "regular_price", "sale_price", "is_on_sale", "min_price", "max_price", "locations_count"]
-PRICE_DEFAULTS = {"is_on_sale": F.lit(False)}
+PRICE_DEFAULTS = {"is_on_sale": False}
 
 
 def _differs(a: Column, b: Column) -> Column:
@@ -119,10 +119,10 @@ def merge_prices(store_prices: DataFrame, batch: DataFrame, run_at: dt.datetime)
         elif c in supplied:
             value = F.col(f"new_{c}")
             if c in PRICE_DEFAULTS:
-                value = F.when(is_new, F.coalesce(value, PRICE_DEFAULTS[c])).otherwise(value)
+                value = F.when(is_new, F.coalesce(value, F.lit(PRICE_DEFAULTS[c]))).otherwise(value)
             out.append(F.when(in_batch, value).otherwise(F.col(c)).alias(c))
         elif c in PRICE_DEFAULTS:
-            out.append(F.when(is_new, PRICE_DEFAULTS[c]).otherwise(F.col(c)).alias(c))
+            out.append(F.when(is_new, F.lit(PRICE_DEFAULTS[c])).otherwise(F.col(c)).alias(c))
         else:
             out.append(F.col(c))
     typed = {

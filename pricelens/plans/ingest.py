@@ -72,3 +72,94 @@ def delete_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     products, prices = tables.delete_products(catalogue, wh.read("store_prices"), gone)
     wh.write_version(products, "master_products")
     return wh.write_days_version(wh.stage(prices, "store_prices_kept")).select(*tables.PRICE_COLUMNS)
+
+
+def backfill_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the price history for every day from the first landed day to the run date."""
+    from pricelens.operators.aggregate import backfill_price_rows
+    from pricelens.operators.mapping import file_layouts
+    from pricelens.operators.observations import build_observations, daily_selections
+
+    t = Tables(spark, tables_dir)
+    wh = _warehouse(spark, tables_dir)
+    start = params.date_param(spark, "history_start", params.HISTORY_START)
+    layouts = wh.stage(file_layouts(t.price_files), "file_layouts")
+    selections = wh.stage(daily_selections(layouts, start, params.as_of(spark)), "daily_selections")
+    obs = build_observations(t.price_files, t.price_lines, layouts.join(selections.select("file_id").distinct(), "file_id", "left_semi"))
+    rows = wh.stage(backfill_price_rows(obs, selections), "backfill_rows")
+    jobs.upsert_history(wh, rows, jobs._run_time(None))
+    return rows
+
+
+def row_level_rows(observations: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
+    """(price rows, product rows) of the row-level load: no aggregation, the last row per key wins.
+
+    The last row is the greatest source_file, then line_no, then file_id; rows
+    with NULL prices are kept and any sale price, 0 included, marks a sale.
+    """
+    from pricelens import profiles
+    from pricelens.functions.text import cut_then_trim, unicode_trim
+    from pricelens.operators.common import as_date
+
+    order = ["source_file", "line_no", "file_id"]
+    rows = observations.withColumn("row_sale", F.col("sale_price").isNotNull())
+    prices = rows.groupBy("barcode", F.col("chain").alias("store")).agg(
+        F.max(F.struct(*order, "current_price", "regular_price", "sale_price", "row_sale")).alias("w")
+    ).select(
+        "barcode",
+        "store",
+        as_date(as_of).alias("price_date"),
+        F.col("w.current_price").alias("current_price"),
+        F.col("w.regular_price").alias("regular_price"),
+        F.col("w.sale_price").alias("sale_price"),
+        F.col("w.row_sale").alias("is_on_sale"),
+    )
+    products = rows.groupBy("barcode").agg(
+        F.max(F.struct(*order, "raw_name", "brand", "category", "unit")).alias("w")
+    ).select(
+        "barcode",
+        F.substring(unicode_trim(F.coalesce(F.col("w.raw_name"), F.lit(""))), 1, profiles.NAME_MAX).alias("name"),
+        F.col("w.brand").alias("brand"),
+        F.col("w.category").alias("category"),
+        F.col("w.unit").alias("unit"),
+    )
+    return prices, products
+
+
+def ingest_row_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row-level load of each chain's lists of the run date (no aggregation); a dry run writes nothing.
+
+    With ``pricelens.dry_run=true`` the feed profile is returned instead and
+    nothing is written (see :func:`row_level_dry_run` for the preview).
+    """
+    from pricelens.operators import lines
+    from pricelens.operators.common import as_date
+    from pricelens.operators.mapping import file_layouts
+    from pricelens.operators.observations import build_observations
+
+    t = Tables(spark, tables_dir)
+    as_of = params.as_of(spark)
+    layouts = file_layouts(t.price_files).where(F.col("day") == as_date(as_of))
+    if params.get(spark, "dry_run", "false").lower() == "true":
+        return lines.feed_profile(t.price_files.join(layouts.select("file_id"), "file_id", "left_semi"), t.price_lines)
+    wh = _warehouse(spark, tables_dir)
+    obs = wh.stage(build_observations(t.price_files, t.price_lines, layouts, keep_raw=True), "row_level_observations")
+    prices, products = row_level_rows(obs, as_of)
+    run_at = jobs._run_time(None)
+    jobs.upsert_catalogue(wh, products, run_at)
+    prices = wh.stage(prices, "row_level_prices")
+    jobs.upsert_history(wh, prices, run_at)
+    return prices
+
+
+def row_level_dry_run(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """What a dry run of the row-level load shows: the feed profile and the first rows of each list."""
+    from pricelens.operators import lines
+    from pricelens.operators.common import as_date
+    from pricelens.operators.mapping import file_layouts
+    from pricelens.operators.observations import build_observations
+
+    t = Tables(spark, tables_dir)
+    layouts = file_layouts(t.price_files).where(F.col("day") == as_date(params.as_of(spark)))
+    files = t.price_files.join(layouts.select("file_id"), "file_id", "left_semi")
+    return lines.feed_profile(files, t.price_lines), lines.preview_rows(build_observations(t.price_files, t.price_lines, layouts))
