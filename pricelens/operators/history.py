@@ -53,3 +53,29 @@ def sale_periods(store_prices: DataFrame) -> DataFrame:
         (F.date_diff("end_date", "start_date") + 1).cast("int").alias("days"),
         "min_sale_price",
     )
+
+
+# DuckDB SQL stating the same results over the raw price history.
+PRICE_CHANGE_EVENTS_SQL = """
+WITH one AS (
+  SELECT DISTINCT ON (barcode, store, price_date) barcode, store, price_date, current_price
+  FROM store_prices WHERE current_price IS NOT NULL ORDER BY barcode, store, price_date, id),
+prev AS (
+  SELECT *, lag(price_date) OVER w AS previous_date, lag(current_price) OVER w AS previous_price
+  FROM one WINDOW w AS (PARTITION BY barcode, store ORDER BY price_date))
+SELECT barcode, store, price_date, previous_date, previous_price, current_price,
+       CASE WHEN previous_price <> 0 THEN (current_price - previous_price)::DOUBLE / previous_price::DOUBLE * 100 END AS change_pct
+FROM prev WHERE previous_date IS NOT NULL AND current_price <> previous_price
+"""
+
+SALE_PERIODS_SQL = """
+WITH one AS (
+  SELECT DISTINCT ON (barcode, store, price_date) barcode, store, price_date, is_on_sale, sale_price
+  FROM store_prices ORDER BY barcode, store, price_date, id),
+on_sale AS (
+  SELECT *, price_date - CAST(row_number() OVER (PARTITION BY barcode, store ORDER BY price_date) AS INTEGER) AS grp
+  FROM one WHERE is_on_sale)
+SELECT barcode, store, min(price_date) AS start_date, max(price_date) AS end_date,
+       CAST(max(price_date) - min(price_date) + 1 AS INTEGER) AS days, min(sale_price) AS min_sale_price
+FROM on_sale GROUP BY barcode, store, grp
+"""

@@ -151,3 +151,14 @@ def delete_products(master_products: DataFrame, store_prices: DataFrame, barcode
         master_products.join(gone, "barcode", "left_anti"),
         store_prices.join(gone, "barcode", "left_anti"),
     )
+
+
+# DuckDB SQL stating the retention and deletion results over the raw tables.
+EXPIRE_PRICES_SQL = """
+SELECT * FROM store_prices WHERE price_date >= DATE '{as_of}' - INTERVAL {keep_days} DAY
+"""
+
+DELETE_PRODUCTS_SQL = """
+SELECT * FROM store_prices
+WHERE barcode IS NULL OR barcode NOT IN (SELECT barcode FROM master_products WHERE barcode LIKE '{prefix}%')
+"""

@@ -189,3 +189,78 @@ def check_constraints(master_products: DataFrame, store_prices: DataFrame) -> Da
         .select(F.lit("store_prices").alias("table"), F.lit("orphan_price").alias("check"), "key", "n")
     )
     return mp_null.unionByName(sp_null).unionByName(mp_dup).unionByName(sp_dup).unionByName(orphans)
+
+
+# DuckDB SQL stating the same results over the raw tables (views named after
+# the tables); ``{as_of}`` and the other fields are filled from the run
+# parameters.  Used to cross-check the Spark plans.
+CHEAPEST_TODAY_SQL = """
+SELECT DISTINCT ON (barcode) barcode, store, current_price
+FROM store_prices
+WHERE price_date = DATE '{as_of}' AND current_price IS NOT NULL
+ORDER BY barcode, current_price, store
+"""
+
+TODAY_PRICES_SQL = """
+SELECT p.barcode, m.name, m.brand, m.image_url, m.category, p.store,
+       p.current_price, p.regular_price, p.sale_price, p.is_on_sale
+FROM store_prices p JOIN master_products m ON p.barcode = m.barcode
+WHERE p.price_date = DATE '{as_of}'
+"""
+
+CHAINS_DONE_SQL = """
+SELECT DISTINCT store FROM store_prices WHERE price_date = DATE '{as_of}'
+"""
+
+PENDING_CHAINS_SQL = """
+SELECT chain FROM (SELECT unnest({chains}) AS chain) e
+WHERE chain NOT IN (SELECT store FROM store_prices WHERE price_date = DATE '{as_of}' AND store IS NOT NULL)
+"""
+
+COVERAGE_STATUS_SQL = """
+WITH done AS (SELECT coalesce(list_sort(list(DISTINCT store)), []) AS done
+              FROM store_prices WHERE price_date = DATE '{as_of}'),
+     missing AS (SELECT coalesce(list_sort(list(chain)), []) AS missing
+                 FROM (SELECT unnest({chains}) AS chain) e
+                 WHERE chain NOT IN (SELECT unnest(done) FROM done))
+SELECT DATE '{as_of}' AS as_of, done, missing, len(missing) = 0 AS all_complete FROM done, missing
+"""
+
+STORE_DAY_PRICES_SQL = """
+SELECT id, barcode, store, price_date, current_price, regular_price, sale_price, is_on_sale
+FROM store_prices WHERE store = '{store}' AND price_date = DATE '{store_date}'
+"""
+
+PRODUCTS_BY_CATEGORY_SQL = """
+SELECT barcode, name, brand, category, unit, quantity FROM master_products WHERE category = '{category}'
+"""
+
+PRICE_HISTORY_SQL = """
+SELECT id, barcode, store, price_date, current_price, regular_price, sale_price, is_on_sale
+FROM store_prices
+WHERE price_date BETWEEN DATE '{history_start}' AND DATE '{as_of}'
+  AND barcode IN (SELECT '{scanned}' UNION SELECT barcode FROM master_products WHERE barcode LIKE '%{suffix}')
+"""
+
+RECENT_RUNS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY run_at DESC, run_id) AS INTEGER) AS rank, run_id, run_at, stores,
+       triggered_by, status, notes, files_processed, errors, duration_s
+FROM run_log ORDER BY run_at DESC, run_id LIMIT 20
+"""
+
+CHECK_CONSTRAINTS_SQL = """
+SELECT 'master_products' AS "table", 'null_required' AS "check", barcode AS key, count(*) AS n
+FROM master_products WHERE barcode IS NULL OR name IS NULL GROUP BY barcode
+UNION ALL
+SELECT 'store_prices', 'null_required', id, count(*) FROM store_prices
+WHERE barcode IS NULL OR store IS NULL OR price_date IS NULL GROUP BY id
+UNION ALL
+SELECT 'master_products', 'duplicate_key', barcode, count(*) FROM master_products GROUP BY barcode HAVING count(*) > 1
+UNION ALL
+SELECT 'store_prices', 'duplicate_key', concat_ws('|', barcode, store, strftime(price_date, '%Y-%m-%d')), count(*)
+FROM store_prices GROUP BY barcode, store, price_date HAVING count(*) > 1
+UNION ALL
+SELECT 'store_prices', 'orphan_price', barcode, count(*) FROM store_prices
+WHERE barcode IS NOT NULL AND barcode NOT IN (SELECT barcode FROM master_products WHERE barcode IS NOT NULL)
+GROUP BY barcode
+"""

@@ -44,3 +44,27 @@ def as_of(spark: SparkSession) -> dt.date:
 
 def date_param(spark: SparkSession, name: str, default: str) -> dt.date:
     return dt.date.fromisoformat(get(spark, name, default))
+
+
+def sql_fields(spark: SparkSession | None = None) -> dict:
+    """Values to fill the ``{...}`` fields of the DuckDB cross-check SQL."""
+    from pricelens import profiles
+
+    def pick(name: str, default: str) -> str:
+        return get(spark, name, default) if spark is not None else default
+
+    chains = "[" + ", ".join(f"'{c}'" for c in profiles.EXPECTED_CHAINS) + "]"
+    lookback = "MAP {" + ", ".join(f"'{k}': {v}" for k, v in profiles.LOOKBACK_DAYS.items()) + "}"
+    return {
+        "as_of": pick("as_of", AS_OF),
+        "history_start": pick("history_start", HISTORY_START),
+        "store": pick("store", STORE),
+        "store_date": pick("store_date", STORE_DATE),
+        "category": pick("category", CATEGORY),
+        "scanned": SCANNED_BARCODES[0],
+        "suffix": SCANNED_SUFFIX,
+        "prefix": pick("delete_prefix", DELETE_PREFIX),
+        "chains": chains,
+        "lookback": lookback,
+        "keep_days": profiles.RETENTION_DAYS,
+    }
