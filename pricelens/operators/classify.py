@@ -31,7 +31,12 @@ def _features(df: DataFrame) -> DataFrame:
 
 def category_from_name(observations: DataFrame, holdout_digits=("3", "7"), alpha: float = ALPHA) -> DataFrame:
     """Predicted category for observations lacking one, and for holdout rows (barcode ending in a holdout digit)."""
-    obs = _features(observations.withColumn("label", F.nullif(unicode_trim(F.col("category")), F.lit(""))))
+    # features are read several times (model, counts, targets): materialise them once
+    obs = _features(
+        observations.select("file_id", "line_no", "barcode", "name", "unit", "category").withColumn(
+            "label", F.nullif(unicode_trim(F.col("category")), F.lit(""))
+        )
+    ).checkpoint()
     holdout = F.substring(F.col("barcode"), -1, 1).isin(*holdout_digits)
     train = obs.where(F.col("label").isNotNull() & ~holdout)
     target = obs.where(F.col("label").isNull() | holdout).select("file_id", "line_no", "barcode", "name", "words")

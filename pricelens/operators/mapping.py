@@ -91,27 +91,26 @@ def _null_if_zero(c: Column) -> Column:
     return F.when(c > 0, c).cast("int")
 
 
+def _positions_array(pos: dict) -> Column:
+    return F.array(*[pos.get(f, F.lit(0)).cast("int") for f in profiles.STANDARD_FIELDS])
+
+
+def _positions_struct(arr: Column) -> Column:
+    return F.struct(*[_null_if_zero(arr[i]).alias(f) for i, f in enumerate(profiles.STANDARD_FIELDS)])
+
+
 def layout_positions(chain: Column, header: Column, mapping: str = "chain") -> Column:
-    """Struct of the ten standard fields' positions (NULL when missing) under the chain's mapping.
+    """Positions (1-based; 0 = missing) of the ten standard fields as an array, under the chain's mapping.
 
     tommy and zabac use their exact export layouts, every other chain the
     fuzzy hints; ``mapping='fuzzy'`` applies the hints to every chain.
     """
     fuzzy = fuzzy_positions(header)
     if mapping == "fuzzy":
-        return F.struct(
-            *[_null_if_zero(F.element_at(fuzzy, i + 1)).alias(f) for i, f in enumerate(profiles.STANDARD_FIELDS)]
-        )
-    tommy = tommy_positions(header)
-    zabac = exact_positions(header, profiles.EXACT_LAYOUTS["zabac"])
-    out = []
-    for i, field in enumerate(profiles.STANDARD_FIELDS):
-        f_pos = F.element_at(fuzzy, i + 1)
-        t_pos = tommy.get(field, F.lit(0))
-        z_pos = zabac.get(field, F.lit(0))
-        chosen = F.when(chain == "tommy", t_pos).when(chain == "zabac", z_pos).otherwise(f_pos)
-        out.append(_null_if_zero(chosen).alias(field))
-    return F.struct(*out)
+        return fuzzy
+    tommy = _positions_array(tommy_positions(header))
+    zabac = _positions_array(exact_positions(header, profiles.EXACT_LAYOUTS["zabac"]))
+    return F.when(chain == "tommy", tommy).when(chain == "zabac", zabac).otherwise(fuzzy)
 
 
 def file_layouts(price_files: DataFrame, mapping: str = "chain") -> DataFrame:
@@ -119,8 +118,11 @@ def file_layouts(price_files: DataFrame, mapping: str = "chain") -> DataFrame:
 
     Columns: file_id, chain, file_name, file_format, day, landed_at, run_id,
     archive_name, published_on, n_cells, pos (struct of ten ints, NULL = missing).
+    The positions are computed once per file as an array, then spread into
+    the struct, so the mapping expression is evaluated (and compiled) once.
     """
-    return price_files.select(
+    header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
+    with_array = price_files.select(
         "file_id",
         "chain",
         "file_name",
@@ -131,7 +133,10 @@ def file_layouts(price_files: DataFrame, mapping: str = "chain") -> DataFrame:
         "run_id",
         "archive_name",
         F.coalesce(F.size("header"), F.lit(0)).alias("n_cells"),
-        layout_positions(F.col("chain"), F.coalesce(F.col("header"), F.array().cast("array<string>")), mapping).alias("pos"),
+        layout_positions(F.col("chain"), header, mapping).alias("_positions"),
+    )
+    return with_array.select(
+        *[c for c in with_array.columns if c != "_positions"], _positions_struct(F.col("_positions")).alias("pos")
     )
 
 

@@ -74,6 +74,7 @@ def raw_cells(
         "landed_at",
         "n_cells",
         "pos",
+        location_from_filename(F.col("file_name")).alias("location"),
     )
     lines = price_lines.join(broadcast_if_bounded(files), "file_id")
     if drop_long_lines:
@@ -87,6 +88,7 @@ def raw_cells(
         "file_format",
         "price_date",
         "landed_at",
+        "location",
         *raw,
         "cells",
     )
@@ -108,6 +110,7 @@ def raw_cells_from_aliases(files: DataFrame, price_lines: DataFrame, aliases: di
         F.col("day").alias("price_date"),
         "landed_at",
         header.alias("header"),
+        location_from_filename(F.col("file_name")).alias("location"),
     ).where(F.exists(header, lambda h: h.isin(*aliases["barcode"])))
     lines = price_lines.join(broadcast_if_bounded(meta), "file_id")
 
@@ -120,7 +123,7 @@ def raw_cells_from_aliases(files: DataFrame, price_lines: DataFrame, aliases: di
 
     raw = [pick(aliases[f]).alias(f"raw_{f}") for f in profiles.STANDARD_FIELDS]
     return lines.select(
-        "file_id", "line_no", "chain", "source_file", "file_format", "price_date", "landed_at", *raw, "cells"
+        "file_id", "line_no", "chain", "source_file", "file_format", "price_date", "landed_at", "location", *raw, "cells"
     )
 
 
@@ -150,7 +153,7 @@ def normalise(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
         unicode_trim(F.col("raw_category")).alias("category"),
         unicode_trim(F.col("raw_quantity")).alias("quantity"),
         unicode_trim(F.col("raw_unit")).alias("unit"),
-        location_from_filename(F.col("source_file")).alias("location"),
+        "location",
         *[prices[f].alias(f) for f in profiles.PRICE_FIELDS],
         *extra,
     ).select(

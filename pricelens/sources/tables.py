@@ -28,6 +28,21 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return df
 
 
+# Tables large enough to be worth spreading over all cores when a scan yields
+# fewer partitions than the cluster has task slots (for example one file with
+# one row group).  On a real data set the scan already has many partitions and
+# nothing is added.
+FACT_TABLES = {"price_lines", "store_prices", "archive_prices", "landed_files", "api_batches", "listing_pages"}
+
+
+def balanced(df: DataFrame, key: str | None = None) -> DataFrame:
+    """``df`` spread over at least the default parallelism when its scan is narrower."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, key) if key else df.repartition(slots)
+
+
 class Tables:
     """Lazy access to the tables of one folder: ``Tables(spark, d).price_lines``."""
 
@@ -38,4 +53,7 @@ class Tables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.base_dir, name)
+        df = read_table(self.spark, self.base_dir, name)
+        if name in FACT_TABLES:
+            df = balanced(df, "path" if name == "landed_files" else None)
+        return df
