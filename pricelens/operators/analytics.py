@@ -97,16 +97,13 @@ def lowest_30d_audit(observations: DataFrame, store_prices: DataFrame, as_of: dt
     )
     end = as_date(as_of)
     history = (
-        store_prices.where(
-            F.col("current_price").isNotNull()
-            & (F.col("price_date") >= F.date_sub(end, days))
-            & (F.col("price_date") <= F.date_sub(end, 1))
-        )
+        store_prices.where((F.col("price_date") >= F.date_sub(end, days)) & (F.col("price_date") <= F.date_sub(end, 1)))
         .groupBy("barcode", F.col("store").alias("chain"))
         .agg(
             F.min("current_price").alias("history_low"),
             F.countDistinct("price_date").alias("history_days"),
         )
+        .where(F.col("history_low").isNotNull())
     )
     return declared.join(history, ["barcode", "chain"]).select(
         "barcode",
