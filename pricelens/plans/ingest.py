@@ -65,13 +65,9 @@ def expire_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delete_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove the configured barcodes from catalogue and history; returns the remaining prices."""
     wh = _warehouse(spark, tables_dir)
-    catalogue = wh.read("master_products")
     prefix = params.get(spark, "delete_prefix", params.DELETE_PREFIX)
-    gone = catalogue.where(F.col("barcode").startswith(prefix)).select("barcode")
-    gone = wh.stage(gone, "deleted_barcodes")
-    products, prices = tables.delete_products(catalogue, wh.read("store_prices"), gone)
-    wh.write_version(products, "master_products")
-    return wh.write_days_version(wh.stage(prices, "store_prices_kept")).select(*tables.PRICE_COLUMNS)
+    gone = wh.read("master_products").where(F.col("barcode").startswith(prefix)).select("barcode")
+    return jobs.delete_barcodes(wh, gone).select(*tables.PRICE_COLUMNS)
 
 
 def backfill_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,11 +72,42 @@ def upsert_history(wh: Warehouse, batch: DataFrame, run_at: dt.datetime) -> None
 
 
 def expire_history(wh: Warehouse, as_of: dt.date, keep_days: int = profiles.RETENTION_DAYS) -> DataFrame:
-    """Apply retention: the history is rewritten as a new version without the expired days."""
-    kept = tables.expire_prices(wh.read("store_prices"), as_of, keep_days)
+    """Apply retention: when a day falls out of the window, the history is written as a new version without it.
+
+    The check reads only the partition column; on days with nothing to expire
+    the table is left as it is.
+    """
+    current = wh.read("store_prices")
+    floor = F.date_sub(as_date(as_of), keep_days)
+    if current.where(F.col("price_date") < floor).select("price_date").limit(1).count() == 0:
+        return current
+    kept = tables.expire_prices(current, as_of, keep_days)
     return wh.write_days_version(wh.stage(kept, "store_prices_kept"))
 
 
+def delete_barcodes(wh: Warehouse, barcodes: DataFrame) -> DataFrame:
+    """Remove barcodes from the catalogue and the history.
+
+    Only the history days holding one of the barcodes are rewritten; if a day
+    would be left empty, the history is written as a new version instead.
+    """
+    gone = wh.stage(barcodes.select(F.col(barcodes.columns[0]).alias("barcode")).distinct(), "deleted_barcodes")
+    products, _ = tables.delete_products(wh.read("master_products"), wh.read("store_prices"), gone)
+    wh.write_version(products, "master_products")
+    history = wh.read("store_prices")
+    days = [r[0] for r in history.join(gone, "barcode", "left_semi").select("price_date").distinct().collect()]
+    if not days:
+        return history
+    affected = history.where(F.col("price_date").isin(*days))
+    remaining = wh.stage(affected.join(gone, "barcode", "left_anti"), "store_prices_remaining")
+    kept_days = {r[0] for r in remaining.select("price_date").distinct().collect()}
+    if kept_days == set(days):
+        wh.overwrite_days(remaining.select(*history.columns))
+        return wh.read("store_prices")
+    rest = history.join(gone, "barcode", "left_anti")
+    return wh.write_days_version(wh.stage(rest, "store_prices_kept"))
+
+
 def log_run(
     wh: Warehouse,
     run_id: str,

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pricelens import profiles
 from pricelens.operators import aggregate
 from pricelens.operators.mapping import file_layouts
 from pricelens.operators.observations import build_observations, select_service_files
@@ -35,11 +36,13 @@ from pricelens.sources import landed
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch's rows under its own partitions (by day when present), replacing a replay's earlier write."""
+    parts = ["day", "batch_id"] if "day" in df.columns else ["batch_id"]
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy(*parts)
         .parquet(path)
     )
 
@@ -61,14 +64,19 @@ def process_batch(wh: Warehouse, batch: DataFrame, batch_id: int, as_of: dt.date
     files_in = batch.select("path", F.col("modification_time").cast("timestamp").alias("modification_time"), "content")
     records = wh.stage(landed.read_lists(files_in, routing="all"), f"records_{batch_id}")
     lists, lines = landed.as_feed(records, files_in)
+    lists = lists.withColumn("day", F.coalesce("published_on", F.to_date("landed_at")))
+    lines = lines.join(lists.select("file_id", "day"), "file_id")
     _write_batch(lists, f"{wh.root}/stream_lists", batch_id)
     _write_batch(lines, f"{wh.root}/stream_lines", batch_id)
     chains = [r[0] for r in lists.select("chain").distinct().collect()]
     run_id = f"stream-{batch_id}"
     errors = landed.decode_errors(records)
     if chains:
-        all_lists = spark.read.parquet(f"{wh.root}/stream_lists").drop("batch_id")
-        all_lines = spark.read.parquet(f"{wh.root}/stream_lines").drop("batch_id")
+        # only days inside the longest look-back can be selected: prune the other day partitions
+        first_day = as_of - dt.timedelta(days=max(profiles.LOOKBACK_DAYS.values(), default=0))
+        window = F.col("day").between(F.lit(first_day), F.lit(as_of))
+        all_lists = spark.read.parquet(f"{wh.root}/stream_lists").where(window).drop("batch_id", "day")
+        all_lines = spark.read.parquet(f"{wh.root}/stream_lines").where(window).drop("batch_id", "day")
         layouts = file_layouts(all_lists.where(F.col("chain").isin(*chains)))
         selected = wh.stage(select_service_files(layouts, as_of, chains=chains), f"selected_{batch_id}")
         obs = wh.stage(build_observations(all_lists, all_lines, selected, keep_raw=True), f"observations_{batch_id}")
