@@ -74,3 +74,23 @@ def quantity_from_name(name: Column | str, quantity: Column | str) -> Column:
         .when(count != "", count.try_cast(NUMBER_TYPE))
         .otherwise(extract_first_number(quantity))
     )
+
+
+def pack_from_name(name: Column | str) -> Column:
+    """Pack size and its unit read from the product name alone, as ``struct(size, unit)``.
+
+    The first ``<number> <unit>`` with a value other than 0 gives kilograms
+    (g, kg) or litres (ml, l); else a ``<count>/1`` pack gives pieces (``kom``).
+    A name with neither gives NULL, so size and unit always come from the same
+    place.
+    """
+    name = F.coalesce(_col(name), F.lit(""))
+    value = F.regexp_replace(F.regexp_extract(name, _PACK, 1), ",", ".").try_cast(NUMBER_TYPE)
+    unit = F.lower(F.regexp_extract(name, _PACK, 2))
+    scaled = F.when(unit.isin("g", "ml"), value / F.lit(1000)).otherwise(value).cast(NUMBER_TYPE)
+    kind = F.when(unit.isin("g", "kg"), F.lit("kg")).when(unit.isin("ml", "l"), F.lit("l")).otherwise(unit)
+    count = F.regexp_extract(name, _COUNT, 1).try_cast(NUMBER_TYPE)
+    return (
+        F.when(value.isNotNull() & (value != 0), F.struct(scaled.alias("size"), kind.alias("unit")))
+        .when(count.isNotNull(), F.struct(count.alias("size"), F.lit("kom").alias("unit")))
+    )

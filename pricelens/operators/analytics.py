@@ -10,6 +10,7 @@ from pyspark.sql.window import Window
 
 from pricelens.operators.common import as_date, broadcast_if_bounded
 from pricelens.operators.stats import exact_median
+from pricelens.functions.prices import NUMBER_TYPE, pack_from_name
 from pricelens.functions.text import cut_then_trim
 from pricelens import profiles
 
@@ -165,3 +166,139 @@ def frequent_barcodes(observations: DataFrame, share: float = 0.01) -> DataFrame
     counts = observations.groupBy("barcode").agg(F.count(F.lit(1)).alias("est_rows"))
     total = observations.count()
     return counts.where(F.col("est_rows") >= F.lit(share * total))
+
+
+def catalogue_packs(master_products: DataFrame) -> DataFrame:
+    """Per catalogue product: name, category and pack ``struct(size, unit)``, where one is known.
+
+    The catalogue's own ``quantity`` and ``unit`` win when both are set and the
+    quantity is positive; otherwise the pack is read from the name.
+    """
+    stored = F.struct(F.col("quantity").cast(NUMBER_TYPE).alias("size"), F.col("unit").alias("unit"))
+    pack = F.when(F.col("unit").isNotNull() & (F.col("quantity") > 0), stored).otherwise(pack_from_name("name"))
+    return master_products.select("barcode", "name", "category", pack.alias("pack")).where(F.col("pack").isNotNull())
+
+
+def unit_price_ranking(
+    store_prices: DataFrame, master_products: DataFrame, as_of: dt.date | str, top: int = 10
+) -> DataFrame:
+    """Per (category, unit): the ``top`` offers on ``as_of`` with the lowest price per kg, litre or piece.
+
+    An offer is one stored price row of a catalogued product with a known pack
+    size and a positive current price (a zero price is a data error, not the
+    cheapest offer).  The unit price is the current price over the pack size, rounded half
+    up to six places; ties go to the smaller barcode, then store.  The
+    ``row_number() <= top`` filter lets Spark keep only ``top`` rows per group
+    in every task before the shuffle, so a category holding most offers never
+    lands whole in one task.
+    """
+    today = store_prices.where((F.col("price_date") == as_date(as_of)) & (F.col("current_price") > 0)).select(
+        "barcode", "store", "current_price"
+    )
+    offers = today.join(catalogue_packs(master_products), "barcode")
+    size = F.col("pack.size")
+    unit_price = F.round(F.col("current_price") / size, 6).cast("decimal(38,6)")
+    offers = offers.select(
+        "category",
+        F.col("pack.unit").alias("unit"),
+        "barcode",
+        "name",
+        "store",
+        "current_price",
+        size.alias("pack_size"),
+        unit_price.alias("unit_price"),
+    )
+    order = Window.partitionBy("category", "unit").orderBy("unit_price", "barcode", "store")
+    ranked = offers.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return ranked.select(
+        "category", "unit", F.col("rank").cast("int").alias("rank"), "barcode", "name", "store",
+        "current_price", "pack_size", "unit_price",
+    )
+
+
+def promotion_depth(store_prices: DataFrame) -> DataFrame:
+    """Per (store, day) of the price history: how much of the range is on sale, and how deep.
+
+    ``sale_share`` is the share of priced rows flagged on sale.  The discount of
+    a sale row is 1 - sale / regular, counted where both prices are known and
+    the regular price is positive; ``mean_discount`` and ``max_discount`` are
+    over those rows (NULL when there are none).  One partial aggregation per
+    (store, day).
+    """
+    priced = store_prices.where(F.col("current_price").isNotNull())
+    on_sale = F.coalesce(F.col("is_on_sale"), F.lit(False))
+    discount = F.when(
+        on_sale & F.col("sale_price").isNotNull() & (F.col("regular_price") > 0),
+        F.lit(1.0) - F.col("sale_price").cast("double") / F.col("regular_price").cast("double"),
+    )
+    agg = priced.groupBy("store", "price_date").agg(
+        F.count(F.lit(1)).alias("priced_rows"),
+        F.count(F.when(on_sale, F.lit(1))).alias("sale_rows"),
+        F.avg(discount).alias("mean_discount"),
+        F.max(discount).alias("max_discount"),
+    )
+    return agg.select(
+        "store",
+        "price_date",
+        "priced_rows",
+        "sale_rows",
+        (F.col("sale_rows") / F.col("priced_rows")).alias("sale_share"),
+        "mean_discount",
+        "max_discount",
+    )
+
+
+# DuckDB SQL stating the same results over the raw tables; ``{as_of}`` and
+# ``{top}`` are filled from the run parameters.  The pack read from a name is
+# the first "<number> <unit>" (g, kg, ml, l, kom) other than 0, else a
+# "<count>/1" piece count.  Unit prices are rounded half up in exact integer
+# arithmetic: price has 4 decimals and size 6, so price / size in millionths
+# is round(p * 10^8 / q) for the integers p = price * 10^4 and q = size * 10^6.
+UNIT_PRICE_RANKING_SQL = r"""
+WITH named AS (
+  SELECT barcode, name, category, unit, quantity,
+         regexp_extract(coalesce(name, ''), '(?i)(\d+(?:[.,]\d+)?)\s*(g|l|ml|kg|kom)\b', 1) AS v_text,
+         lower(regexp_extract(coalesce(name, ''), '(?i)(\d+(?:[.,]\d+)?)\s*(g|l|ml|kg|kom)\b', 2)) AS v_unit,
+         regexp_extract(coalesce(name, ''), '(\d+)/1\b', 1) AS n_text
+  FROM master_products
+), parsed AS (
+  SELECT *, TRY_CAST(replace(v_text, ',', '.') AS DECIMAL(18,6)) AS v,
+         TRY_CAST(n_text AS DECIMAL(18,6)) AS n
+  FROM named
+), packs AS (
+  SELECT barcode, name, category,
+    CASE WHEN unit IS NOT NULL AND quantity > 0 THEN CAST(quantity AS DECIMAL(18,6))
+         WHEN v IS NOT NULL AND v <> 0 THEN CAST(CASE WHEN v_unit IN ('g', 'ml') THEN v * 0.001 ELSE v END AS DECIMAL(18,6))
+         WHEN n IS NOT NULL THEN n END AS pack_size,
+    CASE WHEN unit IS NOT NULL AND quantity > 0 THEN unit
+         WHEN v IS NOT NULL AND v <> 0 THEN CASE WHEN v_unit IN ('g', 'kg') THEN 'kg' WHEN v_unit IN ('ml', 'l') THEN 'l' ELSE v_unit END
+         WHEN n IS NOT NULL THEN 'kom' END AS unit
+  FROM parsed
+), ints AS (
+  SELECT k.category, k.unit, p.barcode, k.name, p.store, p.current_price, k.pack_size,
+         CAST(p.current_price * 10000 AS HUGEINT) AS pi, CAST(k.pack_size * 1000000 AS HUGEINT) AS qi
+  FROM store_prices p JOIN packs k ON p.barcode = k.barcode
+  WHERE p.price_date = DATE '{as_of}' AND p.current_price > 0 AND k.pack_size IS NOT NULL
+), offers AS (
+  SELECT *, (2 * pi * 100000000 + qi) // (2 * qi) AS micros FROM ints
+)
+SELECT * FROM (
+  SELECT category, unit,
+         CAST(row_number() OVER (PARTITION BY category, unit ORDER BY micros, barcode, store) AS INTEGER) AS rank,
+         barcode, name, store, current_price, pack_size,
+         CAST(micros AS DECIMAL(38,0)) * CAST(0.000001 AS DECIMAL(7,6)) AS unit_price
+  FROM offers
+) WHERE rank <= {top}
+"""
+
+PROMOTION_DEPTH_SQL = """
+SELECT store, price_date, count(*) AS priced_rows,
+       count(*) FILTER (WHERE coalesce(is_on_sale, false)) AS sale_rows,
+       count(*) FILTER (WHERE coalesce(is_on_sale, false)) / count(*) AS sale_share,
+       avg(1 - CAST(sale_price AS DOUBLE) / CAST(regular_price AS DOUBLE))
+         FILTER (WHERE coalesce(is_on_sale, false) AND sale_price IS NOT NULL AND regular_price > 0) AS mean_discount,
+       max(1 - CAST(sale_price AS DOUBLE) / CAST(regular_price AS DOUBLE))
+         FILTER (WHERE coalesce(is_on_sale, false) AND sale_price IS NOT NULL AND regular_price > 0) AS max_discount
+FROM store_prices WHERE current_price IS NOT NULL
+GROUP BY store, price_date
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.operators import history, views
+from pricelens.operators import analytics, history, views
 from pricelens.plans import params
 from pricelens.sources.tables import Tables
 
@@ -84,3 +84,15 @@ def price_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sale_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.sale_periods(Tables(spark, tables_dir).store_prices)
+
+
+def unit_price_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cheapest offers per kg, litre or piece in each category today."""
+    t = Tables(spark, tables_dir)
+    top = int(params.get(spark, "unit_price_top", str(params.UNIT_PRICE_TOP)))
+    return analytics.unit_price_ranking(t.store_prices, t.master_products, params.as_of(spark), top)
+
+
+def promotion_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the range on sale and mean discount per store and day of the price history."""
+    return analytics.promotion_depth(Tables(spark, tables_dir).store_prices)

@@ -32,6 +32,8 @@ MANUAL_STORE = "ntl"
 # Shared in-store code for weighed goods; left out of the shopping basket.
 IN_STORE_BARCODE = "2100000000005"
 BASKET_SIZE = 25
+# Offers listed per (category, unit) by the unit-price ranking.
+UNIT_PRICE_TOP = 10
 
 
 def get(spark: SparkSession, name: str, default: str) -> str:
@@ -67,4 +69,5 @@ def sql_fields(spark: SparkSession | None = None) -> dict:
         "chains": chains,
         "lookback": lookback,
         "keep_days": profiles.RETENTION_DAYS,
+        "top": int(pick("unit_price_top", str(UNIT_PRICE_TOP))),
     }

@@ -46,6 +46,25 @@ def test_quantity_from_name_vectors(spark):
     assert got == [e for _, _, e in rows]
 
 
+def test_pack_from_name_vectors(spark):
+    rows = [
+        ("Mlijeko 2,8% 1L", (Decimal("1"), "l")),
+        ("Čokolada 100 g", (Decimal("0.1"), "kg")),
+        ("Sok 330ML", (Decimal("0.33"), "l")),
+        ("Brašno 5 KG", (Decimal("5"), "kg")),
+        ("Maramice 3 kom", (Decimal("3"), "kom")),
+        ("Jaja 10/1", (Decimal("10"), "kom")),
+        ("Papir 0 g 8/1", (Decimal("8"), "kom")),
+        ("Vino 7,5 dl", None),
+        ("Kruh", None),
+        ("", None),
+        (None, None),
+    ]
+    df = spark.createDataFrame([(i, n) for i, (n, _) in enumerate(rows)], "i int, name string")
+    got = [r[0] for r in df.orderBy("i").select(prices.pack_from_name("name")).collect()]
+    assert [None if g is None else (g["size"], g["unit"]) for g in got] == [e for _, e in rows]
+
+
 def test_location_from_filename_vectors(spark):
     names = [
         "konzum_ivanicgrad.csv",

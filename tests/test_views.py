@@ -3,7 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from pricelens.operators import history, views
+from pricelens.operators import analytics, history, views
 
 SCHEMA = (
     "id string, barcode string, store string, price_date date, current_price decimal(18,4), "
@@ -48,3 +48,78 @@ def test_sale_periods_and_changes(spark):
     ]
     changes = sorted((r.price_date, r.previous_date, float(r.change_pct)) for r in history.price_change_events(df).collect())
     assert changes == [(day(2), day(4), 25.0), (day(0), day(1), 20.0)]
+
+
+CATALOGUE = "barcode string, name string, category string, unit string, quantity decimal(18,6)"
+
+
+def _brute_ranking(prices, products, day, top):
+    """The ranking written out in plain Python: every offer, sorted, cut per group."""
+    packs = {}
+    for barcode, name, category, unit, quantity in products:
+        if unit is not None and quantity is not None and quantity > 0:
+            packs[barcode] = (name, category, quantity, unit)
+    groups = {}
+    for _, barcode, store, price_date, current, *_ in prices:
+        if price_date != day or current is None or current <= 0 or barcode not in packs:
+            continue
+        name, category, size, unit = packs[barcode]
+        unit_price = (current / size).quantize(Decimal("0.000001"), rounding="ROUND_HALF_UP")
+        groups.setdefault((category, unit), []).append((unit_price, barcode, store, name, current, size))
+    out = set()
+    for (category, unit), offers in groups.items():
+        for rank, (unit_price, barcode, store, name, current, size) in enumerate(sorted(offers)[:top], 1):
+            out.add((category, unit, rank, barcode, name, store, current, size, unit_price))
+    return out
+
+
+def test_unit_price_ranking_matches_brute_force(spark):
+    # made-up catalogue: one hot category holding most offers, a NULL category,
+    # equal unit prices from different pack sizes, and a product without a pack
+    products = [(f"h{i:03d}", f"Hot {i}", "hot", "kg", Decimal(1 + i % 4)) for i in range(60)]
+    products += [
+        ("n1", "Nocat 1", None, "l", Decimal("0.5")),
+        ("n2", "Nocat 2", None, "l", Decimal("1")),
+        ("p1", "Loose", "hot", "kg", None),
+        ("z1", "Zero size", "hot", "kg", Decimal("0")),
+    ]
+    prices = []
+    for i in range(60):
+        for j, store in enumerate(["s1", "s2", "s3"]):
+            price = Decimal(1 + (i * 7 + j * 3) % 11) * (1 + i % 4) / 4
+            prices.append((f"{i}-{j}", f"h{i:03d}", store, D, price, None, None, False))
+    prices += [
+        ("x1", "n1", "s1", D, Decimal("1.00"), None, None, False),
+        ("x2", "n2", "s1", D, Decimal("2.00"), None, None, False),
+        ("x3", "n2", "s2", D, Decimal("0"), None, None, False),
+        ("x4", "n2", "s2", D - dt.timedelta(days=1), Decimal("0.10"), None, None, False),
+        ("x5", "p1", "s1", D, Decimal("0.01"), None, None, False),
+        ("x6", "z1", "s1", D, Decimal("0.01"), None, None, False),
+        ("x7", "h000", "s9", D, None, None, None, False),
+    ]
+    sp = spark.createDataFrame(prices, SCHEMA)
+    mp = spark.createDataFrame(products, CATALOGUE)
+    got = analytics.unit_price_ranking(sp, mp, D, top=7)
+    rows = {tuple(r) for r in got.collect()}
+    assert rows == _brute_ranking(prices, products, D, 7)
+    assert {(r[0], r[1]) for r in rows} == {("hot", "kg"), (None, "l")}
+
+
+def test_promotion_depth_counts_and_discounts(spark):
+    rows = [
+        ("1", "a", "s", D, Decimal("2"), Decimal("2"), None, False),
+        ("2", "b", "s", D, Decimal("1.5"), Decimal("2"), Decimal("1.5"), True),
+        ("3", "c", "s", D, Decimal("1"), Decimal("4"), Decimal("1"), True),
+        ("4", "d", "s", D, Decimal("1"), Decimal("0"), Decimal("1"), True),
+        ("5", "e", "s", D, None, None, None, True),
+        ("6", "f", "s", D, Decimal("3"), None, None, None),
+        ("7", "a", "t", D, Decimal("2"), Decimal("2"), None, False),
+    ]
+    got = {(r.store, r.price_date): r for r in analytics.promotion_depth(spark.createDataFrame(rows, SCHEMA)).collect()}
+    s = got[("s", D)]
+    assert (s.priced_rows, s.sale_rows) == (5, 3)
+    assert abs(s.sale_share - 0.6) < 1e-12
+    assert abs(s.mean_discount - (0.25 + 0.75) / 2) < 1e-12
+    assert abs(s.max_discount - 0.75) < 1e-12
+    t = got[("t", D)]
+    assert (t.priced_rows, t.sale_rows, t.sale_share, t.mean_discount) == (1, 0, 0.0, None)
