@@ -12,7 +12,6 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from pricelens import profiles
 from pricelens.functions.prices import clean_price, effective_price
@@ -194,8 +193,29 @@ def latest_publication(
     back = chain_lookup(lookback, F.col("chain"), default_lookback)
     end = as_date(as_of)
     in_window = layouts.where((F.col("day") <= end) & (F.col("day") >= F.date_sub(end, back)))
-    newest = F.max("day").over(Window.partitionBy("chain"))
-    return in_window.withColumn("_newest", newest).where(F.col("day") == F.col("_newest")).drop("_newest")
+    return keep_newest_day(in_window, ["chain"])
+
+
+def keep_newest_day(files: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``files`` whose ``day`` is the newest of their ``keys`` group.
+
+    The newest day per group is a partial aggregate (one small row per group)
+    joined back, so a chain with most of the files never sits in one task.
+    Keys match NULL to NULL, as a window partition would.
+    """
+    newest = files.groupBy(*keys).agg(F.max("day").alias("_newest"))
+    newest = newest.select(*[F.col(k).alias(f"_{k}") for k in keys], "_newest")
+    cond = F.col("day") == F.col("_newest")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    return files.join(newest, cond, "left_semi")
+
+
+def keep_latest_landing(files: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per ``keys`` group: the latest landing, then the highest file_id."""
+    kept = files.groupBy(*keys).agg(F.max(F.struct("landed_at", "file_id"))["file_id"].alias("file_id"))
+    extra = [k for k in keys if k not in ("chain", "file_name")]
+    return files.join(kept.select(*extra, "file_id"), [*extra, "file_id"], "left_semi")
 
 
 def select_service_files(
@@ -212,12 +232,7 @@ def select_service_files(
     if chains is not None:
         layouts = layouts.where(F.col("chain").isin(*chains))
     picked = latest_publication(layouts, as_of, lookback)
-    keep = F.max(F.struct("landed_at", "file_id")).over(Window.partitionBy("chain", "file_name"))
-    return (
-        picked.withColumn("_keep", keep)
-        .where(F.col("file_id") == F.col("_keep.file_id"))
-        .drop("_keep")
-    )
+    return keep_latest_landing(picked, ["chain", "file_name"])
 
 
 def pick_latest_publication(price_files: DataFrame, as_of: dt.date | str) -> DataFrame:
@@ -266,7 +281,5 @@ def daily_selections(
         "landed_at",
         F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<date>"))).alias("run_date"),
     )
-    newest = F.max("day").over(Window.partitionBy("run_date", "chain"))
-    picked = served.withColumn("_newest", newest).where(F.col("day") == F.col("_newest"))
-    keep = F.max(F.struct("landed_at", "file_id")).over(Window.partitionBy("run_date", "chain", "file_name"))
-    return picked.withColumn("_keep", keep).where(F.col("file_id") == F.col("_keep.file_id")).select("run_date", "file_id")
+    picked = keep_newest_day(served, ["run_date", "chain"])
+    return keep_latest_landing(picked, ["run_date", "chain", "file_name"]).select("run_date", "file_id")

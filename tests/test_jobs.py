@@ -123,3 +123,48 @@ def test_backfill_of_run_date_equals_daily_service(spark, sf001):
     back = aggregate.backfill_price_rows(build_observations(t.price_files, t.price_lines, layouts), sel)
     today = back.where(F.col("price_date") == D)
     assert sorted(map(tuple, today.collect())) == sorted(map(tuple, service.collect()))
+
+
+def _brute_selection(files, as_of, lookback):
+    """The service's file choice written out in plain Python."""
+    chosen = set()
+    chains = {f[1] for f in files}
+    for chain in chains:
+        back = lookback.get(chain, 0)
+        window = [f for f in files if f[1] == chain and f[3] is not None and 0 <= (as_of - f[3]).days <= back]
+        if not window:
+            continue
+        newest = max(f[3] for f in window)
+        by_name = {}
+        for f in window:
+            if f[3] == newest:
+                by_name.setdefault(f[2], []).append(f)
+        for group in by_name.values():
+            chosen.add(max(group, key=lambda f: (f[4], f[0]))[0])
+    return chosen
+
+
+def test_service_file_selection_matches_brute_force(spark):
+    from pricelens.operators.observations import select_service_files
+
+    t0 = dt.datetime(2026, 3, 21, 6)
+    day = dt.timedelta(days=1)
+    # made-up file index: look-back edges, re-landed names, equal landing times, a NULL name
+    files = [
+        (1, "a", "x.csv", D, t0),
+        (2, "a", "x.csv", D, t0 + dt.timedelta(hours=1)),
+        (3, "a", "y.csv", D, t0),
+        (4, "a", "z.csv", D - day, t0),
+        (5, "b", "x.csv", D - 2 * day, t0),
+        (6, "b", "w.csv", D - 3 * day, t0),
+        (7, "b", "v.csv", D - 4 * day, t0),
+        (8, "c", "x.csv", D - day, t0),
+        (9, "d", None, D, t0),
+        (10, "d", None, D, t0),
+        (11, "d", "q.csv", D + day, t0),
+        (12, "e", "x.csv", None, t0),
+    ]
+    lookback = {"a": 0, "b": 3, "c": 0, "d": 1}
+    layouts = spark.createDataFrame(files, "file_id long, chain string, file_name string, day date, landed_at timestamp")
+    got = {r.file_id for r in select_service_files(layouts, D, lookback).collect()}
+    assert got == _brute_selection(files, D, lookback) == {2, 3, 5, 10}
