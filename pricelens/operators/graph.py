@@ -35,15 +35,22 @@ def sku_edges(price_files: DataFrame, price_lines: DataFrame) -> tuple[DataFrame
     return nodes, edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Per barcode node: the least barcode of its component, by label propagation.
 
     ``edges`` links barcodes to article keys.  Stops when a round changes no
-    label.  Labels are checkpointed every round (``spark.checkpoint.dir``).
+    label; labels only decrease, so this always happens, after at most the
+    component diameter's number of rounds.  With ``max_rounds`` set, running
+    out of rounds before that raises rather than return unfinished labels.
+    Labels are checkpointed every round (``spark.checkpoint.dir``).
     """
     labels = nodes.select("barcode", F.col("barcode").alias("label")).checkpoint()
     edges = edges.checkpoint()
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+        rounds += 1
         article = edges.join(labels, "barcode").groupBy("article").agg(F.min("label").alias("a_label"))
         offered = edges.join(article, "article").groupBy("barcode").agg(F.min("a_label").alias("offer"))
         nxt = (
