@@ -242,6 +242,17 @@ WHERE price_date BETWEEN DATE '{history_start}' AND DATE '{as_of}'
   AND barcode IN (SELECT '{scanned}' UNION SELECT barcode FROM master_products WHERE barcode LIKE '%{suffix}')
 """
 
+SEARCH_PRODUCTS_SQL = r"""
+WITH q AS (
+  SELECT list_filter(regexp_split_to_array(lower('{search}'), '[^\p{{L}}\p{{Nd}}]+'), lambda w: w <> '') AS terms
+), named AS (
+  SELECT barcode, name, list_filter(regexp_split_to_array(lower(name), '[^\p{{L}}\p{{Nd}}]+'), lambda w: w <> '') AS words
+  FROM master_products
+)
+SELECT barcode, name FROM named, q
+WHERE len(terms) = 0 OR (words IS NOT NULL AND len(list_filter(terms, lambda t: NOT list_contains(words, t))) = 0)
+"""
+
 RECENT_RUNS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY run_at DESC, run_id) AS INTEGER) AS rank, run_id, run_at, stores,
        triggered_by, status, notes, files_processed, errors, duration_s

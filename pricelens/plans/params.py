@@ -63,6 +63,7 @@ def sql_fields(spark: SparkSession | None = None) -> dict:
         "store": pick("store", STORE),
         "store_date": pick("store_date", STORE_DATE),
         "category": pick("category", CATEGORY),
+        "search": pick("search_query", SEARCH_QUERY).replace("'", "''"),
         "scanned": SCANNED_BARCODES[0],
         "suffix": SCANNED_SUFFIX,
         "prefix": pick("delete_prefix", DELETE_PREFIX),
