@@ -160,11 +160,12 @@ def price_quantiles_approx(observations: DataFrame, accuracy: int = 10000) -> Da
 def frequent_barcodes(observations: DataFrame, share: float = 0.01) -> DataFrame:
     """Barcodes holding at least ``share`` of all rows, with their counts.
 
-    Counts are exact (a partial aggregation per barcode); only the total row
-    count, a single number, comes back to the driver.
+    Counts are exact (a partial aggregation per barcode).  The per-barcode
+    counts are checkpointed, so the lines are read once; the total is their
+    sum, and only that single number comes back to the driver.
     """
-    counts = observations.groupBy("barcode").agg(F.count(F.lit(1)).alias("est_rows"))
-    total = observations.count()
+    counts = observations.groupBy("barcode").agg(F.count(F.lit(1)).alias("est_rows")).checkpoint()
+    total = counts.agg(F.sum("est_rows")).first()[0] or 0
     return counts.where(F.col("est_rows") >= F.lit(share * total))
 
 

@@ -123,3 +123,13 @@ def test_promotion_depth_counts_and_discounts(spark):
     assert abs(s.max_discount - 0.75) < 1e-12
     t = got[("t", D)]
     assert (t.priced_rows, t.sale_rows, t.sale_share, t.mean_discount) == (1, 0, 0.0, None)
+
+
+def test_frequent_barcodes_matches_exact_counts(spark):
+    # made-up observations: one barcode holds a third of all rows, one sits
+    # exactly on the threshold, the rest are rare
+    barcodes = ["hot"] * 100 + ["edge"] * 3 + [f"r{i}" for i in range(197)]
+    obs = spark.createDataFrame([(b,) for b in barcodes], "barcode string")
+    got = {r.barcode: r.est_rows for r in analytics.frequent_barcodes(obs, share=0.01).collect()}
+    counts = {b: barcodes.count(b) for b in set(barcodes)}
+    assert got == {b: n for b, n in counts.items() if n >= 0.01 * len(barcodes)} == {"hot": 100, "edge": 3}
