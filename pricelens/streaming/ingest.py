@@ -35,9 +35,9 @@ from pricelens.plans.warehouse import Warehouse
 from pricelens.sources import landed
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write a batch's rows under its own partitions (by day when present), replacing a replay's earlier write."""
-    parts = ["day", "batch_id"] if "day" in df.columns else ["batch_id"]
+def _write_batch(df: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = ("day",)) -> None:
+    """Write a batch's rows under its own partitions (by ``by`` columns when present), replacing a replay's earlier write."""
+    parts = [c for c in by if c in df.columns] + ["batch_id"]
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
@@ -65,9 +65,10 @@ def process_batch(wh: Warehouse, batch: DataFrame, batch_id: int, as_of: dt.date
     records = wh.stage(landed.read_lists(files_in, routing="all"), f"records_{batch_id}")
     lists, lines = landed.as_feed(records, files_in)
     lists = lists.withColumn("day", F.coalesce("published_on", F.to_date("landed_at")))
-    lines = lines.join(lists.select("file_id", "day"), "file_id")
+    lines = lines.join(lists.select("file_id", "day", "chain"), "file_id")
     _write_batch(lists, f"{wh.root}/stream_lists", batch_id)
-    _write_batch(lines, f"{wh.root}/stream_lines", batch_id)
+    # lines are stored by day and chain, so a batch re-reads only the chains it touched
+    _write_batch(lines, f"{wh.root}/stream_lines", batch_id, by=("day", "chain"))
     chains = [r[0] for r in lists.select("chain").distinct().collect()]
     run_id = f"stream-{batch_id}"
     errors = landed.decode_errors(records)
@@ -76,7 +77,11 @@ def process_batch(wh: Warehouse, batch: DataFrame, batch_id: int, as_of: dt.date
         first_day = as_of - dt.timedelta(days=max(profiles.LOOKBACK_DAYS.values(), default=0))
         window = F.col("day").between(F.lit(first_day), F.lit(as_of))
         all_lists = spark.read.parquet(f"{wh.root}/stream_lists").where(window).drop("batch_id", "day")
-        all_lines = spark.read.parquet(f"{wh.root}/stream_lines").where(window).drop("batch_id", "day")
+        all_lines = (
+            spark.read.parquet(f"{wh.root}/stream_lines")
+            .where(window & F.col("chain").isin(*chains))
+            .drop("batch_id", "day", "chain")
+        )
         layouts = file_layouts(all_lists.where(F.col("chain").isin(*chains)))
         selected = wh.stage(select_service_files(layouts, as_of, chains=chains), f"selected_{batch_id}")
         obs = wh.stage(build_observations(all_lists, all_lines, selected, keep_raw=True), f"observations_{batch_id}")
