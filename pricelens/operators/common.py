@@ -7,19 +7,30 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a dimension side may have to be broadcast.  Above it
-# the join is left to a shuffle (sort-merge or shuffle-hash), which scales.
+# Largest dimension side that may be broadcast: at most this many rows, and at
+# most this many bytes of row data (measured as JSON text, which is no smaller
+# than Spark's binary rows).  Above either bound the join is left to a shuffle
+# (sort-merge or shuffle-hash), which scales.
 BROADCAST_MAX_ROWS = 500_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast join for ``df`` only after checking it has at most ``max_rows`` rows.
+def broadcast_if_bounded(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """Hint a broadcast join for ``df`` only after checking its rows and bytes are within bounds.
 
     The check reads at most ``max_rows + 1`` rows.  A larger side is returned
     unhinted so the planner shuffles both sides instead of shipping it to
     every executor.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    row = F.struct(*[df[c] for c in df.columns])
+    probe = (
+        df.limit(max_rows + 1)
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length(F.to_json(row))).alias("bytes"))
+        .first()
+    )
+    if probe["n"] <= max_rows and (probe["bytes"] or 0) <= max_bytes:
         return F.broadcast(df)
     return df
 

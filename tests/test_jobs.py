@@ -168,3 +168,23 @@ def test_service_file_selection_matches_brute_force(spark):
     layouts = spark.createDataFrame(files, "file_id long, chain string, file_name string, day date, landed_at timestamp")
     got = {r.file_id for r in select_service_files(layouts, D, lookback).collect()}
     assert got == _brute_selection(files, D, lookback) == {2, 3, 5, 10}
+
+
+def test_broadcast_only_within_row_and_byte_bounds(spark, capsys):
+    from pricelens.operators.common import broadcast_if_bounded
+
+    big = spark.range(1000)
+    side = spark.range(10).select("id", F.array(F.lit("x"), F.lit("y")).alias("tags"))
+
+    def plan_of(hinted):
+        big.join(hinted, "id").explain()
+        return capsys.readouterr().out
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan_of(broadcast_if_bounded(side))
+        assert "BroadcastHashJoin" not in plan_of(broadcast_if_bounded(side, max_rows=9))
+        assert "BroadcastHashJoin" not in plan_of(broadcast_if_bounded(side, max_bytes=100))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
