@@ -249,6 +249,44 @@ def promotion_depth(store_prices: DataFrame) -> DataFrame:
     )
 
 
+def cheapest_store_share(store_prices: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Per store: how often it is the cheapest for products priced on ``as_of`` by two or more stores.
+
+    A contested product is a barcode with a current price in at least two
+    stores that day; its winner is the store with the lowest price (ties to
+    the store that sorts first, as in the cheapest-store view).  ``offered`` is
+    the number of contested products a store prices, ``wins`` how many it is
+    cheapest for, ``win_rate`` = wins / offered and ``win_share`` its share of
+    all contested products.  Per-barcode work is partial ``min``/count
+    aggregates; the final window runs over one row per store.
+    """
+    today = store_prices.where((F.col("price_date") == as_date(as_of)) & F.col("current_price").isNotNull()).select(
+        "barcode", "store", "current_price"
+    )
+    per_barcode = today.groupBy("barcode").agg(
+        F.countDistinct("store").alias("stores"),
+        F.min(F.struct("current_price", "store")).alias("best"),
+    ).where(F.col("stores") >= 2)
+    wins = per_barcode.groupBy(F.col("best.store").alias("store")).agg(F.count(F.lit(1)).alias("wins"))
+    offered = (
+        today.join(per_barcode.select("barcode"), "barcode", "left_semi")
+        .groupBy("store")
+        .agg(F.countDistinct("barcode").alias("offered"))
+    )
+    per_store = offered.join(wins, "store", "left").select(
+        "store", "offered", F.coalesce("wins", F.lit(0)).cast("bigint").alias("wins")
+    )
+    # one row per store: the total of wins is the number of contested products
+    total = F.sum("wins").over(Window.partitionBy())
+    return per_store.select(
+        "store",
+        "offered",
+        "wins",
+        (F.col("wins") / F.col("offered")).alias("win_rate"),
+        (F.col("wins") / total).alias("win_share"),
+    )
+
+
 # DuckDB SQL stating the same results over the raw tables; ``{as_of}`` and
 # ``{top}`` are filled from the run parameters.  The pack read from a name is
 # the first "<number> <unit>" (g, kg, ml, l, kom) other than 0, else a
@@ -303,3 +341,24 @@ SELECT store, price_date, count(*) AS priced_rows,
 FROM store_prices WHERE current_price IS NOT NULL
 GROUP BY store, price_date
 """
+
+CHEAPEST_STORE_SHARE_SQL = """
+WITH today AS (
+  SELECT barcode, store, current_price FROM store_prices
+  WHERE price_date = DATE '{as_of}' AND current_price IS NOT NULL
+), contested AS (
+  SELECT barcode FROM today GROUP BY barcode HAVING count(DISTINCT store) >= 2
+), winners AS (
+  SELECT DISTINCT ON (barcode) barcode, store FROM today
+  WHERE barcode IN (SELECT barcode FROM contested) ORDER BY barcode, current_price, store
+), offered AS (
+  SELECT store, count(DISTINCT barcode) AS offered FROM today
+  WHERE barcode IN (SELECT barcode FROM contested) GROUP BY store
+), wins AS (
+  SELECT store, count(*) AS wins FROM winners GROUP BY store
+)
+SELECT o.store, o.offered, coalesce(w.wins, 0) AS wins,
+       coalesce(w.wins, 0) / o.offered AS win_rate,
+       coalesce(w.wins, 0) / (SELECT count(*) FROM contested) AS win_share
+FROM offered o LEFT JOIN wins w ON o.store = w.store
+"""

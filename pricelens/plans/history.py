@@ -96,3 +96,8 @@ def unit_price_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 def promotion_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of the range on sale and mean discount per store and day of the price history."""
     return analytics.promotion_depth(Tables(spark, tables_dir).store_prices)
+
+
+def cheapest_store_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each store is the cheapest for products several stores price today."""
+    return analytics.cheapest_store_share(Tables(spark, tables_dir).store_prices, params.as_of(spark))

@@ -133,3 +133,37 @@ def test_frequent_barcodes_matches_exact_counts(spark):
     got = {r.barcode: r.est_rows for r in analytics.frequent_barcodes(obs, share=0.01).collect()}
     counts = {b: barcodes.count(b) for b in set(barcodes)}
     assert got == {b: n for b, n in counts.items() if n >= 0.01 * len(barcodes)} == {"hot": 100, "edge": 3}
+
+
+def test_cheapest_store_share_matches_brute_force(spark):
+    # made-up prices: ties between stores, a repeated row, a product only one
+    # store prices, a NULL price and rows of another day
+    y = D - dt.timedelta(days=1)
+    rows = [
+        ("1", "a", "s1", D, Decimal("1.00"), None, None, False),
+        ("2", "a", "s2", D, Decimal("1.00"), None, None, False),
+        ("3", "a", "s3", D, Decimal("2.00"), None, None, False),
+        ("4", "b", "s2", D, Decimal("0.50"), None, None, False),
+        ("5", "b", "s3", D, Decimal("0.40"), None, None, False),
+        ("6", "b", "s3", D, Decimal("0.40"), None, None, False),
+        ("7", "c", "s1", D, Decimal("3.00"), None, None, False),
+        ("8", "d", "s1", D, None, None, None, False),
+        ("9", "d", "s2", D, Decimal("1.00"), None, None, False),
+        ("10", "e", "s1", y, Decimal("0.10"), None, None, False),
+        ("11", "e", "s2", D, Decimal("0.20"), None, None, False),
+        ("12", "e", "s3", D, Decimal("0.20"), None, None, False),
+    ]
+    today = [(r[1], r[2], r[4]) for r in rows if r[3] == D and r[4] is not None]
+    stores_of = {}
+    for barcode, store, price in today:
+        stores_of.setdefault(barcode, set()).add(store)
+    contested = {b for b, s in stores_of.items() if len(s) >= 2}
+    winner = {b: min((p, s) for bb, s, p in today if bb == b)[1] for b in contested}
+    expected = {}
+    for store in {s for b, s, _ in today if b in contested}:
+        offered = len({b for b, s, _ in today if s == store and b in contested})
+        wins = sum(1 for w in winner.values() if w == store)
+        expected[store] = (offered, wins, wins / offered, wins / len(contested))
+    got = {r.store: (r.offered, r.wins, r.win_rate, r.win_share) for r in analytics.cheapest_store_share(spark.createDataFrame(rows, SCHEMA), D).collect()}
+    assert got == expected
+    assert got["s1"][:2] == (1, 1) and got["s2"][:2] == (3, 1) and got["s3"][:2] == (3, 1)
