@@ -55,6 +55,41 @@ def sale_periods(store_prices: DataFrame) -> DataFrame:
     )
 
 
+def price_volatility(store_prices: DataFrame) -> DataFrame:
+    """Per (barcode, store): how steady its price is over the stored days.
+
+    Over the days with a current price (one row per day, as in
+    :func:`price_change_events`): number of days, first and last day, number
+    of changes from one stored day to the next, lowest, highest and mean price,
+    population standard deviation and its ratio to the mean (NULL for a zero
+    mean).  The window is per (barcode, store), so it holds one series of at
+    most one row per day; the rest is a plain aggregation.
+    """
+    rows = collapse_price_keys(store_prices.where(F.col("current_price").isNotNull()))
+    w = Window.partitionBy("barcode", "store").orderBy("price_date")
+    prev = F.lag("current_price").over(w)
+    marked = rows.select(
+        "barcode", "store", "price_date", "current_price",
+        (prev.isNotNull() & (F.col("current_price") != prev)).alias("_changed"),
+    )
+    price = F.col("current_price").cast("double")
+    agg = marked.groupBy("barcode", "store").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.min("price_date").alias("first_date"),
+        F.max("price_date").alias("last_date"),
+        F.count(F.when(F.col("_changed"), F.lit(1))).alias("changes"),
+        F.min("current_price").alias("min_price"),
+        F.max("current_price").alias("max_price"),
+        F.avg(price).alias("mean_price"),
+        F.stddev_pop(price).alias("stddev_price"),
+    )
+    cv = F.when(F.col("mean_price") != 0, F.col("stddev_price") / F.col("mean_price"))
+    return agg.select(
+        "barcode", "store", "days", "first_date", "last_date", "changes",
+        "min_price", "max_price", "mean_price", "stddev_price", cv.alias("cv"),
+    )
+
+
 # DuckDB SQL stating the same results over the raw price history.
 PRICE_CHANGE_EVENTS_SQL = """
 WITH one AS (
@@ -79,3 +114,17 @@ SELECT barcode, store, min(price_date) AS start_date, max(price_date) AS end_dat
        CAST(max(price_date) - min(price_date) + 1 AS INTEGER) AS days, min(sale_price) AS min_sale_price
 FROM on_sale GROUP BY barcode, store, grp
 """
+
+PRICE_VOLATILITY_SQL = """
+WITH one AS (
+  SELECT DISTINCT ON (barcode, store, price_date) barcode, store, price_date, current_price
+  FROM store_prices WHERE current_price IS NOT NULL ORDER BY barcode, store, price_date, id),
+prev AS (
+  SELECT *, lag(current_price) OVER (PARTITION BY barcode, store ORDER BY price_date) AS previous_price FROM one)
+SELECT barcode, store, count(*) AS days, min(price_date) AS first_date, max(price_date) AS last_date,
+       count(*) FILTER (WHERE previous_price IS NOT NULL AND current_price <> previous_price) AS changes,
+       min(current_price) AS min_price, max(current_price) AS max_price,
+       avg(current_price::DOUBLE) AS mean_price, stddev_pop(current_price::DOUBLE) AS stddev_price,
+       CASE WHEN avg(current_price::DOUBLE) <> 0 THEN stddev_pop(current_price::DOUBLE) / avg(current_price::DOUBLE) END AS cv
+FROM prev GROUP BY barcode, store
+"""

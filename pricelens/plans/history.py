@@ -101,3 +101,8 @@ def promotion_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cheapest_store_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each store is the cheapest for products several stores price today."""
     return analytics.cheapest_store_share(Tables(spark, tables_dir).store_prices, params.as_of(spark))
+
+
+def price_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How steady each product's price is in each store over the stored days."""
+    return history.price_volatility(Tables(spark, tables_dir).store_prices)

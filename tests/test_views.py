@@ -167,3 +167,25 @@ def test_cheapest_store_share_matches_brute_force(spark):
     got = {r.store: (r.offered, r.wins, r.win_rate, r.win_share) for r in analytics.cheapest_store_share(spark.createDataFrame(rows, SCHEMA), D).collect()}
     assert got == expected
     assert got["s1"][:2] == (1, 1) and got["s2"][:2] == (3, 1) and got["s3"][:2] == (3, 1)
+
+
+def test_price_volatility_of_a_known_series(spark):
+    def day(n):
+        return D - dt.timedelta(days=n)
+
+    rows = [
+        ("1", "a", "s", day(4), Decimal("1"), None, None, False),
+        ("2", "a", "s", day(3), Decimal("1"), None, None, False),
+        ("3", "a", "s", day(1), Decimal("2"), None, None, False),
+        ("9", "a", "s", day(1), Decimal("7"), None, None, False),
+        ("4", "a", "s", day(0), Decimal("1"), None, None, False),
+        ("5", "a", "s", day(2), None, None, None, False),
+        ("6", "z", "s", day(0), Decimal("0"), None, None, False),
+    ]
+    got = {r.barcode: r for r in history.price_volatility(spark.createDataFrame(rows, SCHEMA)).collect()}
+    a = got["a"]
+    assert (a.days, a.first_date, a.last_date, a.changes) == (4, day(4), day(0), 2)
+    assert (a.min_price, a.max_price) == (Decimal("1"), Decimal("2"))
+    assert abs(a.mean_price - 1.25) < 1e-12 and abs(a.stddev_price - 0.1875 ** 0.5) < 1e-12
+    assert abs(a.cv - 0.1875 ** 0.5 / 1.25) < 1e-12
+    assert (got["z"].days, got["z"].changes, got["z"].cv) == (1, 0, None)
