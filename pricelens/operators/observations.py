@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens import profiles
-from pricelens.functions.prices import clean_price, effective_price
+from pricelens.functions.prices import PRICE_TYPE, clean_price, effective_price
 from pricelens.functions.text import (
     clean_barcode_csv,
     clean_barcode_xml,
@@ -131,14 +131,19 @@ def cleaned_barcode(raw: Column, file_format: Column) -> Column:
     return F.when(file_format == "xml", clean_barcode_xml(raw)).otherwise(clean_barcode_csv(raw))
 
 
-def normalise(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
+def normalise(raw: DataFrame, keep_raw: bool = False, zero_sale_as_null: bool = False) -> DataFrame:
     """Standard observation columns from :func:`raw_cells` output (barcodes not yet filtered).
 
-    With ``keep_raw`` the untrimmed raw_<field> cells are carried along.
+    With ``keep_raw`` the untrimmed raw_<field> cells are carried along.  A
+    sale price of 0 is kept by default, so it becomes the current price (and
+    can win the cheapest store); ``zero_sale_as_null`` reads it as no sale
+    price instead, so the regular price applies.
     """
     extra = [f"raw_{f}" for f in profiles.STANDARD_FIELDS] if keep_raw else []
     signed = F.col("chain").isin(*profiles.SIGNED_PRICE_CHAINS)
     prices = {f: clean_price(F.col(f"raw_{f}"), signed) for f in profiles.PRICE_FIELDS}
+    if zero_sale_as_null:
+        prices["sale_price"] = F.nullif(prices["sale_price"], F.lit(0).cast(PRICE_TYPE))
     sale = F.col("sale_price")
     return raw.select(
         "file_id",
@@ -168,13 +173,14 @@ def build_observations(
     price_lines: DataFrame,
     layouts: DataFrame | None = None,
     keep_raw: bool = False,
+    zero_sale_as_null: bool = False,
 ) -> DataFrame:
     """Every landed price line that carries a usable barcode, as one normalised observation.
 
     Repeated lines and re-landed files stay separate rows; the key is
-    (file_id, line_no).
+    (file_id, line_no).  ``zero_sale_as_null`` is passed to :func:`normalise`.
     """
-    obs = normalise(raw_cells(price_files, price_lines, layouts), keep_raw=keep_raw)
+    obs = normalise(raw_cells(price_files, price_lines, layouts), keep_raw=keep_raw, zero_sale_as_null=zero_sale_as_null)
     return obs.where(is_valid_barcode(F.col("barcode")))
 
 
@@ -249,10 +255,11 @@ def service_observations(
     as_of,
     chains: list | None = None,
     keep_raw: bool = False,
+    zero_sale_as_null: bool = False,
 ) -> DataFrame:
     """Observations of the files the daily service selects for ``as_of``."""
     layouts = select_service_files(file_layouts(price_files), as_of, chains=chains)
-    return build_observations(price_files, price_lines, layouts, keep_raw=keep_raw)
+    return build_observations(price_files, price_lines, layouts, keep_raw=keep_raw, zero_sale_as_null=zero_sale_as_null)
 
 
 def daily_selections(

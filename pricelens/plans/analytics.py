@@ -12,7 +12,9 @@ from pricelens.sources.tables import Tables
 
 def _today(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return service_observations(t.price_files, t.price_lines, params.as_of(spark))
+    return service_observations(
+        t.price_files, t.price_lines, params.as_of(spark), zero_sale_as_null=params.zero_sale_as_null(spark)
+    )
 
 
 def _all(spark: SparkSession, tables_dir: str) -> DataFrame:

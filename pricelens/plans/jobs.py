@@ -21,6 +21,7 @@ from pricelens.operators import aggregate, tables
 from pricelens.operators.common import as_date
 from pricelens.operators.mapping import file_layouts
 from pricelens.operators.observations import build_observations, select_service_files
+from pricelens.plans import params
 from pricelens.plans.warehouse import Warehouse
 
 REJECT_SCHEMA = "run_id string, path string, member string, reason string"
@@ -196,7 +197,7 @@ def ingest_price_lines(
     run_at = _run_time(run_at)
     layouts = select_service_files(file_layouts(price_files), as_of, chains=chains)
     layouts = wh.stage(layouts, "selected_files")
-    obs = build_observations(price_files, price_lines, layouts, keep_raw=True)
+    obs = build_observations(price_files, price_lines, layouts, keep_raw=True, zero_sale_as_null=params.zero_sale_as_null(wh.spark))
     files = layouts.join(price_files.select("file_id", "path"), "file_id").select(
         "file_id", "chain", "path", F.lit(None).cast("string").alias("member"), F.col("pos.barcode").isNotNull().alias("has_barcode")
     )

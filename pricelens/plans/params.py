@@ -44,6 +44,15 @@ def as_of(spark: SparkSession) -> dt.date:
     return dt.date.fromisoformat(get(spark, "as_of", AS_OF))
 
 
+def flag(spark: SparkSession, name: str, default: bool = False) -> bool:
+    return get(spark, name, "true" if default else "false").strip().lower() == "true"
+
+
+def zero_sale_as_null(spark: SparkSession) -> bool:
+    """Whether a sale price of 0 is read as no sale price (default: kept, as published)."""
+    return flag(spark, "zero_sale_as_null")
+
+
 def date_param(spark: SparkSession, name: str, default: str) -> dt.date:
     return dt.date.fromisoformat(get(spark, name, default))
 

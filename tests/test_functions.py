@@ -1,11 +1,14 @@
 """Cleaning rules on hand-made values, including odd ones."""
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from pricelens.functions import prices, text
 
+D = dt.date(2026, 3, 21)
+
 
 def _one_col(spark, values, expr):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
@@ -103,3 +106,26 @@ def test_store_label_and_words(spark):
     assert got == ["Konzum - ZAGREB ", "Spar - Split"]
     words = spark.createDataFrame([("Čokolada MLIJEČNA, 2.8% bio-mlijeko",)], "n string").select(text.word_tokens("n")).first()[0]
     assert words == ["čokolada", "mliječna", "2", "8", "bio", "mlijeko"]
+
+
+def test_zero_sale_price_kept_or_read_as_missing(spark):
+    from pricelens import profiles
+    from pricelens.operators.observations import normalise
+
+    fields = profiles.STANDARD_FIELDS
+
+    def raw(line_no, regular, sale):
+        cells = {f: None for f in fields}
+        cells.update({"barcode": "3850000000001", "name": "Mlijeko 1 l", "regular_price": regular, "sale_price": sale})
+        return (1, line_no, "konzum", "a.csv", "csv", D, "A", *[cells[f] for f in fields])
+
+    schema = "file_id long, line_no int, chain string, source_file string, file_format string, price_date date, location string, " + ", ".join(
+        f"raw_{f} string" for f in fields
+    )
+    df = spark.createDataFrame([raw(1, "2,49", "0,00"), raw(2, "2,49", "1,99"), raw(3, "2,49", None)], schema)
+
+    def current(**kw):
+        return {r.line_no: (r.current_price, r.is_on_sale) for r in normalise(df, **kw).collect()}
+
+    assert current() == {1: (Decimal("0"), False), 2: (Decimal("1.99"), True), 3: (Decimal("2.49"), False)}
+    assert current(zero_sale_as_null=True) == {1: (Decimal("2.49"), False), 2: (Decimal("1.99"), True), 3: (Decimal("2.49"), False)}
