@@ -52,7 +52,8 @@ def upsert_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pricelens.operators.observations import service_observations
 
     as_of = params.as_of(spark)
-    batch = wh.stage(service_price_rows(service_observations(t.price_files, t.price_lines, as_of), as_of), "price_rows")
+    obs = service_observations(t.price_files, t.price_lines, as_of, zero_sale_as_null=params.zero_sale_as_null(spark))
+    batch = wh.stage(service_price_rows(obs, as_of), "price_rows")
     jobs.upsert_history(wh, batch, jobs._run_time(None))
     return tables.collapse_price_keys(wh.read("store_prices").select(*tables.PRICE_COLUMNS))
 
@@ -81,7 +82,8 @@ def backfill_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     start = params.date_param(spark, "history_start", params.HISTORY_START)
     layouts = wh.stage(file_layouts(t.price_files), "file_layouts")
     selections = wh.stage(daily_selections(layouts, start, params.as_of(spark)), "daily_selections")
-    obs = build_observations(t.price_files, t.price_lines, layouts.join(selections.select("file_id").distinct(), "file_id", "left_semi"))
+    served = layouts.join(selections.select("file_id").distinct(), "file_id", "left_semi")
+    obs = build_observations(t.price_files, t.price_lines, served, zero_sale_as_null=params.zero_sale_as_null(spark))
     rows = wh.stage(backfill_price_rows(obs, selections), "backfill_rows")
     jobs.upsert_history(wh, rows, jobs._run_time(None))
     return rows

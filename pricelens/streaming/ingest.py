@@ -30,7 +30,7 @@ from pricelens import profiles
 from pricelens.operators import aggregate
 from pricelens.operators.mapping import file_layouts
 from pricelens.operators.observations import build_observations, select_service_files
-from pricelens.plans import jobs
+from pricelens.plans import jobs, params
 from pricelens.plans.warehouse import Warehouse
 from pricelens.sources import landed
 
@@ -84,7 +84,8 @@ def process_batch(wh: Warehouse, batch: DataFrame, batch_id: int, as_of: dt.date
         )
         layouts = file_layouts(all_lists.where(F.col("chain").isin(*chains)))
         selected = wh.stage(select_service_files(layouts, as_of, chains=chains), f"selected_{batch_id}")
-        obs = wh.stage(build_observations(all_lists, all_lines, selected, keep_raw=True), f"observations_{batch_id}")
+        obs = build_observations(all_lists, all_lines, selected, keep_raw=True, zero_sale_as_null=params.zero_sale_as_null(spark))
+        obs = wh.stage(obs, f"observations_{batch_id}")
         jobs.upsert_catalogue(wh, jobs.product_batch(obs), run_at)
         prices = wh.stage(aggregate.service_price_rows(obs, as_of), f"prices_{batch_id}")
         jobs.upsert_history(wh, prices, run_at)
