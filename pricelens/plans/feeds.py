@@ -23,7 +23,7 @@ def ingest_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_api_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the feed: catalogue first, then shop-level prices; unparsable bodies are rejected."""
-    wh = Warehouse.for_run(spark).seed(tables_dir)
+    wh = Warehouse.for_job(spark, tables_dir)
     run_at = jobs._run_time(None)
     parsed = wh.stage(api_json.read_api_objects(Tables(spark, tables_dir).api_batches), "api_objects")
     objects = parsed.where(F.col("error").isNull())

@@ -17,7 +17,7 @@ from pricelens.sources.tables import Tables
 
 
 def _warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
-    return Warehouse.for_run(spark).seed(tables_dir)
+    return Warehouse.for_job(spark, tables_dir)
 
 
 def ingest_price_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,13 +4,22 @@ The catalogue and the price history are kept as plain parquet folders:
 ``master_products`` is rewritten whole as a new version folder on every change,
 ``store_prices`` is partitioned by ``price_date`` so a day can be replaced on its
 own with dynamic partition overwrite.  Rejects and the run log are append-only.
+
+A new version is committed by appending one row to the ``_versions`` log after
+its data is fully written, so a run that dies mid-write leaves the previous
+version current.  :meth:`Warehouse.open` continues from the committed versions,
+which is how one warehouse serves run after run.  One writer at a time is
+assumed.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelens.session import checkpoint_dir
 from pricelens.sources.tables import read_table
@@ -24,6 +33,46 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._versions: dict[str, int] = {}
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """The warehouse at ``root``, reading the versions earlier runs committed."""
+        wh = cls(spark, root)
+        wh._versions = wh.committed_versions()
+        return wh
+
+    def committed_versions(self) -> dict[str, int]:
+        """Newest committed version per table (one small row per table comes back)."""
+        try:
+            log = self.spark.read.parquet(f"{self.root}/_versions")
+        except AnalysisException:
+            return {}
+        latest = log.groupBy("name").agg(F.max("version").alias("version")).collect()
+        return {r["name"]: int(r["version"]) for r in latest}
+
+    def _next_path(self, name: str) -> tuple[int, str]:
+        version = self._versions.get(name, 0) + 1
+        return version, f"{self.root}/{name}/v{version:06d}"
+
+    def _commit(self, name: str, version: int) -> None:
+        row = [(name, version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+        log = self.spark.createDataFrame(row, "name string, version int, committed_at timestamp")
+        log.write.mode("append").parquet(f"{self.root}/_versions")
+        self._versions[name] = version
+
+    @classmethod
+    def for_job(cls, spark: SparkSession, tables_dir: str, names=("master_products", "store_prices")) -> "Warehouse":
+        """The warehouse a load job writes to.
+
+        With the session setting ``pricelens.warehouse`` (a shared folder) the
+        job continues that warehouse's committed tables; otherwise it starts a
+        fresh one under the checkpoint folder.  Tables the warehouse does not
+        hold yet are seeded from ``<tables_dir>/<name>.parquet``.
+        """
+        root = spark.conf.get("pricelens.warehouse", None)
+        wh = cls.open(spark, root) if root else cls.for_run(spark)
+        missing = tuple(n for n in names if n not in wh._versions)
+        return wh.seed(tables_dir, missing) if missing else wh
+
     @classmethod
     def for_run(cls, spark: SparkSession, name: str | None = None) -> "Warehouse":
         """A fresh warehouse under the session's shared checkpoint folder."""
@@ -41,8 +90,9 @@ class Warehouse:
 
     def write_version(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as the next version of table ``name`` and return it read back."""
-        self._versions[name] = self._versions.get(name, 0) + 1
-        df.write.mode("overwrite").parquet(self.path(name))
+        version, path = self._next_path(name)
+        df.write.mode("overwrite").parquet(path)
+        self._commit(name, version)
         return self.read(name)
 
     def write_days_version(self, df: DataFrame, name: str = "store_prices") -> DataFrame:
@@ -51,8 +101,9 @@ class Warehouse:
         Used when rows are removed: a day left without rows must disappear,
         which a partition overwrite cannot express.
         """
-        self._versions[name] = self._versions.get(name, 0) + 1
-        df.write.mode("overwrite").partitionBy("price_date").parquet(self.path(name))
+        version, path = self._next_path(name)
+        df.write.mode("overwrite").partitionBy("price_date").parquet(path)
+        self._commit(name, version)
         return self.read(name)
 
     def append(self, df: DataFrame, name: str) -> None:

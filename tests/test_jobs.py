@@ -188,3 +188,43 @@ def test_broadcast_only_within_row_and_byte_bounds(spark, capsys):
         assert "BroadcastHashJoin" not in plan_of(broadcast_if_bounded(side, max_bytes=100))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_warehouse_reopens_at_last_committed_version(spark, tmp_path):
+    from pricelens.plans.warehouse import Warehouse
+
+    root = str(tmp_path / "warehouse")
+    first = Warehouse.open(spark, root)
+    first.write_version(spark.createDataFrame([("a",)], "barcode string"), "master_products")
+    first.write_version(spark.createDataFrame([("a",), ("b",)], "barcode string"), "master_products")
+    # a later run that died after writing its data but before committing it
+    spark.createDataFrame([("x",)], "barcode string").write.parquet(f"{root}/master_products/v000003")
+
+    again = Warehouse.open(spark, root)
+    assert again.committed_versions() == {"master_products": 2}
+    assert sorted(r.barcode for r in again.read("master_products").collect()) == ["a", "b"]
+    again.write_version(spark.createDataFrame([("c",)], "barcode string"), "master_products")
+    assert [r.barcode for r in Warehouse.open(spark, root).read("master_products").collect()] == ["c"]
+
+
+def test_daily_ingest_continues_a_persistent_warehouse(spark, sf001, tmp_path):
+    from pricelens.plans import ingest
+    from pricelens.plans.warehouse import Warehouse
+
+    root = str(tmp_path / "shared")
+    spark.conf.set("pricelens.warehouse", root)
+    try:
+        ingest.ingest_price_lines(spark, sf001)
+        after_first = Warehouse.open(spark, root)
+        v1 = after_first.committed_versions()
+        history = sorted(map(tuple, after_first.read("store_prices").drop("id", "created_at").collect()), key=repr)
+        ingest.ingest_price_lines(spark, sf001)
+        after_second = Warehouse.open(spark, root)
+        v2 = after_second.committed_versions()
+    finally:
+        spark.conf.unset("pricelens.warehouse")
+    # the snapshot seeds the warehouse once; the rerun adds a catalogue version only
+    assert v2["store_prices"] == v1["store_prices"]
+    assert v2["master_products"] == v1["master_products"] + 1
+    again = sorted(map(tuple, after_second.read("store_prices").drop("id", "created_at").collect()), key=repr)
+    assert again == history
