@@ -80,16 +80,28 @@ def daily_stats_stream(
     result_path: str,
     checkpoint: str,
     trigger: dict | None = None,
+    state_days: int | None = None,
 ) -> StreamingQuery:
     """Maintain per (barcode, chain, day) price statistics as price lines stream in.
 
     ``price_lines`` is streaming; ``price_files`` a static lookup holding each
     file before its lines arrive (a stream-static join).  Sums and counts are
     kept so the mean is exact; late lines update their day.
+
+    By default the state keeps every day, so any late line counts.  For a
+    stream that runs for months, ``state_days`` bounds the state with a
+    watermark on the price day: once a day is more than ``state_days`` days
+    older than the newest day seen, its state is dropped and later lines for
+    it are ignored (set it to the price-history retention, whose older days
+    are expired anyway).  Days already written to the result stay there.
     """
     obs = normalise(raw_cells(price_files, price_lines, file_layouts(price_files))).where(is_valid_barcode("barcode"))
     priced = obs.where(F.col("current_price").isNotNull())
-    stats = priced.groupBy("barcode", F.col("chain").alias("store"), "price_date").agg(
+    day = F.col("price_date")
+    if state_days is not None:
+        priced = priced.withColumn("_day", F.col("price_date").cast("timestamp")).withWatermark("_day", f"{int(state_days)} days")
+        day = F.col("_day")
+    stats = priced.groupBy("barcode", F.col("chain").alias("store"), day).agg(
         F.min("current_price").alias("min_price"),
         F.max("current_price").alias("max_price"),
         F.sum("current_price").alias("sum_price"),
@@ -98,6 +110,8 @@ def daily_stats_stream(
         F.max(F.col("is_on_sale").cast("int")).alias("on_sale"),
         F.count(F.lit(1)).alias("locations_count"),
     )
+    if state_days is not None:
+        stats = stats.withColumn("price_date", F.to_date("_day")).drop("_day")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         merge_into(batch, result_path, ["barcode", "store", "price_date"], "price_date", f"{checkpoint}/_staging")
