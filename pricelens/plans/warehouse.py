@@ -25,6 +25,19 @@ from pricelens.session import checkpoint_dir
 from pricelens.sources.tables import read_table
 
 
+# Sort keys inside each written file: row-group statistics on them let lookups
+# by store (one store's day) and by barcode (a scanned product) skip most of a
+# file.  The sort is per task, after the last shuffle, so it adds no exchange.
+HISTORY_ORDER = ["price_date", "store", "barcode"]
+CATALOGUE_ORDER = ["barcode"]
+
+
+def clustered(df: DataFrame, order: list[str]) -> DataFrame:
+    """``df`` sorted within each partition by the ``order`` columns it has."""
+    keys = [c for c in order if c in df.columns]
+    return df.sortWithinPartitions(*keys) if keys else df
+
+
 class Warehouse:
     """Tables of one warehouse root folder."""
 
@@ -91,7 +104,8 @@ class Warehouse:
     def write_version(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as the next version of table ``name`` and return it read back."""
         version, path = self._next_path(name)
-        df.write.mode("overwrite").parquet(path)
+        order = CATALOGUE_ORDER if name == "master_products" else []
+        clustered(df, order).write.mode("overwrite").parquet(path)
         self._commit(name, version)
         return self.read(name)
 
@@ -102,7 +116,7 @@ class Warehouse:
         which a partition overwrite cannot express.
         """
         version, path = self._next_path(name)
-        df.write.mode("overwrite").partitionBy("price_date").parquet(path)
+        clustered(df, HISTORY_ORDER).write.mode("overwrite").partitionBy("price_date").parquet(path)
         self._commit(name, version)
         return self.read(name)
 
@@ -112,7 +126,8 @@ class Warehouse:
     def overwrite_days(self, df: DataFrame, name: str = "store_prices") -> None:
         """Replace the ``price_date`` partitions present in ``df``; other days stay."""
         (
-            df.write.mode("overwrite")
+            clustered(df, HISTORY_ORDER)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("price_date")
             .parquet(self.path(name))
