@@ -33,9 +33,15 @@ def shop_price_spread(observations: DataFrame) -> DataFrame:
 
 
 def chain_price_index(price_rows: DataFrame) -> DataFrame:
-    """Per chain: 100 x mean of (its price / median price across chains) over products sold by 2+ chains."""
-    rows = price_rows.select("barcode", F.col("store").alias("chain"), "current_price").where(
-        F.col("current_price").isNotNull()
+    """Per chain: 100 x mean of (its price / median price across chains) over products sold by 2+ chains.
+
+    The price rows are checkpointed: both the medians and the ratios read
+    them, and they are computed once.
+    """
+    rows = (
+        price_rows.select("barcode", F.col("store").alias("chain"), "current_price")
+        .where(F.col("current_price").isNotNull())
+        .checkpoint()
     )
     med = exact_median(rows, ["barcode"], "current_price", out="reference", result_type="decimal(20,6)")
     kept = med.where((F.col("n") >= 2) & (F.col("reference") != 0)).select("barcode", "reference")
@@ -76,10 +82,19 @@ def basket_cost_by_store(
 
 
 def price_outliers(observations: DataFrame, min_rows: int = 5, factor: int = 3) -> DataFrame:
-    """Observations priced above ``factor`` x or below 1/``factor`` of the product's median price."""
-    priced = observations.where(F.col("current_price").isNotNull())
+    """Observations priced above ``factor`` x or below 1/``factor`` of the product's median price.
+
+    The priced rows (five narrow columns) and the medians are checkpointed, so
+    the observations are computed once and the size check on the medians
+    reads the stored table instead of recomputing it.
+    """
+    priced = (
+        observations.where(F.col("current_price").isNotNull())
+        .select("file_id", "line_no", "barcode", "chain", "current_price")
+        .checkpoint()
+    )
     med = exact_median(priced, ["barcode"], "current_price", out="median_price")
-    med = med.where(F.col("n") >= min_rows).select("barcode", "median_price")
+    med = med.where(F.col("n") >= min_rows).select("barcode", "median_price").checkpoint()
     joined = priced.join(broadcast_if_bounded(med), "barcode")
     cur, m = F.col("current_price"), F.col("median_price")
     outlier = (cur > m * factor) | (cur < m / factor)

@@ -189,3 +189,30 @@ def test_price_volatility_of_a_known_series(spark):
     assert abs(a.mean_price - 1.25) < 1e-12 and abs(a.stddev_price - 0.1875 ** 0.5) < 1e-12
     assert abs(a.cv - 0.1875 ** 0.5 / 1.25) < 1e-12
     assert (got["z"].days, got["z"].changes, got["z"].cv) == (1, 0, None)
+
+
+def test_price_outliers_match_brute_force(spark):
+    import statistics
+
+    # made-up observations: a hot barcode with a misplaced decimal point, values
+    # exactly at the factor bounds, and a barcode with too few rows to judge
+    prices = {
+        "hot": [Decimal("2.00")] * 40 + [Decimal("20.0"), Decimal("0.20"), Decimal("6.00"), Decimal("0.6667")],
+        "few": [Decimal("1"), Decimal("100")],
+        "even": [Decimal("1"), Decimal("2"), Decimal("3"), Decimal("4"), Decimal("40"), Decimal("0.1")],
+    }
+    rows = []
+    for barcode, values in prices.items():
+        for i, v in enumerate(values):
+            rows.append((len(rows), i, barcode, "c", v))
+    obs = spark.createDataFrame(rows, "file_id long, line_no int, barcode string, chain string, current_price decimal(18,4)")
+    got = {(r.file_id, r.median_price) for r in analytics.price_outliers(obs, min_rows=5, factor=3).collect()}
+    expected = set()
+    for file_id, _, barcode, _, v in rows:
+        values = prices[barcode]
+        if len(values) < 5:
+            continue
+        med = Decimal(str(statistics.median(values))).quantize(Decimal("0.0001"))
+        if v > med * 3 or v < med / 3:
+            expected.add((file_id, med))
+    assert got == expected and len(expected) == 4
