@@ -41,7 +41,10 @@ def category_from_name(observations: DataFrame, holdout_digits=("3", "7"), alpha
     train = obs.where(F.col("label").isNotNull() & ~holdout)
     target = obs.where(F.col("label").isNull() | holdout).select("file_id", "line_no", "barcode", "name", "words")
 
-    word_counts = train.select("label", F.explode("words").alias("w")).groupBy("w", "label").agg(F.count(F.lit(1)).alias("n"))
+    # read by the vocabulary count, the size check and the scoring join: stored once
+    word_counts = (
+        train.select("label", F.explode("words").alias("w")).groupBy("w", "label").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    )
     classes = (
         train.groupBy("label")
         .agg(F.count(F.lit(1)).alias("docs"), F.sum(F.size("words")).alias("tokens"))
