@@ -64,7 +64,8 @@ def basket_cost_by_store(
     if exclude is not None:
         counted = counted.where(F.col("barcode") != F.lit(exclude))
     basket = counted.orderBy(F.desc("n"), F.asc("barcode")).limit(size).select("barcode")
-    rows = price_rows.select("barcode", F.col("store").alias("chain"), "current_price")
+    # read twice (the chain list and the basket join): stored once
+    rows = price_rows.select("barcode", F.col("store").alias("chain"), "current_price").checkpoint()
     chains = rows.select("chain").distinct()
     # The basket has at most ``size`` rows, so broadcasting it is bounded.
     found = rows.join(F.broadcast(basket), "barcode").groupBy("chain").agg(

@@ -216,3 +216,29 @@ def test_price_outliers_match_brute_force(spark):
         if v > med * 3 or v < med / 3:
             expected.add((file_id, med))
     assert got == expected and len(expected) == 4
+
+
+def test_basket_cost_matches_brute_force(spark):
+    # made-up lines: the shared in-store code is the most observed but left out,
+    # one chain lacks a basket item, and ties in counts go to the smaller barcode
+    seen = ["x"] * 9 + ["a"] * 5 + ["b"] * 4 + ["c"] * 4 + ["d"] * 1
+    obs = spark.createDataFrame([(b,) for b in seen], "barcode string")
+    prices = [
+        ("a", "p", Decimal("1.00")), ("b", "p", Decimal("2.00")), ("c", "p", Decimal("9.00")),
+        ("a", "q", Decimal("0.50")), ("b", "q", Decimal("1.00")),
+        ("a", "r", Decimal("0.10")), ("d", "r", Decimal("0.10")),
+        ("x", "s", Decimal("0.01")),
+    ]
+    rows = spark.createDataFrame(prices, "barcode string, store string, current_price decimal(18,4)")
+    got = {r.chain: (r.items_found, r.basket_cost, r.complete, r.rank) for r in analytics.basket_cost_by_store(obs, rows, size=3, exclude="x").collect()}
+
+    counts = {b: seen.count(b) for b in set(seen) if b != "x"}
+    basket = sorted(counts, key=lambda b: (-counts[b], b))[:3]
+    per_chain = {}
+    for chain in {c for _, c, _ in prices}:
+        found = [p for b, c, p in prices if c == chain and b in basket]
+        per_chain[chain] = (len(found), sum(found, Decimal(0)), len(found) == 3)
+    order = sorted(per_chain, key=lambda c: (not per_chain[c][2], per_chain[c][1], c))
+    expected = {c: (*per_chain[c], order.index(c) + 1) for c in per_chain}
+    assert basket == ["a", "b", "c"]
+    assert got == expected and got["p"] == (3, Decimal("12.0000"), True, 1)
