@@ -4,6 +4,8 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from pricelens.operators import aggregate, analytics
 
 D = dt.date(2026, 3, 21)
@@ -65,3 +67,35 @@ def test_shop_price_spread_matches_python(spark):
         if len({s for s, _ in v}) >= 2
     }
     assert got == expected and ("hot", "c0") in got
+
+
+def test_lowest_30d_audit_and_new_products(spark):
+    obs_rows = [
+        (1, 1, "c1", "f.csv", D, "a", "A", None, None, Decimal("2"), Decimal("2"), None),
+        (1, 2, "c1", "f.csv", D, "b", "B", None, None, Decimal("3"), Decimal("3"), None),
+        (2, 1, "c2", "g.csv", D, "a", "A2", None, None, Decimal("2"), Decimal("2"), None),
+        (2, 2, "c2", "g.csv", D, "new", " New one ", None, None, Decimal("1"), Decimal("1"), None),
+    ]
+    obs = spark.createDataFrame(obs_rows, SCHEMA).withColumn("lowest_30d_price", F.col("current_price") - 0.5)
+    history_schema = "barcode string, store string, price_date date, current_price decimal(18,4)"
+    history = spark.createDataFrame(
+        [
+            ("a", "c1", D - dt.timedelta(days=3), Decimal("1.20")),
+            ("a", "c1", D - dt.timedelta(days=31), Decimal("0.10")),
+            ("a", "c1", D, Decimal("0.05")),
+            ("b", "c1", D - dt.timedelta(days=30), Decimal("2.50")),
+            ("a", "c2", D - dt.timedelta(days=1), Decimal("1.50")),
+            ("a", "c2", D - dt.timedelta(days=2), None),
+        ],
+        history_schema,
+    )
+    got = {(r.barcode, r.chain): (r.declared_low, r.history_low, r.history_days, r.violation) for r in analytics.lowest_30d_audit(obs, history, D).collect()}
+    assert got == {
+        ("a", "c1"): (Decimal("1.5"), Decimal("1.2"), 1, True),
+        ("b", "c1"): (Decimal("2.5"), Decimal("2.5"), 1, False),
+        ("a", "c2"): (Decimal("1.5"), Decimal("1.5"), 2, False),
+    }
+
+    catalogue = spark.createDataFrame([("a", "A"), ("b", "B")], "barcode string, name string")
+    found = [(r.barcode, r.name, list(r.chains), r.rows) for r in analytics.new_products(obs, catalogue).collect()]
+    assert found == [("new", "New one", ["c2"], 1)]
