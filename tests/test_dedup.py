@@ -99,3 +99,35 @@ def test_lowest_30d_audit_and_new_products(spark):
     catalogue = spark.createDataFrame([("a", "A"), ("b", "B")], "barcode string, name string")
     found = [(r.barcode, r.name, list(r.chains), r.rows) for r in analytics.new_products(obs, catalogue).collect()]
     assert found == [("new", "New one", ["c2"], 1)]
+
+
+def test_approximate_statistics_against_exact(spark):
+    import math
+
+    rows = _observations(seed=5, n=3000)
+    # made-up categories so the quantiles have groups, one of them with a single row
+    rows = [r[:8] + ("k%d" % (i % 4),) + r[9:] for i, r in enumerate(rows)]
+    rows.append((99, 1, "c9", "z.csv", D, "solo", "S", None, "single", Decimal("7.00"), Decimal("7.00"), None))
+    df = spark.createDataFrame(rows, SCHEMA)
+
+    exact = {}
+    for r in rows:
+        exact.setdefault((r[2], r[4]), set()).add(r[5])
+    got = {(r.chain, r.price_date): (r.approx_barcodes, r.rows) for r in analytics.distinct_barcodes_approx(df).collect()}
+    assert set(got) == set(exact)
+    for key, (approx, n) in got.items():
+        assert n == sum(1 for r in rows if (r[2], r[4]) == key)
+        assert abs(approx - len(exact[key])) <= max(2, 0.06 * len(exact[key]))
+
+    by_cat = {}
+    for r in rows:
+        by_cat.setdefault(r[8], []).append(r[9])
+
+    def lower_quantile(values, p):
+        ordered = sorted(values)
+        return ordered[max(math.ceil(p * len(ordered)) - 1, 0)]
+
+    got_q = {r.category: (r.n, r.p10, r.p50, r.p90) for r in analytics.price_quantiles_approx(df).collect()}
+    assert got_q == {
+        c: (len(v), lower_quantile(v, 0.1), lower_quantile(v, 0.5), lower_quantile(v, 0.9)) for c, v in by_cat.items()
+    }
