@@ -131,3 +131,19 @@ def test_approximate_statistics_against_exact(spark):
     assert got_q == {
         c: (len(v), lower_quantile(v, 0.1), lower_quantile(v, 0.5), lower_quantile(v, 0.9)) for c, v in by_cat.items()
     }
+
+
+def test_feed_profile_counts_every_line_once(spark):
+    import os
+
+    from pricelens.operators.lines import barcode_lines, feed_profile
+    from pricelens.sources.tables import Tables
+
+    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+    profile = {r.chain: r for r in feed_profile(t.price_files, t.price_lines).collect()}
+    lines = barcode_lines(t.price_files, t.price_lines)
+    per_chain = {r.chain: r["count"] for r in lines.groupBy("chain").count().collect()}
+    assert profile and set(profile) == set(per_chain)
+    for chain, r in profile.items():
+        assert r.rows == per_chain[chain] == r.with_barcode + r.without_barcode
+        assert 0 <= r.on_sale <= r.rows
