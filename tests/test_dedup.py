@@ -147,3 +147,20 @@ def test_feed_profile_counts_every_line_once(spark):
     for chain, r in profile.items():
         assert r.rows == per_chain[chain] == r.with_barcode + r.without_barcode
         assert 0 <= r.on_sale <= r.rows
+
+
+def test_header_layouts_account_for_every_file(spark):
+    import os
+
+    from pricelens import profiles
+    from pricelens.operators.files import header_layouts
+    from pricelens.sources.tables import Tables
+
+    t = Tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+    layouts = header_layouts(t.price_files).collect()
+    assert sum(r.files for r in layouts) == t.price_files.count()
+    keys = [(r.chain, tuple(r.header) if r.header is not None else None) for r in layouts]
+    assert len(keys) == len(set(keys))
+    for r in layouts:
+        assert set(r.missing_fields) <= set(profiles.STANDARD_FIELDS)
+        assert r.first_day is None or r.first_day <= r.last_day
