@@ -164,3 +164,20 @@ def test_header_layouts_account_for_every_file(spark):
     for r in layouts:
         assert set(r.missing_fields) <= set(profiles.STANDARD_FIELDS)
         assert r.first_day is None or r.first_day <= r.last_day
+
+
+def test_ingest_totals_roll_up_per_chain(spark):
+    import os
+
+    from pricelens.plans import feeds
+
+    for scale in ("sf0.01", "odd"):
+        rows = feeds.ingest_totals(spark, os.path.join(os.environ["TEST_DATA_DIR"], scale)).collect()
+        overall = [r for r in rows if r.chain_name is None]
+        chains = [r for r in rows if r.chain_name is not None]
+        assert len(overall) == 1 and chains
+        total = overall[0]
+        assert total.source_objects == sum(r.source_objects for r in chains)
+        assert max(r.products for r in chains) <= total.products <= sum(r.products for r in chains)
+        assert total.prices == sum(r.prices for r in chains)
+        assert all(r.products <= r.source_objects and r.prices <= r.source_objects for r in rows)
