@@ -1,11 +1,10 @@
 """Barcode linking: barcodes sharing a chain's article code belong to one product.
 
 A chain keeps its article code (sku) when a product's barcode changes, so the
-bipartite graph barcode -- (chain, sku) links old and new barcodes.  Connected
-components are found by iterative minimum-label propagation over the distinct
-edges (a shuffle join and aggregation per round); each round's labels are
-checkpointed to the shared checkpoint folder so the lineage stays short and a
-lost executor only repeats the last round.
+bipartite graph barcode -- (chain, sku) links old and new barcodes.  Its
+connected components are found over distinct links; each round is written to the
+shared checkpoint folder, so the lineage stays short and a lost executor only
+repeats the last round.
 """
 
 from __future__ import annotations
@@ -35,39 +34,46 @@ def sku_edges(price_files: DataFrame, price_lines: DataFrame) -> tuple[DataFrame
     return nodes, edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """Per barcode node: the least barcode of its component, by label propagation.
+def _signature(edges: DataFrame) -> tuple:
+    """Tells whether two sets of edges differ."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
 
-    ``edges`` links barcodes to article keys.  Stops when a round changes no
-    label; labels only decrease, so this always happens, after at most the
-    component diameter's number of rounds.  With ``max_rounds`` set, running
-    out of rounds before that raises rather than return unfinished labels.
-    Labels are checkpointed every round (``spark.checkpoint.dir``).
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``edges`` (a, b): the least node reachable from it.
+
+    Alternates two rewrites until nothing changes: every node hands its larger
+    neighbours, then its smaller ones, to the least neighbour it knows.  Both
+    keep components as they are and turn them into stars around their least
+    node in a number of rounds that grows with the logarithm of the graph, not
+    with its longest chain.  Minima combine before the shuffle and the joins can
+    split a node with very many neighbours.  Each round is checkpointed.
     """
-    labels = nodes.select("barcode", F.col("barcode").alias("label")).checkpoint()
-    edges = edges.checkpoint()
-    rounds = 0
+    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    before = _signature(edges)
     while True:
-        if max_rounds is not None and rounds >= max_rounds:
-            raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-        rounds += 1
-        article = edges.join(labels, "barcode").groupBy("article").agg(F.min("label").alias("a_label"))
-        offered = edges.join(article, "article").groupBy("barcode").agg(F.min("a_label").alias("offer"))
-        nxt = (
-            labels.join(offered, "barcode", "left")
-            .select("barcode", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("moved"))
-            .checkpoint()
-        )
-        moved = nxt.where("moved").limit(1).count()
-        labels = nxt.select("barcode", "label")
-        if moved == 0:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = larger.groupBy("a").agg(F.min("b").alias("m"))
+        handed = larger.join(least, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = handed.unionByName(least.withColumnRenamed("m", "b")).distinct().checkpoint()
+        now = _signature(edges)
+        if now == before:
             break
-    return labels
+        before = now
+    roots = edges.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
 
 
 def link_sku_barcodes(price_files: DataFrame, price_lines: DataFrame) -> DataFrame:
     """Per observed barcode: its component (least linked barcode) and the component's size."""
     nodes, edges = sku_edges(price_files, price_lines)
-    labels = connected_components(nodes, edges)
+    # barcodes of one article all link to its least barcode
+    least = edges.groupBy("article").agg(F.min("barcode").alias("b"))
+    linked = connected_components(edges.join(least, "article").select(F.col("barcode").alias("a"), "b"))
+    labels = nodes.join(linked.withColumnRenamed("node", "barcode"), "barcode", "left").select(
+        "barcode", F.coalesce("component", "barcode").alias("label")
+    ).checkpoint()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("barcode", F.col("label").alias("component"), F.col("size").cast("bigint"))

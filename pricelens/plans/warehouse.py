@@ -90,8 +90,6 @@ class Warehouse:
     def for_run(cls, spark: SparkSession, name: str | None = None) -> "Warehouse":
         """A fresh warehouse under the session's shared checkpoint folder."""
         base = checkpoint_dir(spark)
-        if not base:
-            raise ValueError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
         return cls(spark, f"{base.rstrip('/')}/pricelens/{name or uuid.uuid4().hex}")
 
     def path(self, name: str) -> str:

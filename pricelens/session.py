@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC dates, adaptive execution (runtime
@@ -17,8 +19,8 @@ RECOMMENDED_CONF = {
     "spark.sql.legacy.javaCharsets": "true",
     # header cells repeated within one file keep the last value in a map
     "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
-    # landed files are rows of whole file bytes: hand few at a time to Python
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
+    # rows of whole files or texts: bound what is handed to Python by bytes
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 
 
@@ -29,9 +31,20 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
-    found = spark.sparkContext.getCheckpointDir()
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for checkpoints, set on the context where it was not yet.
+
+    It is the one named in ``spark.checkpoint.dir``.  Only a local session may
+    go without: all its tasks see the same temporary folder.
+    """
+    context = spark.sparkContext
+    found = context.getCheckpointDir()
     if found:
         return found
-    return spark.conf.get("spark.checkpoint.dir", None)
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if not named:
+        if not context.master.split("[")[0] == "local":
+            raise RuntimeError("name a folder that all executors share in spark.checkpoint.dir")
+        named = tempfile.mkdtemp(prefix="run-")
+    context.setCheckpointDir(named)
+    return context.getCheckpointDir()

@@ -1,7 +1,5 @@
 """Barcode linking on made-up graphs, against a union-find."""
 
-import pytest
-
 from pricelens.operators.graph import connected_components
 
 
@@ -42,15 +40,12 @@ def _graph():
 
 def test_components_match_union_find(spark):
     nodes, edges = _graph()
-    n = spark.createDataFrame([(x,) for x in nodes], "barcode string")
-    e = spark.createDataFrame(edges, "barcode string, article string")
-    got = {r.barcode: r.label for r in connected_components(n, e).collect()}
-    assert got == _union_find(nodes, edges)
+    first = {}
+    links = [(first.setdefault(article, barcode), barcode) for barcode, article in edges]
+    got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a string, b string")).collect()}
+    expected = _union_find(nodes, edges)
+    assert got == {n: c for n, c in expected.items() if not n.startswith("lone")}
 
 
-def test_component_rounds_cap_raises(spark):
-    nodes, edges = _graph()
-    n = spark.createDataFrame([(x,) for x in nodes], "barcode string")
-    e = spark.createDataFrame([x for x in edges if x != ("p13", "k|0")], "barcode string, article string")
-    with pytest.raises(RuntimeError):
-        connected_components(n, e, max_rounds=2)
+def test_components_without_edges(spark):
+    assert connected_components(spark.createDataFrame([(1, 1)], "a long, b long")).count() == 0
