@@ -164,13 +164,18 @@ def tree_score(trees: list, feature: dict, when=None) -> float | Column:
 
 
 def threshold(rows: list[dict], trees: list, positive: str) -> float:
-    """The lowest score from which on the precision over all counted candidates is ``PRECISION`` or more."""
-    scored = sorted(((tree_score(trees, r), r[positive], r["n"]) for r in rows), reverse=True)
-    best, hits, n = math.inf, 0, 0
-    for k, (score, p, m) in enumerate(scored):
-        hits, n = hits + p, n + m
-        if (k + 1 == len(scored) or scored[k + 1][0] < score) and hits >= PRECISION * n and hits:
-            best = score
+    """The score down to which every group of equally scored candidates has a precision of ``PRECISION`` or more."""
+    groups: dict[float, list[int]] = {}
+    for r in rows:
+        counts = groups.setdefault(round(tree_score(trees, r), 9), [0, 0])
+        counts[0] += r[positive]
+        counts[1] += r["n"]
+    best = math.inf
+    for score in sorted(groups, reverse=True):
+        hits, n = groups[score]
+        if hits < PRECISION * n:
+            break
+        best = score
     return best
 
 
@@ -202,7 +207,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
         trees = boost(rows, kind)
         least = threshold(rows, trees, kind)
         if math.isfinite(least):
-            sure = lambda c: tree_score(trees, {f: c["f"][f] for f in FEATURES}, when=True) >= least - 1e-9
+            sure = lambda c: tree_score(trees, {f: c["f"][f] for f in FEATURES}, when=True) >= least - 1e-6
             span = lambda c: F.struct(c["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), c["end"].alias("end"))
             more = F.concat(more, F.transform(F.filter(free, sure), span))
     return held.select("doc_id", "base", F.sort_array(F.concat("base", more)).alias("spans"))

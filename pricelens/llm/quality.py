@@ -116,7 +116,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, share_good: float | Non
         for r in chosen.orderBy("class", "place").select("class", "piece").collect():
             by_class[r["class"]].append(bytes(r["piece"]))
         if not by_class[0] or not by_class[1]:
-            return QualityModel(b"", b"", np.zeros(2), np.ones(2), np.append(np.log(share_good / (1 - share_good)), np.zeros(6)))
+            return QualityModel(b"", b"", np.zeros(2), np.ones(2), np.append(np.log(share_good / (1 - share_good)), np.zeros(7)))
         dictionaries = [_dictionary(by_class[0]), _dictionary(by_class[1])]
         found = np.array(sample.mapInArrow(figures, "class int, difference double, ratio double").orderBy("class", "difference", "ratio").collect(), float)
     finally:
