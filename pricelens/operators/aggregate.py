@@ -56,16 +56,18 @@ def _stats_aggs():
     ]
 
 
-def _finish_stats(df: DataFrame) -> DataFrame:
+def _finish_stats(df: DataFrame, stored: bool = True) -> DataFrame:
+    """The mean in whole cents; rows to be ``stored`` have all prices so."""
+    price = lambda name: (round_cents(name) if stored else F.col(name)).alias(name)
     return df.select(
         "barcode",
         "store",
         "price_date",
-        round_cents("min_price").alias("min_price"),
-        round_cents("max_price").alias("max_price"),
+        price("min_price"),
+        price("max_price"),
         round_cents("mean_price").alias("current_price"),
-        round_cents("regular_price").alias("regular_price"),
-        round_cents("sale_price").alias("sale_price"),
+        price("regular_price"),
+        price("sale_price"),
         F.coalesce("is_on_sale", F.lit(False)).alias("is_on_sale"),
         F.col("locations_count").cast("bigint").alias("locations_count"),
     )
@@ -80,7 +82,7 @@ def daily_price_stats(observations: DataFrame) -> DataFrame:
     """
     priced = observations.where(F.col("current_price").isNotNull())
     agg = priced.groupBy("barcode", F.col("chain").alias("store"), "price_date").agg(*_stats_aggs())
-    return _finish_stats(agg).select(*STATS_COLUMNS)
+    return _finish_stats(agg, stored=False).select(*STATS_COLUMNS)
 
 
 def service_price_rows(observations: DataFrame, as_of: dt.date | str) -> DataFrame:

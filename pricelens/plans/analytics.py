@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricelens.operators import aggregate, analytics, files
 from pricelens.operators.observations import build_observations, service_observations
@@ -82,9 +83,14 @@ def log_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pricelens.plans.warehouse import Warehouse
 
     summaries = files.run_summaries(Tables(spark, tables_dir).price_files)
-    wh = Warehouse.for_run(spark)
-    wh.append(summaries, "run_summaries")
-    return wh.read("run_summaries")
+    wh = Warehouse.for_job(spark, tables_dir, ("run_log",))
+    summaries = wh.stage(summaries, "run_summaries")
+    logged = summaries.select(
+        "run_id", F.col("started_at").alias("run_at"), "stores", F.lit("summary").alias("triggered_by"), "status",
+        F.lit(None).cast("string").alias("notes"), "files_processed", "errors", "duration_s",
+    )
+    wh.append(logged, "run_log")
+    return summaries
 
 
 def link_sku_barcodes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,9 +52,11 @@ def upsert_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pricelens.operators.observations import service_observations
 
     as_of = params.as_of(spark)
-    obs = service_observations(t.price_files, t.price_lines, as_of, zero_sale_as_null=params.zero_sale_as_null(spark))
+    run_at = jobs._run_time(None)
+    obs = service_observations(t.price_files, t.price_lines, as_of, zero_sale_as_null=params.zero_sale_as_null(spark), keep_raw=True)
+    jobs.upsert_catalogue(wh, jobs.product_batch(obs), run_at)  # prices refer to products
     batch = wh.stage(service_price_rows(obs, as_of), "price_rows")
-    jobs.upsert_history(wh, batch, jobs._run_time(None))
+    jobs.upsert_history(wh, batch, run_at)
     return tables.collapse_price_keys(wh.read("store_prices").select(*tables.PRICE_COLUMNS))
 
 

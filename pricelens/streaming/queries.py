@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -46,8 +47,19 @@ def cheapest_today_stream(
     return _start(best, sink, checkpoint, trigger, "cheapest_today")
 
 
+def read_result(spark, result_path: str, schema: str) -> DataFrame:
+    """A maintained result, empty before its first row has arrived."""
+    try:
+        return spark.read.parquet(result_path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_cheapest(spark, result_path: str) -> DataFrame:
-    return spark.read.parquet(result_path).select(*CHEAPEST_COLUMNS)
+    schema = "barcode string, store string, current_price decimal(18,4)"
+    return read_result(spark, result_path, schema).select(*CHEAPEST_COLUMNS)
 
 
 def stores_reported_stream(
@@ -70,7 +82,7 @@ def coverage_from_stores(spark, result_path: str, as_of: dt.date | str, chains:
     """The coverage row (done, missing, all_complete) from the maintained store set."""
     from pricelens.operators.views import coverage_status
 
-    stores = spark.read.parquet(result_path).select("store", as_date(as_of).alias("price_date"))
+    stores = read_result(spark, result_path, "store string").select("store", as_date(as_of).alias("price_date"))
     return coverage_status(stores, as_of, chains)
 
 
@@ -120,16 +132,17 @@ def daily_stats_stream(
 
 
 def read_daily_stats(spark, result_path: str) -> DataFrame:
-    s = spark.read.parquet(result_path)
+    prices = "min_price {0}, max_price {0}, sum_price decimal(28,4), regular_price {0}, sale_price {0}".format("decimal(18,4)")
+    s = read_result(spark, result_path, f"barcode string, store string, price_date date, {prices}, on_sale int, locations_count long")
     return s.select(
         "barcode",
         "store",
         "price_date",
-        round_cents("min_price").alias("min_price"),
-        round_cents("max_price").alias("max_price"),
+        "min_price",
+        "max_price",
         round_cents(F.col("sum_price") / F.col("locations_count")).alias("current_price"),
-        round_cents("regular_price").alias("regular_price"),
-        round_cents("sale_price").alias("sale_price"),
+        "regular_price",
+        "sale_price",
         (F.col("on_sale") == 1).alias("is_on_sale"),
         F.col("locations_count").cast("bigint"),
     ).select(*STATS_COLUMNS)
