@@ -267,6 +267,7 @@ def daily_selections(
     start: dt.date | str,
     end: dt.date | str,
     lookback: dict | None = None,
+    landed_since: bool = False,
 ) -> DataFrame:
     """For every run day d in [start, end]: the files the service would have loaded on d.
 
@@ -274,11 +275,12 @@ def daily_selections(
     lies within the chain's look-back before d, i.e. d is in
     [max(day, landing day), day + look-back].  Each file is expanded to those
     few days (no join between days and files), then per (d, chain) the newest
-    day wins and a file name counts once.  Returns (run_date, file_id).
+    day wins and a file name counts once.  With ``landed_since`` a file serves
+    its days however late it landed.  Returns (run_date, file_id).
     """
     lookback = profiles.LOOKBACK_DAYS if lookback is None else lookback
     back = chain_lookup(lookback, F.col("chain"), 0)
-    lo = F.greatest(F.col("day"), F.to_date("landed_at"), as_date(start))
+    lo = F.greatest(F.col("day"), F.lit(None) if landed_since else F.to_date("landed_at"), as_date(start))
     hi = F.least(F.date_add(F.col("day"), back), as_date(end))
     served = layouts.where(F.col("day").isNotNull()).select(
         "file_id",

@@ -123,6 +123,15 @@ def search_products(master_products: DataFrame, query: str) -> DataFrame:
     return master_products.where(F.forall(terms, lambda t: F.array_contains(words, t))).select("barcode", "name")
 
 
+def unfinished_chains(run_log: DataFrame) -> DataFrame:
+    """(run_date, chain) that a died or partly failed run left open: no later run of that day finished the chain."""
+    runs = run_log.select(F.to_date("run_at").alias("run_date"), "run_at", "status", F.explode("stores").alias("chain"))
+    last = lambda *status: F.max(F.when(F.col("status").isin(*status), F.col("run_at")))
+    ends = runs.where(F.col("chain").isNotNull()).groupBy("run_date", "chain")
+    ends = ends.agg(last("started", "partial").alias("failed"), last("done").alias("done"))
+    return ends.where(F.col("failed").isNotNull() & F.coalesce(F.col("failed") >= F.col("done"), F.lit(True))).select("run_date", "chain")
+
+
 def recent_runs(run_log: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` newest runs, rank 1 being the newest."""
     top = run_log.orderBy(F.desc("run_at"), F.asc("run_id")).limit(n)

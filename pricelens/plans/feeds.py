@@ -12,8 +12,17 @@ from pricelens.sources import api_json
 from pricelens.sources.tables import Tables
 
 
+def _parsed(spark: SparkSession, tables_dir: str, wh: Warehouse) -> DataFrame:
+    """The feed's product objects, parsed once; bodies that do not parse go to the warehouse's rejects."""
+    parsed = wh.stage(api_json.read_api_objects(Tables(spark, tables_dir).api_batches), "api_objects")
+    wh.append(api_json.api_rejects(parsed), "rejects")
+    return parsed.where(F.col("error").isNull())
+
+
 def scan_api_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return api_json.scan_api_json(Tables(spark, tables_dir).api_batches)
+    """One row per product object: batch, chain, 0-based position and its fields as text."""
+    objects = _parsed(spark, tables_dir, Warehouse.for_job(spark, tables_dir, names=()))
+    return objects.select("batch_id", "chain_name", "position", "fields")
 
 
 def ingest_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,15 +34,7 @@ def ingest_api_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the feed: catalogue first, then shop-level prices; unparsable bodies are rejected."""
     wh = Warehouse.for_job(spark, tables_dir)
     run_at = jobs._run_time(None)
-    parsed = wh.stage(api_json.read_api_objects(Tables(spark, tables_dir).api_batches), "api_objects")
-    objects = parsed.where(F.col("error").isNull())
-    rejects = parsed.where(F.col("error").isNotNull()).select(
-        F.lit(None).cast("string").alias("run_id"),
-        F.concat(F.lit("api_batches/"), F.col("batch_id").cast("string")).alias("path"),
-        F.lit(None).cast("string").alias("member"),
-        F.lit("unparsable").alias("reason"),
-    )
-    wh.append(rejects, "rejects")
+    objects = _parsed(spark, tables_dir, wh)
     jobs.upsert_catalogue(wh, api_feed.feed_products(objects), run_at)
     prices = wh.stage(api_feed.feed_prices(objects, params.as_of(spark)), "api_prices")
     jobs.upsert_history(wh, prices, run_at)

@@ -7,6 +7,9 @@ job, and returns the rows the job loaded.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +19,9 @@ from pricelens.plans.warehouse import Warehouse
 from pricelens.sources.tables import Tables
 
 
-def _warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
-    return Warehouse.for_job(spark, tables_dir)
+def _warehouse(spark: SparkSession, tables_dir: str, *names: str) -> Warehouse:
+    """The job's warehouse, holding the tables ``names`` (default: catalogue and price history)."""
+    return Warehouse.for_job(spark, tables_dir, names or ("master_products", "store_prices"))
 
 
 def ingest_price_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,15 +31,20 @@ def ingest_price_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the chains that have no price of the run date yet; with none pending nothing is written."""
     t = Tables(spark, tables_dir)
-    wh = _warehouse(spark, tables_dir)
-    return jobs.daily_refresh(wh, t.price_files, t.price_lines, params.as_of(spark))
+    as_of = params.as_of(spark)
+    held = Warehouse.for_job(spark, tables_dir, names=())
+    history = held.read("store_prices") if held.holds("store_prices") else t.store_prices
+    if not jobs.pending_chains_list(history, as_of):
+        return spark.createDataFrame([], jobs.aggregate_schema())
+    return jobs.daily_refresh(_warehouse(spark, tables_dir), t.price_files, t.price_lines, as_of)
 
 
 def upsert_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The catalogue after merging the day's product batch."""
     t = Tables(spark, tables_dir)
-    wh = _warehouse(spark, tables_dir)
+    wh = _warehouse(spark, tables_dir, "master_products")
     from pricelens.operators.mapping import file_layouts
     from pricelens.operators.observations import build_observations, select_service_files
 
@@ -61,7 +70,7 @@ def upsert_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def expire_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wh = _warehouse(spark, tables_dir)
+    wh = _warehouse(spark, tables_dir, "store_prices")
     return jobs.expire_history(wh, params.as_of(spark)).select(*tables.PRICE_COLUMNS)
 
 
@@ -91,6 +100,42 @@ def backfill_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows
 
 
+def reload_failed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load again what died or partly failed runs left unfinished, from all lists landed since.
+
+    Each unfinished (day, chain) gets the prices the daily service would store
+    for that day.  Nothing is expired, so days past the retention return too.
+    """
+    from pricelens.operators.aggregate import backfill_price_rows
+    from pricelens.operators.mapping import file_layouts
+    from pricelens.operators.observations import build_observations, daily_selections
+    from pricelens.operators.views import unfinished_chains
+
+    t = Tables(spark, tables_dir)
+    started, run_at, run_id = time.time(), jobs._run_time(None), uuid.uuid4().hex
+    todo = unfinished_chains(t.run_log).checkpoint()
+    span = todo.agg(F.min("run_date"), F.max("run_date"), F.collect_set("chain")).first()
+    if span[0] is None:
+        return spark.createDataFrame([], jobs.aggregate_schema())
+    wh = _warehouse(spark, tables_dir)
+    jobs.log_run(wh, run_id, run_at, span[2], "reload", "started", None, None, None)
+    layouts = wh.stage(file_layouts(t.price_files), "file_layouts")
+    selections = daily_selections(layouts, span[0], span[1], landed_since=True)
+    wanted = layouts.select("file_id", "chain").join(selections, "file_id").join(todo, ["run_date", "chain"], "left_semi")
+    selections = wh.stage(wanted.select("run_date", "file_id"), "reload_selections")
+    served = layouts.join(selections.select("file_id").distinct(), "file_id", "left_semi")
+    obs = build_observations(t.price_files, t.price_lines, served, keep_raw=True, zero_sale_as_null=params.zero_sale_as_null(spark))
+    obs = wh.stage(obs, "observations")
+    known = wh.read("master_products").select("barcode")
+    jobs.upsert_catalogue(wh, jobs.product_batch(obs).join(known, "barcode", "left_anti"), run_at)
+    rows = wh.stage(backfill_price_rows(obs, selections), "price_rows")
+    jobs.upsert_history(wh, rows, run_at)
+    faulty = served.where(F.col("pos.barcode").isNull()).count()
+    status = "partial" if faulty else "done"
+    jobs.log_run(wh, run_id, run_at, span[2], "reload", status, served.count(), faulty, int(time.time() - started))
+    return rows
+
+
 def row_level_rows(observations: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
     """(price rows, product rows) of the row-level load: no aggregation, the last row per key wins.
 
@@ -129,19 +174,19 @@ def row_level_rows(observations: DataFrame, as_of) -> tuple[DataFrame, DataFrame
 def ingest_row_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row-level load of each chain's lists of the run date (no aggregation); a dry run writes nothing.
 
-    With ``pricelens.dry_run=true`` the feed profile is returned instead and
-    nothing is written (see :func:`row_level_dry_run` for the preview).
+    With ``pricelens.dry_run=true`` nothing is written, and the first rows of
+    each list are returned instead, beside the profile of their chain's feed.
     """
-    from pricelens.operators import lines
     from pricelens.operators.common import as_date
     from pricelens.operators.mapping import file_layouts
     from pricelens.operators.observations import build_observations
 
     t = Tables(spark, tables_dir)
     as_of = params.as_of(spark)
+    if params.flag(spark, "dry_run"):
+        profile, preview = row_level_dry_run(spark, tables_dir)
+        return profile.join(preview.join(t.price_files.select("file_id", "chain"), "file_id"), "chain", "left")
     layouts = file_layouts(t.price_files).where(F.col("day") == as_date(as_of))
-    if params.get(spark, "dry_run", "false").lower() == "true":
-        return lines.feed_profile(t.price_files.join(layouts.select("file_id"), "file_id", "left_semi"), t.price_lines)
     wh = _warehouse(spark, tables_dir)
     obs = wh.stage(build_observations(t.price_files, t.price_lines, layouts, keep_raw=True), "row_level_observations")
     prices, products = row_level_rows(obs, as_of)

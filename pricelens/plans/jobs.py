@@ -61,15 +61,27 @@ def upsert_catalogue(wh: Warehouse, batch: DataFrame, run_at: dt.datetime) -> Da
     return wh.write_version(nxt, "master_products")
 
 
-def upsert_history(wh: Warehouse, batch: DataFrame, run_at: dt.datetime) -> None:
-    """Merge price rows into the history, rewriting only the days the batch touches."""
-    days = [r[0] for r in batch.select("price_date").distinct().collect()]
+def upsert_history(wh: Warehouse, batch: DataFrame, run_at: dt.datetime, withdrawn: DataFrame | None = None) -> None:
+    """Merge price rows into the history, rewriting only the days the batch touches.
+
+    ``withdrawn`` (barcode, store, price_date) names rows to remove in the same step.
+    """
+    touched = batch.select("price_date") if withdrawn is None else batch.select("price_date").union(withdrawn.select("price_date"))
+    days = [r[0] for r in touched.distinct().collect()]
     if not days:
         return
-    stored = wh.read("store_prices").where(F.col("price_date").isin(*days))
+    history = wh.read("store_prices")
+    stored = history.where(F.col("price_date").isin(*days))
+    if withdrawn is not None:
+        stored = stored.join(withdrawn, ["barcode", "store", "price_date"], "left_anti")
     merged = tables.merge_prices(stored, batch, run_at)
-    staged = wh.stage(merged, "store_prices_days")
-    wh.overwrite_days(staged.select(*tables.PRICE_COLUMNS))
+    staged = wh.stage(merged.select(*tables.PRICE_COLUMNS), "store_prices_days")
+    if withdrawn is not None and staged.select("price_date").distinct().count() < len(days):
+        # a day without rows must go, which only a new version can do
+        rest = history.where(~F.col("price_date").isin(*days)).select(*tables.PRICE_COLUMNS)
+        wh.write_days_version(rest.unionByName(staged))
+        return
+    wh.overwrite_days(staged)
 
 
 def expire_history(wh: Warehouse, as_of: dt.date, keep_days: int = profiles.RETENTION_DAYS) -> DataFrame:
@@ -82,8 +94,7 @@ def expire_history(wh: Warehouse, as_of: dt.date, keep_days: int = profiles.RETE
     floor = F.date_sub(as_date(as_of), keep_days)
     if current.where(F.col("price_date") < floor).select("price_date").limit(1).count() == 0:
         return current
-    kept = tables.expire_prices(current, as_of, keep_days)
-    return wh.write_days_version(wh.stage(kept, "store_prices_kept"))
+    return wh.write_days_version(tables.expire_prices(current, as_of, keep_days))
 
 
 def delete_barcodes(wh: Warehouse, barcodes: DataFrame) -> DataFrame:
@@ -106,7 +117,7 @@ def delete_barcodes(wh: Warehouse, barcodes: DataFrame) -> DataFrame:
         wh.overwrite_days(remaining.select(*history.columns))
         return wh.read("store_prices")
     rest = history.join(gone, "barcode", "left_anti")
-    return wh.write_days_version(wh.stage(rest, "store_prices_kept"))
+    return wh.write_days_version(rest)
 
 
 def log_run(

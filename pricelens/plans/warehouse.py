@@ -92,6 +92,10 @@ class Warehouse:
         base = checkpoint_dir(spark)
         return cls(spark, f"{base.rstrip('/')}/pricelens/{name or uuid.uuid4().hex}")
 
+    def holds(self, name: str) -> bool:
+        """Whether a version of table ``name`` has been committed."""
+        return name in self._versions
+
     def path(self, name: str) -> str:
         version = self._versions.get(name)
         return f"{self.root}/{name}" if version is None else f"{self.root}/{name}/v{version:06d}"

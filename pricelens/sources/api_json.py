@@ -37,6 +37,17 @@ class _Number(str):
     """A JSON number kept as the text it was written with."""
 
 
+def _json(value) -> str:
+    """JSON text of a nested value, numbers as they were written."""
+    if isinstance(value, _Number):
+        return str(value)
+    if isinstance(value, list):
+        return f"[{', '.join(map(_json, value))}]"
+    if isinstance(value, dict):
+        return "{" + ", ".join(f"{_json(k)}: {_json(v)}" for k, v in value.items()) + "}"
+    return json.dumps(value, ensure_ascii=False)
+
+
 def _text(value) -> str | None:
     if value is None:
         return None
@@ -44,7 +55,7 @@ def _text(value) -> str | None:
         return "true" if value else "false"
     if isinstance(value, str):
         return str(value)
-    return json.dumps(value, ensure_ascii=False)
+    return _json(value)
 
 
 def _parse_body(body: str):
@@ -82,13 +93,11 @@ def read_api_objects(api_batches: DataFrame) -> DataFrame:
     return api_batches.select("batch_id", "chain_name", "fetched_at", "body").mapInPandas(_explode, OBJECT_SCHEMA)
 
 
-def scan_api_json(api_batches: DataFrame) -> DataFrame:
-    """One row per product object: batch, chain, 0-based position and its fields as text."""
-    return read_api_objects(api_batches).where(F.col("error").isNull()).select(
-        "batch_id", "chain_name", "position", "fields"
+def api_rejects(objects: DataFrame) -> DataFrame:
+    """Reject rows for the bodies among :func:`read_api_objects` output that are not a JSON array."""
+    return objects.where(F.col("error").isNotNull()).select(
+        F.lit(None).cast("string").alias("run_id"),
+        F.concat(F.lit("api_batches/"), F.col("batch_id").cast("string")).alias("path"),
+        F.lit(None).cast("string").alias("member"),
+        F.lit("unparsable").alias("reason"),
     )
-
-
-def api_rejects(api_batches: DataFrame) -> DataFrame:
-    """Bodies that are not a JSON array of objects."""
-    return read_api_objects(api_batches).where(F.col("error").isNotNull()).select("batch_id", "chain_name", "error")

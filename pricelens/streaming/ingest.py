@@ -22,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -53,7 +54,12 @@ def current_prices_path(wh: Warehouse) -> str:
 
 
 def read_current_prices(wh: Warehouse) -> DataFrame:
-    return wh.spark.read.parquet(current_prices_path(wh)).select(*aggregate.INGEST_COLUMNS)
+    """The run date's price rows as last recomputed; empty before the first batch."""
+    try:
+        stored = wh.spark.read.schema(jobs.aggregate_schema()).parquet(current_prices_path(wh))
+    except AnalysisException:
+        return wh.spark.createDataFrame([], jobs.aggregate_schema())
+    return stored.where(F.col("barcode").isNotNull()).select(*aggregate.INGEST_COLUMNS)
 
 
 def process_batch(wh: Warehouse, batch: DataFrame, batch_id: int, as_of: dt.date, run_at: dt.datetime | None = None) -> None:
@@ -88,10 +94,17 @@ def process_batch(wh: Warehouse, batch: DataFrame, batch_id: int, as_of: dt.date
         obs = wh.stage(obs, f"observations_{batch_id}")
         jobs.upsert_catalogue(wh, jobs.product_batch(obs), run_at)
         prices = wh.stage(aggregate.service_price_rows(obs, as_of), f"prices_{batch_id}")
-        jobs.upsert_history(wh, prices, run_at)
-        # the run date's rows of every touched chain, recomputed whole: replace those chains
+        # an earlier batch may have written products that the chain's newer lists no longer hold
+        keys = ["barcode", "store", "price_date"]
+        before = read_current_prices(wh).where(F.col("store").isin(*chains) & (F.col("price_date") == F.lit(as_of)))
+        withdrawn = wh.stage(before.select(*keys).join(prices, keys, "left_anti"), f"withdrawn_{batch_id}")
+        jobs.upsert_history(wh, prices, run_at, withdrawn)
+        # the run date's rows of every touched chain, recomputed whole: replace those chains; a row
+        # without a barcode stands for each chain, so that one left without prices is replaced too
+        marks = spark.createDataFrame([(c,) for c in chains], "store string")
         (
-            prices.write.mode("overwrite")
+            prices.unionByName(marks, allowMissingColumns=True)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("store")
             .parquet(current_prices_path(wh))
