@@ -28,7 +28,7 @@ def sample_per_class(documents: DataFrame, classes: DataFrame, per_class: int) -
     low = (F.col("hash") / 2.0**63 + 1) / 2 <= F.col("share")
     order = Window.partitionBy("class").orderBy("hash", "doc_id")
     picked = (
-        ids.join(sizes, "class")
+        ids.join(F.broadcast(sizes), "class")  # one row for each class
         .where(low)
         .select("class", "doc_id", "hash")
         .distinct()
