@@ -131,15 +131,16 @@ def cleaned_barcode(raw: Column, file_format: Column) -> Column:
     return F.when(file_format == "xml", clean_barcode_xml(raw)).otherwise(clean_barcode_csv(raw))
 
 
-def normalise(raw: DataFrame, keep_raw: bool = False, zero_sale_as_null: bool = False) -> DataFrame:
+def normalise(raw: DataFrame, keep_raw: bool = False, zero_sale_as_null: bool = False, carry: list[str] | None = None) -> DataFrame:
     """Standard observation columns from :func:`raw_cells` output (barcodes not yet filtered).
 
-    With ``keep_raw`` the untrimmed raw_<field> cells are carried along.  A
+    With ``keep_raw`` the untrimmed raw_<field> cells are carried along, as are
+    the further columns named in ``carry``.  A
     sale price of 0 is kept by default, so it becomes the current price (and
     can win the cheapest store); ``zero_sale_as_null`` reads it as no sale
     price instead, so the regular price applies.
     """
-    extra = [f"raw_{f}" for f in profiles.STANDARD_FIELDS] if keep_raw else []
+    extra = ([f"raw_{f}" for f in profiles.STANDARD_FIELDS] if keep_raw else []) + (carry or [])
     signed = F.col("chain").isin(*profiles.SIGNED_PRICE_CHAINS)
     prices = {f: clean_price(F.col(f"raw_{f}"), signed) for f in profiles.PRICE_FIELDS}
     if zero_sale_as_null:

@@ -106,7 +106,7 @@ class Warehouse:
     def write_version(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as the next version of table ``name`` and return it read back."""
         version, path = self._next_path(name)
-        order = CATALOGUE_ORDER if name == "master_products" else []
+        order = CATALOGUE_ORDER if name in ("master_products", "product_cards") else []
         clustered(df, order).write.mode("overwrite").parquet(path)
         self._commit(name, version)
         return self.read(name)
