@@ -20,8 +20,12 @@ def gtin(barcode: Column | str) -> Column:
     """
     digits = F.regexp_replace(clean_barcode_csv(barcode), r"\.0$", "")
     padded = F.lpad(F.when(digits.rlike("^[0-9]{8,13}$") & digits.rlike("[1-9]"), digits), 13, "0")
-    total = sum((F.ascii(F.substring(padded, i + 1, 1)) - 48) * (3 if i % 2 else 1) for i in range(13))
-    return F.when(total % 10 == 0, padded)
+
+    def checked(code: Column) -> Column:
+        total = sum((F.ascii(F.substring(code, i + 1, 1)) - 48) * (3 if i % 2 else 1) for i in range(13))
+        return F.when(total % 10 == 0, code)
+
+    return F.get(F.transform(F.array(padded), checked), F.lit(0))  # ``padded`` is computed once
 
 
 def repair_barcodes(*tables: DataFrame) -> DataFrame:
