@@ -1,16 +1,22 @@
-"""Finding personal data: exact patterns, and boosted trees for numbers that the patterns miss.
+"""Finding personal data: exact patterns, disguised spellings, and boosted trees for numbers without a sign.
 
 Fixed patterns find e-mail addresses, IP addresses, payment cards and
-international phone numbers.  A far looser pattern proposes every longer run of
-digits, however it is spaced; most of these overlap nothing and many are
-harmless.  Boosted decision trees judge them by format (digits, groups,
-brackets, separators, check digit) and by the words just before them.  They
-learn from the corpus itself which formats the exact finds of a kind have; the
-sign that decides for a phone number, its leading plus, is not shown to them.
-A span is added where the calibrated precision for its format reaches
-``PRECISION``.
-
-Candidates are boiled down to counts per combination of features before the
+international phone numbers.  Further ones find addresses in disguise, such as
+``name (at) example (dot) com`` or ``10[.]0[.]0[.]1``, and IPv6 addresses.
+
+A far looser pattern proposes every longer run of digits, however it is spaced.
+Boosted decision trees judge those that touch no exact find by format (digits,
+groups, brackets, separators, check digit) and by the words just before them.
+They learn from the corpus itself: wanted are its exact finds rewritten without
+what gives them away (phone numbers without plus and country code, cards with
+dots), unwanted are numbers known to be something else (dates, parts of words,
+numbers named as an order or article).  The numbers to be judged are not among
+the examples, so finding them does not depend on how many there are.  A span is
+added if exact finds have its format and the precision there reaches
+``PRECISION``.  An unbroken run of digits counts as a phone number only after a
+word that announces one.
+
+Examples are boiled down to counts per combination of features before the
 trees are grown, so what is fitted is a short list however large the corpus is.
 The trees become one SQL expression.  Null texts are empty and hold no spans.
 """
@@ -24,6 +30,8 @@ from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
+_AT, _DOT = (rf"\x20?[\[({{]\x20?(?:{sign})\x20?[\])}}]\x20?" for sign in ("at|@", r"dot|\."))
+_HEX = "[0-9a-fA-F]{1,4}"
 # Possessive loops and look-behinds find the same leftmost matches as the plain
 # patterns, without trying every place inside a long word or number again.
 PATTERNS = {
@@ -31,12 +39,23 @@ PATTERNS = {
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "number": r"\(?[0-9](?:[\x20().-]{0,2}[0-9])++",
+    "number": r"\(?[0-9](?:[\x20().-]{0,2}[0-9])++\p{L}?",  # a letter at the end tells that it is part of a word
+    "hidden_email": rf"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]++(?:{_AT}[a-z0-9-]++(?:(?:\.|{_DOT})[a-z0-9-]++)++|\x20at\x20[a-z0-9-]++(?:\x20dot\x20[a-z0-9-]++)*?\x20dot\x20(?:com|org|net|edu|gov|info)\b)",
+    "hidden_ip": rf"(?i)(?<![0-9]){_OCTET}(?:(?:\.|{_DOT}|\x20dot\x20){_OCTET}){{3}}(?![0-9])",
+    "long_ip": rf"(?<![0-9A-Za-z:])(?:(?:{_HEX}:){{7}}{_HEX}|(?=[a-fA-F]*[0-9])(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}})(?![0-9A-Za-z:])",
 }
-#: texts without this character cannot hold the kind
-NEEDED = {"email": "@", "phone": "+"}
+#: kinds that further patterns find
+DISGUISED = {"hidden_email": "email", "hidden_ip": "ip", "long_ip": "ip"}
+#: texts that match none of this cannot hold the kind
+NEEDED = {"email": "@", "phone": r"\+", "hidden_email": r"(?i)(?:at|@)\x20?[\])}]|\x20dot\x20", "hidden_ip": r"(?i)(?:dot|\.)\x20?[\])}]|\x20dot\x20", "long_ip": "[0-9a-fA-F]:[0-9a-fA-F:]"}
 CUES = {"phone": "(?i)(?:tel|phone|call|fax|mobile|mobil|whatsapp)", "card": "(?i)(?:card|visa|credit|karte|carte|tarjeta)"}
+#: numbers that are no personal data, by themselves or by what stands before them
+_DAY, _MONTH, _YEAR = "(?:0?[1-9]|[12][0-9]|3[01])", "(?:0?[1-9]|1[0-2])", "(?:19|20)[0-9]{2}"
+HARMLESS = rf"\p{{L}}$|^{_YEAR}[\x20.-]?{_MONTH}[\x20.-]?{_DAY}(?![0-9])|^{_DAY}[\x20.-]{_MONTH}[\x20.-]{_YEAR}(?![0-9])|^[0-9]{{1,3}}(?:\.[0-9]{{1,3}}){{3}}$"
+OTHER_NAME = r"[\p{L}_=#/$€£]$|(?i)(?<!\p{L})(?:order|part|item|article|invoice|serial|version|token|key|isbn|issn|ean|sku|ref|id)[\s:.#=\x22']*$"
 FEATURES = ("digits", "groups", "brackets", "dots", "hyphens", "checked", "phone_cue", "card_cue")
+#: the features that make up how a number is written
+FORMAT = ("groups", "brackets", "dots", "hyphens")
 PRECISION = 0.95
 TREES, RATE = 12, 0.5
 
@@ -56,7 +75,7 @@ def _valid(kind: Column, text: Column) -> Column:
     """The checks that a pattern cannot make; a number needs seven digits to be a candidate."""
     n = F.length(_digits(text))
     return (
-        F.when(kind == "email", True)
+        F.when(kind.isin("email", *DISGUISED), True)
         .when(kind == "ip", text.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"))
         .when(kind == "card", F.when(n.between(14, 19), luhn(_digits(text))).otherwise(False))
         .when(kind == "phone", n.between(10, 15))
@@ -69,7 +88,7 @@ def _matches(documents: DataFrame) -> DataFrame:
     text, none = F.coalesce("text", F.lit("")), F.array().cast("array<string>")
 
     def found(kind: str, pattern: str) -> Column:
-        possible = F.contains(text, F.lit(NEEDED[kind])) if kind in NEEDED else F.lit(True)
+        possible = text.rlike(NEEDED[kind]) if kind in NEEDED else F.lit(True)
         between = F.when(possible, F.split(text, pattern, -1)).otherwise(none)
         matches = F.when(possible, F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).otherwise(none)
         pairs = F.filter(F.arrays_zip(between.alias("gap"), matches.alias("match")), lambda p: p["match"].isNotNull())
@@ -89,7 +108,7 @@ def _features(match: Column, before: Column) -> dict[str, Column]:
     return {
         "digits": F.length(_digits(match)),
         "groups": F.least(F.regexp_count(match, F.lit("[0-9]+")), F.lit(6)),
-        "brackets": match.contains("(").cast("int"),
+        "brackets": match.rlike(r"\([0-9]+\)").cast("int"),
         "dots": match.contains(".").cast("int"),
         "hyphens": match.contains("-").cast("int"),
         "checked": luhn(_digits(match)).cast("int"),
@@ -98,6 +117,25 @@ def _features(match: Column, before: Column) -> dict[str, Column]:
     }
 
 
+def _spellings(kind: Column, match: Column) -> Column:
+    """A number as it is; an exact phone or card as it looks without the signs that the exact patterns need."""
+    national = F.regexp_replace(match, r"^\+[0-9]{1,3}(?:[\x20.-]+|(?=\())", "")
+    trunk = F.regexp_replace(national, r"^(\(?)([1-9])", "$10$2")  # a zero before the area code
+    dotted = F.regexp_replace(match, r"[\x20-]", ".")
+    in_fours = F.regexp_replace(_digits(match), r"([0-9]{4})(?=[0-9])", "$1.")
+    return (
+        F.when(kind == "number", F.array(match))
+        .when(kind == "phone", F.array(F.substring(match, 2, 1000), national, trunk))
+        .when(kind == "card", F.array(dotted, in_fours))
+        .otherwise(F.array().cast("array<string>"))
+    )
+
+
+def _harmless(match: Column, before: Column) -> Column:
+    """Whether a number is known to be something else, or is a bare run of digits that nothing announces."""
+    return match.rlike(HARMLESS) | (~before.rlike(CUES["phone"]) & (before.rlike(OTHER_NAME) | match.rlike("^[0-9]+$")))
+
+
 def _stump(rows: list[dict], residual: list[float], weight: list[float], inside: list[bool]) -> tuple[float, str, int] | None:
     """The split of the rows ``inside`` that lowers the squared error most."""
     best = None
@@ -163,13 +201,38 @@ def tree_score(trees: list, feature: dict, when=None) -> float | Column:
     return total
 
 
-def threshold(rows: list[dict], trees: list, positive: str) -> float:
-    """The score down to which every group of equally scored candidates has a precision of ``PRECISION`` or more."""
-    groups: dict[float, list[int]] = {}
+def examples_for(kind: str, counts: list[dict]) -> list[dict]:
+    """Combinations of features with ``n`` examples, of which as many as ``kind`` says are wanted.
+
+    ``counts`` has a combination's features, a label (phone, card, harmless or open) and n.
+    A long number with a wrong check digit is no card; for nine of those, one harmless number passes by chance.
+    """
+    rows: dict[tuple, dict] = {}
+
+    def add(r: dict, wanted: bool, n: float) -> None:
+        row = rows.setdefault(tuple(r[f] for f in FEATURES), {f: r[f] for f in FEATURES} | {"n": 0, kind: 0})
+        row["n"] += n
+        row[kind] += n * wanted
+
+    for r in counts:
+        if r["label"] != "open":
+            add(r, r["label"] == kind, r["n"])
+        if kind == "card" and r["label"] in ("open", "harmless") and r["digits"] >= 14 and not r["checked"]:
+            add(r, False, r["n"])
+            add(r | {"checked": 1}, False, r["n"] / 9)
+    return [rows[key] for key in sorted(rows)]
+
+
+def threshold(rows: list[dict], trees: list, positive: str, share: float = 1.0) -> float:
+    """The score down to which every group of equally scored examples has a precision of ``PRECISION`` or more.
+
+    Each wanted example counts as ``share`` of one, so that many exact finds do not outweigh the harmless numbers.
+    """
+    groups: dict[float, list[float]] = {}
     for r in rows:
         counts = groups.setdefault(round(tree_score(trees, r), 9), [0, 0])
-        counts[0] += r[positive]
-        counts[1] += r["n"]
+        counts[0] += share * r[positive]
+        counts[1] += share * r[positive] + r["n"] - r[positive]
     best = math.inf
     for score in sorted(groups, reverse=True):
         hits, n = groups[score]
@@ -182,34 +245,46 @@ def threshold(rows: list[dict], trees: list, positive: str) -> float:
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """Per row of ``documents`` (doc_id, text): ``base`` and ``spans``, arrays of (start, kind, end).
 
-    ``base`` has the exact finds, ``spans`` also what the trees add.  Positions
+    ``base`` has the exact finds, ``spans`` also disguised
+    addresses and what the trees add.  Positions
     count code points and the end is exclusive; ``kind`` is an index into
     ``KINDS``.  Both are in order of start, then kind.
     """
     matches = _matches(documents)
     matches = matches.where((F.col("kind") == "") | _valid(F.col("kind"), F.col("match")))
     end = (F.col("start") + F.length("match")).alias("end")
-    number = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int") - 1
-    features = F.struct(*[c.cast("int").alias(f) for f, c in _features(F.col("match"), F.col("before")).items()])
+    number = lambda kind: F.array_position(F.array(*map(F.lit, KINDS)), kind).cast("int") - 1
+    kind, before = F.col("kind"), F.col("before")
+    features = F.transform(_spellings(kind, F.col("match")), lambda m: F.struct(*[c.cast("int").alias(f) for f, c in _features(m, before).items()]))
+    disguised = F.coalesce(*[F.when(kind == name, F.lit(KINDS.index(k))) for name, k in DISGUISED.items()])
     held = matches.groupBy("row").agg(
         F.first("doc_id").alias("doc_id"),
-        F.sort_array(F.collect_list(F.when(F.col("kind").isin(*KINDS), F.struct("start", number.alias("kind"), end)))).alias("base"),
-        F.collect_list(F.when(F.col("kind") == "number", F.struct("start", end, features.alias("f")))).alias("numbers"),
+        F.sort_array(F.collect_list(F.when(kind.isin(*KINDS), F.struct("start", number(kind).alias("kind"), end)))).alias("base"),
+        F.collect_list(F.when(disguised.isNotNull(), F.struct("start", disguised.alias("kind"), end))).alias("disguised"),
+        F.collect_list(F.when(kind == "number", F.struct("start", end, features[0].alias("f"), _harmless(F.col("match"), before).alias("harmless")))).alias("numbers"),
+        F.collect_list(F.when(kind.isin("phone", "card"), F.struct(kind.alias("label"), features.alias("fs")))).alias("known"),
     ).checkpoint()
     meets = lambda c, s: (s["start"] < c["end"]) & (c["start"] < s["end"])
-    is_kind = lambda c, kind: F.exists("base", lambda s: meets(c, s) & (s["kind"] == KINDS.index(kind)))
-    judged = held.select(F.explode(F.transform("numbers", lambda c: F.struct(c["f"].alias("f"), is_kind(c, "phone").alias("phone"), is_kind(c, "card").alias("card")))).alias("c"))
-    counts = judged.groupBy("c.f").agg(F.count(F.lit(1)).alias("n"), F.count_if("c.phone").alias("phone"), F.count_if("c.card").alias("card"))
-    rows = [r["f"].asDict() | {k: r[k] for k in ("n", "phone", "card")} for r in counts.orderBy("f").collect()]  # 13 * 6 * 2**6 combinations at most
-    more = F.array().cast("array<struct<start: int, kind: int, end: int>>")
-    free = F.filter("numbers", lambda c: ~F.exists("base", lambda s: meets(c, s)))
-    for kind in ("phone", "card"):
-        trees = boost(rows, kind)
-        least = threshold(rows, trees, kind)
+    apart = lambda spans, others: F.filter(spans, lambda c: ~F.exists(others, lambda s: meets(c, s)))
+    held = held.withColumn("disguised", apart("disguised", "base"))
+    held = held.withColumn("numbers", apart("numbers", F.concat("base", "disguised")))
+    seen = F.transform("numbers", lambda c: F.struct(F.when(c["harmless"], "harmless").otherwise("open").alias("label"), c["f"].alias("f")))
+    known = F.flatten(F.transform("known", lambda c: F.transform(c["fs"], lambda f: F.struct(c["label"].alias("label"), f.alias("f")))))
+    judged = held.select(F.explode(F.concat(seen, known)).alias("c")).where("c.f.digits >= 7")
+    counts = [r["f"].asDict() | {"label": r["label"], "n": r["count"]} for r in judged.groupBy("c.label", "c.f").count().collect()]  # 4 * 13 * 6 * 2**6 at most
+    n_open = sum(r["n"] for r in counts if r["label"] == "open")
+    more = F.col("disguised")
+    for name in ("phone", "card") if n_open else ():
+        rows = examples_for(name, counts)
+        trees = boost(rows, name)
+        least = threshold(rows, trees, name, min(1.0, n_open / max(1, sum(r[name] for r in rows))))
+        formats = sorted({tuple(r[f] for f in FORMAT) for r in rows if r[name]})
         if math.isfinite(least):
-            sure = lambda c: tree_score(trees, {f: c["f"][f] for f in FEATURES}, when=True) >= least - 1e-6
-            span = lambda c: F.struct(c["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), c["end"].alias("end"))
-            more = F.concat(more, F.transform(F.filter(free, sure), span))
+            possible = (lambda f: f["digits"] <= 15) if name == "phone" else (lambda f: f["digits"].between(14, 19) & (f["checked"] == 1))
+            written = lambda f: F.concat_ws(",", *[f[x].cast("string") for x in FORMAT]).isin([",".join(map(str, x)) for x in formats])
+            sure = lambda c: ~c["harmless"] & possible(c["f"]) & written(c["f"]) & (tree_score(trees, {f: c["f"][f] for f in FEATURES}, when=True) >= least - 1e-6)
+            span = lambda c: F.struct(c["start"].alias("start"), F.lit(KINDS.index(name)).alias("kind"), c["end"].alias("end"))
+            more = F.concat(more, F.transform(F.filter("numbers", sure), span))
     return held.select("doc_id", "base", F.sort_array(F.concat("base", more)).alias("spans"))
 
 

@@ -106,4 +106,20 @@ def test_numbers_in_a_known_format_are_added(spark):
     rows = [(i, f"call +1 (555) 555-{1000 + i}") for i in range(60)] + [(60, "call (555) 555-2000 now"), (61, "part 1234567 in stock")] * 1
     got = {r.doc_id: r for r in find_personal_data(_frame(spark, rows + [(i, "order 20240101 77") for i in range(100, 140)])).collect()}
     assert all(len(got[i].spans) == 1 for i in range(60))
+    assert [tuple(s) for s in got[60].spans] == [(5, KINDS.index("phone"), 19)]
     assert got[61].spans == [] and got[100].spans == []
+
+
+def test_unsigned_numbers_and_disguised_addresses_are_added_however_many(spark):
+    # made-up numbers and addresses; 4111 1111 1111 1111 is a published test number
+    rows = [(i, f"+49 (30) 555-{1000 + i} or 4111 1111 1111 1111") for i in range(20)]
+    rows += [(i, f"ask (030) 555-{1000 + i} today") for i in range(100, 300)] + [(i, "paid 4111.1111.1111.1111 today") for i in range(300, 400)]
+    rows += [(i, f"order 2024-01-{10 + i % 20} and 1234567{i}") for i in range(400, 500)]
+    rows += [(500, "to ann (at) example (dot) com"), (501, "to ann at mail dot example dot org"), (502, "on 10[.]0[.]0[.]1 now"), (503, "on 2001:db8::1 now"), (504, "look at the dot at 12:30:45, std::a")]
+    got = {r.doc_id: [(KINDS[s.kind], t[s.start : s.end]) for s in r.spans] for r, t in ((r, dict(rows)[r.doc_id]) for r in find_personal_data(_frame(spark, rows)).collect())}
+    assert all(got[i] == [("phone", f"(030) 555-{1000 + i}")] for i in range(100, 300))
+    assert all(got[i] == [("card", "4111.1111.1111.1111")] for i in range(300, 400))
+    assert all(got[i] == [] for i in range(400, 500))
+    assert [got[i] for i in range(500, 505)] == [
+        [("email", "ann (at) example (dot) com")], [("email", "ann at mail dot example dot org")], [("ip", "10[.]0[.]0[.]1")], [("ip", "2001:db8::1")], []
+    ]
