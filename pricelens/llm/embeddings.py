@@ -3,7 +3,9 @@
 Equal vectors are collapsed first and carry their number.  Centres are fitted
 on a bounded sample; every vector is then put into its ``PROBES`` nearest
 cells, so a pair that a cell border separates still meets in the second-best
-cell of one of them.  A cell is cut into blocks of ``BLOCK`` vectors and all
+cell of one of them.  The more cells there are, the more pairs share none, so
+the division into cells is repeated from other starting centres until, of made-up
+pairs that are only just similar, no more than ``MISSED`` never meet.  A cell is cut into blocks of ``BLOCK`` vectors and all
 pairs of its blocks are compared as matrix products, so neither a popular cell
 nor a large group of near copies ends up in one task, and no pairs are written
 out: a block reports each vector's number of links and its least neighbour.
@@ -21,11 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.llm.similar import LINKS, first_common, groups_of, links_within
+from pricelens.llm.similar import LINKS, groups_of, links_within
 
 SIMILAR = 0.9
 PROBES = 3
 BLOCK = 1024
+#: the share of pairs right at the limit of similarity that may share no cell
+MISSED = 0.001
 #: vectors to fit centres on; aimed-at vectors per cell; most cells
 SAMPLE, CELL, MOST_CELLS = 20_000, 1000, 1024
 
@@ -38,9 +42,9 @@ def _unit(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def spherical_kmeans(x: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
+def spherical_kmeans(x: np.ndarray, k: int, rounds: int = 8, seed: int = 5) -> np.ndarray:
     """``k`` unit centres of the unit vectors ``x``; a centre that loses all its vectors stays."""
-    centres = x[np.random.default_rng(5).choice(len(x), k, replace=False)]
+    centres = x[np.random.default_rng(seed).choice(len(x), k, replace=False)]
     for _ in range(rounds):
         cell = (x @ centres.T).argmax(axis=1)
         sums = np.zeros_like(centres)
@@ -50,6 +54,40 @@ def spherical_kmeans(x: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
+def near_cells(x: np.ndarray, divisions: list[np.ndarray]) -> np.ndarray:
+    """The ``PROBES`` nearest cells of each unit vector in every division, ascending; cells are numbered through."""
+    near, first = [], 0
+    for centres in divisions:
+        near.append(np.sort(np.argsort(-(x @ centres.T), axis=1, kind="stable")[:, :PROBES], axis=1) + first)
+        first += len(centres)
+    return np.concatenate(near, axis=1)
+
+
+def divide(sample: np.ndarray, k: int, similar: float) -> list[np.ndarray]:
+    """Centres of as many divisions into ``k`` cells as it takes for nearly all similar pairs to meet in a cell."""
+    rng = np.random.default_rng(7)
+    x = sample[rng.integers(len(sample), size=10_000)]
+    aside = rng.normal(size=x.shape)
+    aside -= (aside * x).sum(axis=1, keepdims=True) * x
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    partner = similar * x + np.sqrt(max(0.0, 1 - similar**2)) * aside
+    divisions, apart = [], np.ones(len(x), bool)
+    while apart.mean() > MISSED:
+        divisions.append(spherical_kmeans(sample, k, seed=5 + len(divisions)))
+        a, b = near_cells(x, divisions[-1:]), near_cells(partner, divisions[-1:])
+        apart &= ~(a[:, :, None] == b[:, None, :]).any(axis=(1, 2))
+    return divisions
+
+
+def _first_met(cells: np.ndarray, here: int) -> np.ndarray:
+    """For each pair whether it shares no cell before ``here``, where it is counted."""
+    earlier, at = np.unique(np.where(cells < here, cells, -1), return_inverse=True)
+    member = np.zeros((len(cells), len(earlier)), np.float32)
+    member[np.arange(len(cells))[:, None], at.reshape(cells.shape)] = 1
+    member = member[:, earlier >= 0]
+    return member @ member.T == 0
+
+
 def usable(embedding: str = "embedding") -> F.Column:
     """True for vectors that have a direction: finite components, not all zero."""
     bad = lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf"))
@@ -78,18 +116,18 @@ def group_embeddings(vectors: DataFrame, similar: float = SIMILAR) -> DataFrame:
     if n:
         sample = _unit(nodes.orderBy(F.xxhash64("embedding")).limit(SAMPLE).select("embedding").toArrow()["embedding"])
         k = min(-(-n // CELL), MOST_CELLS, len(sample))
-        centres = spherical_kmeans(sample, k)
+        divisions = divide(sample, k, similar)
     else:
-        centres = np.zeros((1, width))
+        divisions = [np.zeros((1, width))]
+    n_cells = sum(min(PROBES, len(centres)) for centres in divisions)  # that each vector is in
 
     @F.arrow_udf("array<int>")
     def nearest(column: pa.Array) -> pa.Array:
-        near = np.argsort(-(_unit(column) @ centres.T), axis=1, kind="stable")[:, :PROBES]
-        return pa.array(np.sort(near, axis=1).tolist(), pa.list_(pa.int32()))
+        return pa.array(near_cells(_unit(column), divisions).tolist(), pa.list_(pa.int32()))
 
     placed = nodes.select("node", "copies", "embedding", nearest("embedding").alias("cells"))
     sizes = placed.select(F.explode("cells").alias("cell")).groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    members = placed.withColumn("cell", F.explode("cells")).join(F.broadcast(sizes), "cell")  # one row per cell, MOST_CELLS at most
+    members = placed.withColumn("cell", F.explode("cells")).join(F.broadcast(sizes), "cell")  # one row per cell, MOST_CELLS a division at most
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     members = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     members = members.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
@@ -103,8 +141,10 @@ def group_embeddings(vectors: DataFrame, similar: float = SIMILAR) -> DataFrame:
         np.fill_diagonal(alike, False)
         if low != high:
             alike &= own[:, None] != own[None, :]
-        cells = np.array([c + [-1] * (PROBES - len(c)) for c in table["cells"].to_pylist()])
-        yield links_within(alike, alike & first_common(cells, cell), np.asarray(table["node"]), np.asarray(table["copies"]))
+        held = np.flatnonzero(alike.any(axis=1))
+        table, alike = table.take(pa.array(held)), alike[np.ix_(held, held)]
+        cells = np.array(table["cells"].to_pylist(), np.int64).reshape(len(held), n_cells)
+        yield links_within(alike, alike & _first_met(cells, cell), np.asarray(table["node"]), np.asarray(table["copies"]))
 
     links = members.groupBy("cell", "low", "high").applyInArrow(compare, LINKS).checkpoint()
     found = groups_of(nodes, links).select("embedding", "group_id", "n_links")

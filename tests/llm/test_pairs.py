@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from pricelens.llm import embeddings
 from pricelens.llm.embeddings import group_embeddings
 from pricelens.llm.jaccard import group_similar_texts
 
@@ -64,5 +65,21 @@ def test_embeddings_match_brute_force(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got)
 
 
+def test_similar_embeddings_meet_among_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "CELL", 40)  # 100 cells
+    rng = np.random.default_rng(6)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    x = unit(rng.normal(size=(2000, 32)))
+    aside = rng.normal(size=x.shape)
+    aside = unit(aside - (aside * x).sum(axis=1, keepdims=True) * x)
+    rows = np.concatenate([x, 0.905 * x + np.sqrt(1 - 0.905**2) * aside])
+    got = group_embeddings(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<double>")).collect()
+    expected = (rows @ rows.T >= 0.9).sum(axis=1) - 1
+    found = sum(r.n_links for r in got)
+    assert 0.998 * expected.sum() <= found <= expected.sum()
+
+
 def test_no_embeddings(spark):
+    apart = group_embeddings(spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], "vec_id long, embedding array<double>"))
+    assert sorted((r.vec_id, r.n_links, r.kept) for r in apart.collect()) == [(1, 0, True), (2, 0, True)]
     assert group_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
