@@ -7,8 +7,10 @@ that the class prior attributes to toxic text, never taken below zero.
 
 A text is seen as the set of its words and word beginnings (4 to 8 bytes),
 A-Z lower-cased and hashed, so an insult is recognised in its inflected forms.
-Of these marks the ``MARKS`` that best tell the toxic examples from the
-unlabelled ones are kept; their statistics are gathered by Spark tasks.
+All marks that are clearly more frequent in the toxic examples than in the
+unlabelled ones are kept; their statistics are gathered by Spark tasks.  Copies
+of a text count once there, so a text does not turn its own words into marks by
+being repeated.
 
 Null and empty texts hold no marks and get the score of a text without any.
 """
@@ -20,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +31,6 @@ from pricelens.llm.textbytes import LETTERS_DIGITS, LOWER, BYTE_KEYS, Texts, Wor
 
 BEGINNINGS = (4, 5, 6, 7, 8)
 SPACE = 1 << 22  # hashed marks
-MARKS = 384
 CLEAR = 5.0
 #: texts to learn from, at most, of the confirmed toxic and of the unlabelled
 EXAMPLES = 3000
@@ -79,33 +81,45 @@ def _count_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(counts[1][part]), pa.array(counts[0][part])], ["mark", "toxic", "other"])
 
 
-def _choose_marks(sample: DataFrame, n_toxic: int, n_other: int) -> np.ndarray:
-    """The marks most over-represented in toxic texts, by at least ``CLEAR`` standard errors."""
-    counts = sample.mapInArrow(_count_marks, "mark long, toxic int, other int").groupBy("mark").agg(F.sum("toxic").alias("t"), F.sum("other").alias("o"))
+def _choose_marks(sample: DataFrame) -> np.ndarray:
+    """The marks over-represented in distinct toxic texts by at least ``CLEAR`` standard errors."""
+    texts = sample.distinct().coalesce(sample.sparkSession.sparkContext.defaultParallelism).persist()
+    try:
+        size = {r["class"]: r["count"] for r in texts.groupBy("class").count().collect()}
+        return _clear_marks(texts, size[1], size[0])
+    finally:
+        texts.unpersist()
+
+
+def _clear_marks(texts: DataFrame, n_toxic: int, n_other: int) -> np.ndarray:
+    counts = texts.mapInArrow(_count_marks, "mark long, toxic int, other int").groupBy("mark").agg(F.sum("toxic").alias("t"), F.sum("other").alias("o"))
     rate = (F.col("t") + F.col("o") + 1) / (n_toxic + n_other)
     contrast = (F.col("t") / n_toxic - F.col("o") / n_other) / F.sqrt(rate * (1 / n_toxic + 1 / n_other))
-    top = counts.where((F.col("t") >= 3) & (contrast >= CLEAR)).orderBy(contrast.desc(), "mark").limit(MARKS)
-    return np.array(sorted(r["mark"] for r in top.select("mark").collect()), np.int64)
+    clear = counts.where((F.col("t") >= 3) & (contrast >= CLEAR)).select("mark").toArrow()["mark"]
+    return np.sort(clear.to_numpy().astype(np.int64))
 
 
-def nonnegative_pu_fit(x: np.ndarray, toxic: np.ndarray, prior: float, rounds: int = 400, rate: float = 0.05, ridge: float = 1e-4) -> np.ndarray:
+def nonnegative_pu_fit(
+    row: np.ndarray, mark: np.ndarray, n_marks: int, toxic: np.ndarray, prior: float, rounds: int = 400, rate: float = 0.05, ridge: float = 1e-4
+) -> np.ndarray:
     """Weights (bias last) of a linear classifier that minimises the non-negative PU risk with the logistic loss.
 
-    ``toxic`` marks confirmed rows; the others are unlabelled and hold an
-    expected share ``prior`` of toxic ones.  When the corrected risk of the
-    clean class turns negative (the model fits noise), its gradient is
-    reversed, as the method prescribes.
+    ``row`` and ``mark`` list which text holds which mark.  ``toxic`` tells the
+    confirmed texts; the others are unlabelled and hold an expected share
+    ``prior`` of toxic ones.  When the corrected risk of the clean class turns
+    negative (the model fits noise), its gradient is reversed, as the method
+    prescribes.
     """
-    x = np.column_stack([x, np.ones(len(x), np.float32)])
-    positive, unlabelled = x[toxic], x[~toxic]
-    w, first, second = np.zeros(x.shape[1]), np.zeros(x.shape[1]), np.zeros(x.shape[1])
+    w, first, second = np.zeros(n_marks + 1), np.zeros(n_marks + 1), np.zeros(n_marks + 1)
+    n_toxic, n_other = toxic.sum(), (~toxic).sum()
+    summed = lambda v: np.append(np.bincount(mark, v[row], minlength=n_marks), v.sum())  # the texts' marks, weighted by v
     for step in range(1, rounds + 1):
-        zp, zu = positive @ w, unlabelled @ w
-        up = 1 / (1 + np.exp(-np.clip(zp, -50, 50)))  # d/dz log(1 + exp(z)), the loss of calling a row clean wrongly
-        uu = 1 / (1 + np.exp(-np.clip(zu, -50, 50)))
-        clean_risk = np.logaddexp(0, zu).mean() - prior * np.logaddexp(0, zp).mean()
-        clean = unlabelled.T @ uu / len(zu) - prior * (positive.T @ up) / len(zp)
-        gradient = prior * (positive.T @ (up - 1)) / len(zp) + clean if clean_risk >= 0 else -clean
+        z = w[-1] + np.bincount(row, w[mark], minlength=len(toxic))
+        u = 1 / (1 + np.exp(-np.clip(z, -50, 50)))  # d/dz log(1 + exp(z)), the loss of calling a row clean wrongly
+        loss = np.logaddexp(0, z)
+        clean_risk = loss[~toxic].mean() - prior * loss[toxic].mean()
+        clean = np.where(toxic, -prior * u / n_toxic, u / n_other)
+        gradient = summed(clean + np.where(toxic, prior * (u - 1) / n_toxic, 0)) if clean_risk >= 0 else -summed(clean)
         gradient = gradient + ridge * np.append(w[:-1], 0)
         first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
         w = w - rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
@@ -128,7 +142,7 @@ def fit_toxicity(documents: DataFrame, toxic_ids: DataFrame, unlabelled_ids: Dat
         nothing = ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(prior / (1 - prior))))
         if len(size) < 2:
             return nothing
-        marks = _choose_marks(sample, size[1], size[0])
+        marks = _choose_marks(sample)
         if not len(marks):
             return nothing
 
@@ -139,13 +153,12 @@ def fit_toxicity(documents: DataFrame, toxic_ids: DataFrame, unlabelled_ids: Dat
                 held = np.split(at, np.searchsorted(owner, np.arange(1, len(texts))))
                 yield pa.RecordBatch.from_arrays([batch["class"], pa.array([h.tolist() for h in held], pa.list_(pa.int32()))], ["class", "marks"])
 
-        found = sample.mapInArrow(rows, "class int, marks array<int>").orderBy(F.xxhash64("marks"), "class").collect()
+        found = sample.mapInArrow(rows, "class int, marks array<int>").orderBy(F.xxhash64("marks"), "class").toArrow().combine_chunks()
     finally:
         sample.unpersist()
-    x = np.zeros((len(found), len(marks)), np.float32)
-    for row, r in zip(x, found):
-        row[r["marks"]] = 1
-    w = nonnegative_pu_fit(x, np.array([r["class"] == 1 for r in found]), prior)
+    held = pc.list_value_length(found["marks"]).to_numpy()
+    row, mark = np.repeat(np.arange(len(held)), held), pc.list_flatten(found["marks"]).to_numpy()
+    w = nonnegative_pu_fit(row, mark, len(marks), found["class"].to_numpy() == 1, prior)
     return ToxicityModel(marks, w[:-1], float(w[-1]))
 
 

@@ -58,3 +58,18 @@ def test_toxicity(corpus):
     assert sum(measured) >= 0.95 * len(measured)
     nothing = fit_toxicity(corpus, known.limit(0).select("doc_id"), known.select("doc_id"), 0.25)
     assert {r[0] for r in corpus.select(F.round(toxicity_score(nothing), 6)).collect()} == {0.25}
+
+
+def test_a_repeated_toxic_text_does_not_hide_other_insults(spark):
+    """Made-up words; 100 toxic texts are copies of one, 140 others hold one of two invented insults."""
+    rng = random.Random(8)
+    words = lambda n, k: ["".join(rng.choice("abcdefghijklmnop") for _ in range(k)) for _ in range(n)]
+    common, copied = words(200, 6), " ".join(words(300, 9))
+    clean = lambda: [rng.choice(common) for _ in range(40)]
+    rows = [(i, copied, 1) for i in range(100)]
+    rows += [(i, " ".join([*clean(), ("blorgen", "quaxeltz")[i % 2]]), 1) for i in range(100, 240)]
+    rows += [(i, " ".join(clean()), 0) for i in range(240, 1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").checkpoint()
+    model = fit_toxicity(docs, docs.where("toxic = 1").select("doc_id"), docs.select("doc_id"), 0.24)
+    got = docs.where("doc_id >= 100").select("toxic", toxicity_score(model).alias("s")).collect()
+    assert sum((r.s >= 0.5) == r.toxic for r in got) >= 0.98 * len(got)
