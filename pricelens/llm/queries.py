@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.llm.bpe import Tokenizer
 from pricelens.llm.decontaminate import find_benchmark_passages
 from pricelens.llm.embeddings import group_embeddings
 from pricelens.llm.examples import held_out
@@ -13,9 +16,11 @@ from pricelens.llm.language import fit_languages, language_of
 from pricelens.llm.mixing import mix_sources
 from pricelens.llm.personal import KINDS, find_personal_data, spans_text
 from pricelens.llm.quality import fit_quality, quality_score
+from pricelens.llm.search import search_documents
 from pricelens.llm.sharding import place_on_shards
 from pricelens.llm.substrings import remove_repeated_passages
 from pricelens.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
+from pricelens.session import checkpoint_dir
 from pricelens.sources.tables import read_table
 
 
@@ -99,3 +104,20 @@ def find_private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = find_personal_data(read_table(spark, tables_dir, "documents"))
     count = lambda k: F.size(F.filter("base", lambda s: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}")
     return found.select("doc_id", *map(count, range(len(KINDS))), F.sha2(spans_text("base"), 256).alias("base_sha256"), spans_text("spans").alias("spans"))
+
+
+def rank_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty best documents for each benchmark item."""
+    checkpoint_dir(spark)
+    return search_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def encode_documents(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Per document: its number of tokens, and digests of the token ids and of the text they decode to.
+
+    ``vocabulary`` is a tokenizer file; by default word_bpe_49k.json in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = Tokenizer(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoded = read_table(spark, tables_dir, "documents").select("doc_id", tokenizer.encode("text").alias("ids"))
+    digest = F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest.alias("ids_sha256"), F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"))
