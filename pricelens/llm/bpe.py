@@ -7,8 +7,8 @@ for each of its bytes.  A priority queue holds the possible merges by rank, the
 symbols are linked to their neighbours, and an entry whose symbols have changed
 since it was queued is skipped, so a word of n bytes takes n log n steps.
 
-Every Python worker remembers the words it has encoded.  Most words of a corpus
-are repeated, so nearly all of them are looked up.
+Every Python worker remembers what it has encoded, up to a bound.  Most words of
+a corpus are repeated, so nearly all of them are looked up.
 """
 
 from __future__ import annotations
@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.textbytes import text_udf
 
-#: a worker forgets all words when it has this many, or after a piece of more characters
-REMEMBERED, LONG = 500_000, 100_000
+#: words that a worker remembers, and their greatest length; those that are in use outlast the others
+REMEMBERED, LONG = 500_000, 64
+MARKS = tuple(".,;:!?")  # single marks that often follow a word
 
 
 def byte_symbols() -> list[str]:
@@ -46,53 +47,87 @@ class Encoder(dict):
         ids, end = model["vocab"], model["end_of_word_suffix"]
         self.inner = [ids[s] for s in byte_symbols()]
         self.final = [ids[s + end] for s in byte_symbols()]
-        self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(model["merges"])}
+        self.ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(model["merges"])}
+        self.tokens = [ids[a + b] for a, b in model["merges"]]
         self.special = {t["content"]: t["id"] for t in vocabulary["added_tokens"]}
         self.names = "(" + "|".join(map(re.escape, self.special)) + ")"
         self.words: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
         self.strings = {i: s for s, i in (ids | self.special).items()}
         self.word = vocabulary["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
 
     def __reduce__(self):
-        return _restored, (self.__dict__ | {"words": {}},)
+        return _restored, (self.__dict__ | {"words": {}, "older": {}},)
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
-        found = []
+        found = self.older.get(piece)
+        if found is None:
+            found = tuple(chain.from_iterable(map(self.word_ids, self.split(piece))))
+        if len(piece) <= LONG:
+            if len(self) >= REMEMBERED:
+                self.older = dict(self)
+                self.clear()
+            self[piece] = found
+        return found
+
+    def split(self, piece: str) -> list[str]:
+        """The words of a text without spaces, and the names of special tokens in it."""
+        # each letter on its own: a final sigma is no special case
+        plain = normalize("NFC", piece).replace("Σ", "σ").lower()
+        if plain.isalpha():
+            return [plain]
+        if plain[-1:] in MARKS and plain[:-1].isalpha():
+            return [plain[:-1], plain[-1]]
+        words = []
         for part in re.split(self.names, piece):
-            if part in self.special:
-                found.append(self.special[part])
-                continue
-            # each letter on its own: a final sigma is no special case
-            for word in regex.findall(self.word, normalize("NFC", part).replace("Σ", "σ").lower()):
-                ids = self.words.get(word)
-                if ids is None:
-                    ids = self.words[word] = self.merged(word.encode())
-                found.extend(ids)
-        if len(self) >= REMEMBERED or len(self.words) >= REMEMBERED or len(piece) > LONG:
-            self.clear()
-            self.words.clear()
-        self[piece] = found = tuple(found)
+            words += [part] if part in self.special else regex.findall(self.word, normalize("NFC", part).replace("Σ", "σ").lower())
+        return words
+
+    def word_ids(self, word: str) -> tuple[int, ...]:
+        """The token ids of a word."""
+        if word in self.special:
+            return (self.special[word],)
+        found = self.words.get(word)
+        if found is None:
+            found = self.merged(word.encode())
+            if len(word) <= LONG:
+                if len(self.words) >= REMEMBERED:
+                    self.words.clear()
+                self.words[word] = found
         return found
 
     def merged(self, word: bytes) -> tuple[int, ...]:
         """The symbols of one word after all merges, the one of least rank first and of equal ones the leftmost."""
-        symbols = [self.inner[b] for b in word[:-1]] + [self.final[word[-1]]]
-        before, after = list(range(-1, len(symbols) - 1)), [*range(1, len(symbols)), -1]
-        queue = [(*found, at) for at, pair in enumerate(zip(symbols, symbols[1:])) if (found := self.merges.get(pair))]
+        ranks, tokens = self.ranks, self.tokens
+        symbols = [self.inner[b] for b in word]
+        symbols[-1] = self.final[word[-1]]
+        last = len(symbols) - 1
+        if not last:
+            return (symbols[0],)
+        before, after = list(range(-1, last)), list(range(1, last + 2))
+        after[last] = -1
+        queue = [(rank, at) for at in range(last) if (rank := ranks.get((symbols[at], symbols[at + 1]))) is not None]
         heapify(queue)
         while queue:
-            _, token, at = heappop(queue)
+            rank, at = heappop(queue)
             right = after[at]
-            if right < 0 or self.merges.get((symbols[at], symbols[right]), (0, -1))[1] != token:
+            if right < 0:
+                continue
+            now = ranks.get((symbols[at], symbols[right]))
+            if now != rank and (now is None or tokens[now] != tokens[rank]):
                 continue  # one of the two has been merged with another neighbour
-            symbols[at], symbols[right] = token, -1
-            after[at], after[right] = after[right], -1
-            if after[at] >= 0:
-                before[after[at]] = at
-            for left in (before[at], at):
-                if left >= 0 and after[left] >= 0 and (found := self.merges.get((symbols[left], symbols[after[left]]))):
-                    heappush(queue, (*found, left))
-        return tuple(s for s in symbols if s >= 0)
+            symbols[at] = token = tokens[rank]
+            symbols[right] = -1
+            after[at] = following = after[right]
+            after[right] = -1
+            if following >= 0:
+                before[following] = at
+                if (rank := ranks.get((token, symbols[following]))) is not None:
+                    heappush(queue, (rank, at))
+            left = before[at]
+            if left >= 0 and (rank := ranks.get((symbols[left], token))) is not None:
+                heappush(queue, (rank, left))
+        return tuple([s for s in symbols if s >= 0])
 
     def encode(self, text: str) -> list[int]:
         """The token ids of a whole text; the names of special tokens in it become those tokens."""
