@@ -7,11 +7,12 @@ miss the targets by chance.  The cube method instead moves the probabilities of
 a few documents at a time along directions that leave both balances untouched,
 the expected number of words and the expected number of documents, until one of
 them reaches 0 or 1.  Only the last two documents of a group cannot move any
-further; the leftovers of all groups of a source are treated once more together,
-and the two that then remain are rounded in the way that misses least.
+further; the leftovers of a source are grouped and treated again until one group
+is left, and the two that then remain are rounded in the way that misses least.
 
 Groups have a bounded number of documents, so a source of any size is spread
-over many tasks.  All choices follow from document ids, so reruns agree.
+over many tasks.  All choices follow from document ids, and for thousands of rows
+with one id or none from their place in the table, so reruns agree.
 """
 
 from __future__ import annotations
@@ -20,11 +21,12 @@ from collections.abc import Callable
 from itertools import product
 from random import Random
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricelens.operators.common import broadcast_if_bounded
+
 WORD = r"[^\x20\x09-\x0D]+"
 #: no document is taken more often than this
 MOST_COPIES = 3
@@ -94,14 +96,14 @@ def land(p: list[float], size: list[int]) -> None:
         p[i] = float(u)
 
 
-def _balance(last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    def group(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["place", "doc_id", "size"], kind="stable")
-        p, size = rows["p"].tolist(), rows["size"].tolist()
-        flight(p, size, Random(int(rows["place"].iloc[0])).random)
+def _balance(last: bool) -> Callable[[pa.Table], pa.Table]:
+    def group(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(c, "ascending") for c in ("place", "doc_id", "size")])
+        p, size = rows["p"].to_pylist(), rows["size"].to_pylist()
+        flight(p, size, Random(rows["place"][0].as_py()).random)
         if last:
             land(p, size)
-        return rows.assign(p=np.array(p, float))
+        return rows.set_column(rows.column_names.index("p"), "p", pa.array(p, pa.float64()))
 
     return group
 
@@ -116,7 +118,7 @@ def mix_sources(documents: DataFrame, weigh: Callable[[list[str | None]], list[f
     null and empty texts have no words and are taken like their neighbours.
     Rows that repeat a document are documents of their own.
     """
-    sized = documents.select("doc_id", "source", word_count().alias("size")).checkpoint()
+    sized = documents.select("doc_id", "source", word_count().alias("size"), F.monotonically_increasing_id().alias("row")).checkpoint()
     totals = sized.groupBy("source").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("n")).limit(MOST_SOURCES + 1).collect()
     if len(totals) > MOST_SOURCES:
         raise ValueError(f"more than {MOST_SOURCES} sources")
@@ -129,10 +131,20 @@ def mix_sources(documents: DataFrame, weigh: Callable[[list[str | None]], list[f
         plan.append((r["source"], r["words"], float(target), int(ratio), float(ratio - int(ratio)), -(-r["n"] // GROUP)))
     columns = "of string, source_size long, target double, whole int, p double, groups long"
     sources = F.broadcast(documents.sparkSession.createDataFrame(plan, columns))
-    planned = sized.join(sources, F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumn("place", F.xxhash64("doc_id", F.lit(11)))
-    schema = planned.schema
-    undecided = planned.where("p > 0").groupBy("source", F.pmod(F.col("place"), F.col("groups")))
-    flown = undecided.applyInPandas(_balance(last=False), schema).checkpoint()
-    landed = flown.where("p > 0 and p < 1").groupBy("source").applyInPandas(_balance(last=True), schema)
-    decided = planned.where("p = 0").unionByName(flown.where("p = 0 or p = 1")).unionByName(landed)
+    sources = F.broadcast(documents.sparkSession.createDataFrame(plan, columns))
+    # an id decides on a document's group; where very many rows share one, or have none, their place in the table does
+    shared = sized.groupBy(F.col("doc_id").alias("id")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > GROUP // 4).checkpoint()
+    place = F.xxhash64("doc_id", F.when(F.col("n").isNotNull(), F.col("row")), F.lit(11))
+    planned = (
+        sized.join(broadcast_if_bounded(shared), F.col("doc_id").eqNullSafe(F.col("id")), "left")
+        .join(sources, F.col("source").eqNullSafe(F.col("of")))
+        .select("doc_id", "source", "size", "source_size", "target", "whole", "p", "groups", place.alias("place"))
+    )
+    decided, waiting, groups = planned.where("p = 0"), planned.where("p > 0"), max([1, *(row[-1] for row in plan)])
+    while True:  # two documents of each group wait for the next round, so one or two rounds follow even in large corpora
+        balanced = waiting.groupBy("source", F.pmod("place", "groups")).applyInArrow(_balance(last=groups == 1), planned.schema).checkpoint()
+        decided = decided.unionByName(balanced.where("p = 0 or p = 1"))
+        if groups == 1:
+            break
+        waiting, groups = balanced.where("p > 0 and p < 1").withColumn("groups", F.ceil(F.col("groups") * 2 / GROUP)), -(-2 * groups // GROUP)
     return decided.select("doc_id", "source", "size", "source_size", "target", (F.col("whole") + F.col("p")).cast("int").alias("copies"))

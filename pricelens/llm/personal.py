@@ -32,15 +32,17 @@ KINDS = ("email", "ip", "card", "phone")
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})"
 _AT, _DOT = (rf"\x20?[\[({{]\x20?(?:{sign})\x20?[\])}}]\x20?" for sign in ("at|@", r"dot|\."))
 _HEX = "[0-9a-fA-F]{1,4}"
+_SPOKEN_END = r"(?:com|org|net|edu|gov|info)\b"
 # Possessive loops and look-behinds find the same leftmost matches as the plain
-# patterns, without trying every place inside a long word or number again.
+# patterns, without trying every place inside a long word or number again.  Any
+# other loop over a group would take a level of the stack for each round.
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     "number": r"\(?[0-9](?:[\x20().-]{0,2}[0-9])++\p{L}?",  # a letter at the end tells that it is part of a word
-    "hidden_email": rf"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]++(?:{_AT}[a-z0-9-]++(?:(?:\.|{_DOT})[a-z0-9-]++)++|\x20at\x20[a-z0-9-]++(?:\x20dot\x20[a-z0-9-]++)*?\x20dot\x20(?:com|org|net|edu|gov|info)\b)",
+    "hidden_email": rf"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]++(?:{_AT}[a-z0-9-]++(?:(?:\.|{_DOT})[a-z0-9-]++)++|\x20at\x20[a-z0-9-]++(?:\x20dot\x20(?!{_SPOKEN_END})[a-z0-9-]++)*+\x20dot\x20{_SPOKEN_END})",
     "hidden_ip": rf"(?i)(?<![0-9]){_OCTET}(?:(?:\.|{_DOT}|\x20dot\x20){_OCTET}){{3}}(?![0-9])",
     "long_ip": rf"(?<![0-9A-Za-z:])(?:(?:{_HEX}:){{7}}{_HEX}|(?=[a-fA-F]*[0-9])(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}})(?![0-9A-Za-z:])",
 }

@@ -114,10 +114,12 @@ def remove_repeated_passages(documents: DataFrame, cells: int = CELLS) -> DataFr
     """Per row of ``documents`` (doc_id, text): doc_id, ``kept`` text, n_words and n_removed.
 
     The words of ``kept`` are joined by one space.  Null texts have no words.
-    Rows that share an id count as one document; rows without an id are kept
-    whole and make no other row repeated.  ``cells`` is a power of two.
+    Of rows that share an id, each text is a document of its own, ordered by its
+    hash; a row that repeats both is the same document and treated alike.  Rows
+    without an id are kept whole and make no other row repeated.  ``cells`` is a
+    power of two.
     """
-    documents = documents.select("doc_id", "text")
+    documents = documents.select("doc_id", "text", F.shiftrightunsigned(F.xxhash64("text"), 33).alias("version"))
     sketch = documents.sparkSession.sparkContext.broadcast(repeated_anchors(documents.where("doc_id is not null"), cells))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,15 +129,17 @@ def remove_repeated_passages(documents: DataFrame, cells: int = CELLS) -> DataFr
             text, start = _suspects(words, sketch.value)
             window = _hashes(words, text, start)
             doc = np.asarray(batch["doc_id"])[text]
-            order = np.lexsort((start, doc, window))
+            place = (np.asarray(batch["version"])[text] << 32) | start
+            order = np.lexsort((place, doc, window))
             order = order[np.concatenate([[True], window[order][1:] != window[order][:-1]])] if len(order) else order
             yield pa.RecordBatch.from_arrays(
-                [pa.array(window[order].view(np.int64)), pa.array(doc[order]), pa.array(start[order].astype(np.int32))], ["window", "doc_id", "start"]
+                [pa.array(window[order].view(np.int64)), pa.array(doc[order]), pa.array(place[order])], ["window", "doc_id", "place"]
             )
 
-    suspects = documents.where("doc_id is not null").mapInArrow(windows, "window long, doc_id long, start int")
-    earliest = suspects.groupBy("window").agg(F.min_by("start", "doc_id").alias("start"), F.min("doc_id").alias("doc_id"))
-    earliest = earliest.groupBy("doc_id").agg(F.collect_list("start").alias("earliest"))
+    # a place is the version of a document and the start in its words, in one number
+    suspects = documents.where("doc_id is not null").mapInArrow(windows, "window long, doc_id long, place long")
+    earliest = suspects.groupBy("window").agg(F.min(F.struct("doc_id", "place")).alias("first")).select("first.*")
+    earliest = earliest.groupBy("doc_id", F.shiftright("place", 32).alias("version")).agg(F.collect_list(F.col("place").bitwiseAND(2**32 - 1).cast("int")).alias("earliest"))
 
     @text_udf("kept string, n_words long, n_removed long")
     def keep(column: pa.Array, earliest: pa.Array, named: pa.Array) -> pa.Array:
@@ -155,7 +159,7 @@ def remove_repeated_passages(documents: DataFrame, cells: int = CELLS) -> DataFr
         n_removed = sums[words.first[1:]] - sums[words.first[:-1]]
         return pa.StructArray.from_arrays([_joined(texts, words, ~removed), pa.array(words.counts()), pa.array(n_removed)], ["kept", "n_words", "n_removed"])
 
-    found = documents.join(earliest, "doc_id", "left").select("doc_id", keep("text", "earliest", F.col("doc_id").isNotNull()).alias("k"))
+    found = documents.join(earliest, ["doc_id", "version"], "left").select("doc_id", keep("text", "earliest", F.col("doc_id").isNotNull()).alias("k"))
     return found.select("doc_id", "k.*")
 
 

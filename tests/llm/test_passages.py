@@ -49,6 +49,16 @@ def test_repeated_passages_without_ids_or_rows(spark):
     assert remove_repeated_passages(_frame(spark, []), cells=64).count() == 0
 
 
+def test_repeated_passages_of_rows_that_share_an_id(spark):
+    words = [f"w{i}" for i in range(70)]
+    shared = words[:30]
+    rows = [(4, " ".join(["x", "y", *shared])), (4, " ".join(shared + words[30:])), (9, " ".join(shared)), (4, None)]
+    got = remove_repeated_passages(_frame(spark, rows), cells=1 << 12).collect()
+    assert sorted(r.n_words for r in got) == [0, 30, 32, 70]
+    assert next(r for r in got if r.doc_id == 9).kept == ""
+    assert sorted(r.n_removed for r in got if r.doc_id == 4) == [0, 0, 30]  # the passage stays in one of the two
+
+
 def test_benchmark_passages_match_plain_python(spark):
     rows, shared = _documents()
     items = [(1, " ".join(shared[5:25]).upper()), (10, " ".join(shared[5:25])), (2, "one"), (3, None), (4, "?!"), (5, " ".join(shared[3:10])), (6, "same same")]
@@ -123,3 +133,10 @@ def test_unsigned_numbers_and_disguised_addresses_are_added_however_many(spark):
     assert [got[i] for i in range(500, 505)] == [
         [("email", "ann (at) example (dot) com")], [("email", "ann at mail dot example dot org")], [("ip", "10[.]0[.]0[.]1")], [("ip", "2001:db8::1")], []
     ]
+
+
+def test_long_repetitive_texts(spark):
+    # 1 MB each of what the patterns for disguised data start with; the last ends in a made-up address
+    texts = [" dot b" * 170_000, "a at b" + " dot b" * 170_000, "1 (2) " * 170_000, "a at b" + " dot b" * 170_000 + " dot com"]
+    got = {r.doc_id: r.spans for r in find_personal_data(_frame(spark, enumerate(texts))).collect()}
+    assert [len(got[i]) for i in range(4)] == [0, 0, 0, 1]

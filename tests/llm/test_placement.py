@@ -62,3 +62,36 @@ def test_pipeline_stages_keep_the_columns(spark):
     empty = documents.limit(0)
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, tables).count() == 0, name
+
+
+def test_mix_keeps_large_ids_exact_beside_missing_ones(spark):
+    rows = [(2**62 + i, "s" if i % 3 else "t", "w " * (1 + i % 5)) for i in range(200)] + [(None, "s", "w w")] * 3 + [(7, "t", "w")] * 2
+    got = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string"), weigh_in_turn).collect()
+    assert Counter(r.doc_id for r in got) == Counter(i for i, _, _ in rows)
+
+
+def test_mix_in_several_rounds(spark):
+    # 20,000 rows without an id: their groups leave more documents over than one group holds
+    documents = spark.range(20000).selectExpr("if(id % 2 = 0, null, 5L) as doc_id", "if(id % 3 = 0, 's', 't') as source", "repeat('w ', cast(id % 7 + 1 as int)) as text")
+    got = mix_sources(documents, weigh_in_turn).groupBy("source").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"), F.min("target").alias("target"), F.count("*").alias("n")).collect()
+    assert sum(r.n for r in got) == 20000
+    assert all(abs(r.taken - r.target) <= 7 for r in got)
+
+
+def test_pipeline_stages_lose_and_alter_no_row(spark):
+    """Each row stays or goes by its text alone, whatever its id is; all texts are made up."""
+    tables = data_dir("sf0.001")
+    clean = spark.read.parquet(f"{tables}/documents.parquet")
+    item = spark.read.parquet(f"{tables}/benchmark.parquet").where("text is not null").orderBy(F.desc(F.length("text"))).first()["text"]
+    names = [f"{a}{b}{c}" for a in "bdfg" for b in "aeiou" for c in "lmnr"]
+    texts = [" ".join(names[(i * 7 + k * k + i * k) % len(names)] + str(i) for k in range(30)) for i in range(40)]
+    ids = [None, None, 5, 5] + [2**62 + i for i in range(36)]
+    rows = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in zip(ids, texts)] + [(None, texts[9], "en", "s", 1), (5, item, "en", "s", 1), (None, item, "en", "s", 1)], clean.schema)
+    stages = dict(corpus_pipeline.STAGES)
+    known = lambda df: Counter((r.doc_id, r.text) for r in df.collect())
+    one_each = stages["near copies"](spark, rows, tables).checkpoint()
+    assert sorted(t for _, t in known(one_each)) == sorted([*texts, item])
+    assert known(stages["benchmark passages"](spark, one_each, tables)) == known(one_each.where(F.col("text") != item))
+    mixed = stages["source weights"](spark, one_each, tables).checkpoint()
+    assert known(mixed) == known(one_each)  # with one source every document is taken once
+    assert stages["shards"](spark, mixed, tables).count() == mixed.count()
