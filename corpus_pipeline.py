@@ -10,8 +10,9 @@ that stay; its output is written and read again before the next stage starts.
 5. every document is placed on a shard
 
 ``run(spark, tables_dir)`` applies all stages to the ``documents`` table.
-Rows without an id pass the second stage; rows that share an id are decided on
-together.
+Every row is a document of its own: stages number the rows they get and decide
+by that number, so rows without an id, or with one that others have too, are
+treated like all others.
 """
 
 from __future__ import annotations
@@ -32,9 +33,27 @@ from pricelens.session import checkpoint_dir
 from pricelens.sources.tables import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` but for the rows whose doc_id is in ``ids``."""
-    return docs.join(broadcast_if_bounded(ids.distinct().checkpoint()), "doc_id", "left_anti")
+ROW = "__row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row.
+
+    Files are read in the same order however often they are scanned; anything
+    else is written out first, so that the numbers stay as they are.
+    """
+    return (docs if docs.inputFiles() else docs.checkpoint()).withColumn(ROW, F.monotonically_increasing_id())
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """What an operator needs of numbered documents, under the number as their id."""
+    return docs.select(F.col(ROW).alias("doc_id"), "text", "source")
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Numbered documents but for those whose number is in the only column of ``rows``."""
+    rows = broadcast_if_bounded(rows.toDF(ROW).checkpoint())
+    return docs.join(rows, ROW, "left_anti").drop(ROW)
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -45,30 +64,27 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the least id."""
+    """One document of each group of near copies: the first in the table."""
     checkpoint_dir(spark)
-    groups = group_similar_texts(docs).select("doc_id", "class_id").checkpoint()
-    kept = _without(docs, groups.where("doc_id <> class_id").select("doc_id"))
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
-    if repeated.isEmpty():
-        return kept
-    again = kept.join(broadcast_if_bounded(repeated), "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
-    return _without(kept, repeated).select(*docs.columns).unionByName(again)
+    docs = _numbered(docs)
+    return _without(docs, group_similar_texts(_by_row(docs)).where("doc_id <> class_id").select("doc_id"))
 
 
 def reject_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents of which less than a twentieth stands in the benchmark."""
     checkpoint_dir(spark)
-    found = find_benchmark_passages(docs, read_table(spark, tables_dir, "benchmark"))
+    docs = _numbered(docs)
+    found = find_benchmark_passages(_by_row(docs), read_table(spark, tables_dir, "benchmark"))
     return _without(docs, found.where("contaminated").select("doc_id"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix takes them, not at all or up to three times."""
     checkpoint_dir(spark)
-    taken = mix_sources(docs, weigh_in_turn).groupBy(F.col("doc_id").alias("__id")).agg(F.max("copies").alias("__copies")).where("__copies > 0").checkpoint()
-    found = docs.join(broadcast_if_bounded(taken), F.col("doc_id").eqNullSafe(F.col("__id")))
-    return found.withColumn("__copies", F.explode(F.sequence(F.lit(1), "__copies"))).select(*docs.columns)
+    docs = _numbered(docs)
+    taken = mix_sources(_by_row(docs), weigh_in_turn).select(F.col("doc_id").alias(ROW), F.col("copies").alias("__copies")).where("__copies > 0").checkpoint()
+    found = docs.join(broadcast_if_bounded(taken), ROW)
+    return found.withColumn("__copies", F.explode(F.sequence(F.lit(1), "__copies"))).drop(ROW, "__copies")
 
 
 def place(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
