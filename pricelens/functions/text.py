@@ -20,6 +20,24 @@ def unicode_trim(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
 
 
+def xml_text(c: Column | str) -> Column:
+    """The text that XML source stands for: each entity is decoded once, unknown ones stay as written."""
+    named = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'"}
+
+    def decoded(part: Column) -> Column:
+        name = F.substring_index(part, ";", 1)
+        rest = F.substring(part, F.length(name) + 2, F.length(part))
+        code = F.when(name.rlike("^#[0-9]{1,3}$"), F.substring(name, 2, 3)).when(name.rlike("^#x[0-9a-fA-F]{1,2}$"), F.conv(F.substring(name, 3, 2), 16, 10))
+        code = code.cast("int")
+        found = F.when(code.between(1, 127), F.char(code))
+        for key, value in named.items():
+            found = F.when(name == key, F.lit(value)).otherwise(found)
+        return F.when(part.contains(";") & found.isNotNull(), F.concat(found, rest)).otherwise(F.concat(F.lit("&"), part))
+
+    parts = F.split(_col(c), "&", -1)
+    return F.concat(F.element_at(parts, 1), F.array_join(F.transform(F.slice(parts, 2, F.size(parts)), decoded), ""))
+
+
 def unicode_ltrim(c: Column | str) -> Column:
     """Strip leading Unicode white space."""
     return F.regexp_replace(_col(c), r"(?U)^\s+", "")
