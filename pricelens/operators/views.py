@@ -123,6 +123,12 @@ def search_products(master_products: DataFrame, query: str) -> DataFrame:
     return master_products.where(F.forall(terms, lambda t: F.array_contains(words, t))).select("barcode", "name")
 
 
+def runs_as_ended(run_log: DataFrame) -> DataFrame:
+    """One row per run: its last one, where a run was logged both at its start and at its end."""
+    row = F.struct(*[F.col(c) for c in run_log.columns])
+    return run_log.groupBy("run_id").agg(F.max_by(row, F.col("status") != "started").alias("run")).select("run.*")
+
+
 def unfinished_chains(run_log: DataFrame) -> DataFrame:
     """(run_date, chain) that a died or partly failed run left open: no later run of that day finished the chain."""
     runs = run_log.select(F.to_date("run_at").alias("run_date"), "run_at", "status", F.explode("stores").alias("chain"))

@@ -7,17 +7,21 @@ job, and returns the rows the job loaded.
 
 from __future__ import annotations
 
-import time
-import uuid
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens import profiles
 from pricelens.operators import tables
 from pricelens.plans import jobs, params
+from pricelens.plans.archive import load_archive_city, load_archive_store
+from pricelens.plans.feeds import load_api_feed
 from pricelens.plans.warehouse import Warehouse
 from pricelens.sources.tables import Tables
 
+logger = logging.getLogger(__name__)
+
 
 def _warehouse(spark: SparkSession, tables_dir: str, *names: str) -> Warehouse:
     """The job's warehouse, holding the tables ``names`` (default: catalogue and price history)."""
@@ -91,48 +95,50 @@ def backfill_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     wh = _warehouse(spark, tables_dir)
     start = params.date_param(spark, "history_start", params.HISTORY_START)
-    layouts = wh.stage(file_layouts(t.price_files), "file_layouts")
-    selections = wh.stage(daily_selections(layouts, start, params.as_of(spark)), "daily_selections")
-    served = layouts.join(selections.select("file_id").distinct(), "file_id", "left_semi")
-    obs = build_observations(t.price_files, t.price_lines, served, zero_sale_as_null=params.zero_sale_as_null(spark))
-    rows = wh.stage(backfill_price_rows(obs, selections), "backfill_rows")
-    jobs.upsert_history(wh, rows, jobs._run_time(None))
+    with jobs.logged_run(wh, profiles.EXPECTED_CHAINS, "backfill") as run:
+        layouts = wh.stage(file_layouts(t.price_files), "file_layouts")
+        selections = wh.stage(daily_selections(layouts, start, params.as_of(spark)), "daily_selections")
+        served = layouts.join(selections.select("file_id").distinct(), "file_id", "left_semi")
+        obs = build_observations(t.price_files, t.price_lines, served, zero_sale_as_null=params.zero_sale_as_null(spark))
+        rows = wh.stage(backfill_price_rows(obs, selections), "backfill_rows")
+        jobs.upsert_history(wh, rows, run.run_at)
+        run.files = served.count()
     return rows
 
 
 def reload_failed_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load again what died or partly failed runs left unfinished, from all lists landed since.
 
-    Each unfinished (day, chain) gets the prices the daily service would store
-    for that day.  Nothing is expired, so days past the retention return too.
+    Runs are taken from the given run log and from the one that the loads of
+    this warehouse keep.  Each unfinished (day, chain) gets the prices the daily
+    service would store for that day.  Nothing is expired, so days past the retention return too.
     """
     from pricelens.operators.aggregate import backfill_price_rows
     from pricelens.operators.mapping import file_layouts
     from pricelens.operators.observations import build_observations, daily_selections
-    from pricelens.operators.views import unfinished_chains
+    from pricelens.operators.views import runs_as_ended, unfinished_chains
 
     t = Tables(spark, tables_dir)
-    started, run_at, run_id = time.time(), jobs._run_time(None), uuid.uuid4().hex
-    todo = unfinished_chains(t.run_log).checkpoint()
+    held = Warehouse.for_job(spark, tables_dir, names=())
+    log = t.run_log.unionByName(held.read_log("run_log", jobs.RUN_LOG_SCHEMA), allowMissingColumns=True)
+    todo = unfinished_chains(runs_as_ended(log)).checkpoint()
     span = todo.agg(F.min("run_date"), F.max("run_date"), F.collect_set("chain")).first()
     if span[0] is None:
         return spark.createDataFrame([], jobs.aggregate_schema())
     wh = _warehouse(spark, tables_dir)
-    jobs.log_run(wh, run_id, run_at, span[2], "reload", "started", None, None, None)
-    layouts = wh.stage(file_layouts(t.price_files), "file_layouts")
-    selections = daily_selections(layouts, span[0], span[1], landed_since=True)
-    wanted = layouts.select("file_id", "chain").join(selections, "file_id").join(todo, ["run_date", "chain"], "left_semi")
-    selections = wh.stage(wanted.select("run_date", "file_id"), "reload_selections")
-    served = layouts.join(selections.select("file_id").distinct(), "file_id", "left_semi")
-    obs = build_observations(t.price_files, t.price_lines, served, keep_raw=True, zero_sale_as_null=params.zero_sale_as_null(spark))
-    obs = wh.stage(obs, "observations")
-    known = wh.read("master_products").select("barcode")
-    jobs.upsert_catalogue(wh, jobs.product_batch(obs).join(known, "barcode", "left_anti"), run_at)
-    rows = wh.stage(backfill_price_rows(obs, selections), "price_rows")
-    jobs.upsert_history(wh, rows, run_at)
-    faulty = served.where(F.col("pos.barcode").isNull()).count()
-    status = "partial" if faulty else "done"
-    jobs.log_run(wh, run_id, run_at, span[2], "reload", status, served.count(), faulty, int(time.time() - started))
+    with jobs.logged_run(wh, span[2], "reload") as run:
+        layouts = wh.stage(file_layouts(t.price_files), "file_layouts")
+        selections = daily_selections(layouts, span[0], span[1], landed_since=True)
+        wanted = layouts.select("file_id", "chain").join(selections, "file_id").join(todo, ["run_date", "chain"], "left_semi")
+        selections = wh.stage(wanted.select("run_date", "file_id"), "reload_selections")
+        served = layouts.join(selections.select("file_id").distinct(), "file_id", "left_semi")
+        obs = build_observations(t.price_files, t.price_lines, served, keep_raw=True, zero_sale_as_null=params.zero_sale_as_null(spark))
+        obs = wh.stage(obs, "observations")
+        known = wh.read("master_products").select("barcode")
+        jobs.upsert_catalogue(wh, jobs.product_batch(obs).join(known, "barcode", "left_anti"), run.run_at)
+        rows = wh.stage(backfill_price_rows(obs, selections), "price_rows")
+        jobs.upsert_history(wh, rows, run.run_at)
+        run.files, run.errors = served.count(), served.where(F.col("pos.barcode").isNull()).count()
     return rows
 
 
@@ -188,15 +194,43 @@ def ingest_row_level(spark: SparkSession, tables_dir: str) -> DataFrame:
         return profile.join(preview.join(t.price_files.select("file_id", "chain"), "file_id"), "chain", "left")
     layouts = file_layouts(t.price_files).where(F.col("day") == as_date(as_of))
     wh = _warehouse(spark, tables_dir)
-    obs = wh.stage(build_observations(t.price_files, t.price_lines, layouts, keep_raw=True), "row_level_observations")
-    prices, products = row_level_rows(obs, as_of)
-    run_at = jobs._run_time(None)
-    jobs.upsert_catalogue(wh, products, run_at)
-    prices = wh.stage(prices, "row_level_prices")
-    jobs.upsert_history(wh, prices, run_at)
+    with jobs.logged_run(wh, profiles.EXPECTED_CHAINS, "row level") as run:
+        obs = wh.stage(build_observations(t.price_files, t.price_lines, layouts, keep_raw=True), "row_level_observations")
+        prices, products = row_level_rows(obs, as_of)
+        jobs.upsert_catalogue(wh, products, run.run_at)
+        prices = wh.stage(prices, "row_level_prices")
+        jobs.upsert_history(wh, prices, run.run_at)
+        run.files = layouts.count()
     return prices
 
 
+def load_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole nightly load: price lists, archive dump by city and by store, JSON feed, in this order.
+
+    All go into one catalogue and one price history; of two loads that price
+    the same product in the same store, the later one counts.  Every load has
+    its own rows in the run log.  One that fails is left there as started, and
+    the others still run.  Returns all prices then stored for the run date.
+    """
+    t, as_of = Tables(spark, tables_dir), params.as_of(spark)
+    wh = _warehouse(spark, tables_dir)
+    dump = t.archive_products, t.archive_shops, t.archive_prices
+    loads = (
+        lambda: jobs.ingest_price_lines(wh, t.price_files, t.price_lines, as_of),
+        lambda: load_archive_city(wh, dump, as_of),
+        lambda: load_archive_store(wh, dump, as_of),
+        lambda: load_api_feed(wh, t.api_batches, as_of),
+    )
+    for load in loads:
+        try:
+            load()
+        except Exception:
+            logger.exception("a load failed; the run log shows it as started")
+    jobs.expire_history(wh, as_of)
+    stored = wh.read("store_prices").where(F.col("price_date") == F.lit(as_of)).select(*tables.PRICE_COLUMNS)
+    return tables.collapse_price_keys(stored).select(*jobs.aggregate.INGEST_COLUMNS)
+
+
 def row_level_dry_run(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """What a dry run of the row-level load shows: the feed profile and the first rows of each list."""
     from pricelens.operators import lines

@@ -11,6 +11,9 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,32 +79,27 @@ def upsert_history(wh: Warehouse, batch: DataFrame, run_at: dt.datetime, withdra
         stored = stored.join(withdrawn, ["barcode", "store", "price_date"], "left_anti")
     merged = tables.merge_prices(stored, batch, run_at)
     staged = wh.stage(merged.select(*tables.PRICE_COLUMNS), "store_prices_days")
-    if withdrawn is not None and staged.select("price_date").distinct().count() < len(days):
-        # a day without rows must go, which only a new version can do
-        rest = history.where(~F.col("price_date").isin(*days)).select(*tables.PRICE_COLUMNS)
-        wh.write_days_version(rest.unionByName(staged))
-        return
     wh.overwrite_days(staged)
+    if withdrawn is not None:
+        held = {r[0] for r in staged.select("price_date").distinct().collect()}
+        wh.clear_days([day for day in days if day not in held])
 
 
 def expire_history(wh: Warehouse, as_of: dt.date, keep_days: int = profiles.RETENTION_DAYS) -> DataFrame:
-    """Apply retention: when a day falls out of the window, the history is written as a new version without it.
+    """Apply retention: the days that fell out of the window are cleared, the others are left as they are.
 
-    The check reads only the partition column; on days with nothing to expire
-    the table is left as it is.
+    Finding them reads only the partition column.
     """
     current = wh.read("store_prices")
-    floor = F.date_sub(as_date(as_of), keep_days)
-    if current.where(F.col("price_date") < floor).select("price_date").limit(1).count() == 0:
-        return current
-    return wh.write_days_version(tables.expire_prices(current, as_of, keep_days))
+    gone = current.where(F.col("price_date") < F.date_sub(as_date(as_of), keep_days)).select("price_date").distinct()
+    wh.clear_days([r[0] for r in gone.collect()])
+    return wh.read("store_prices")
 
 
 def delete_barcodes(wh: Warehouse, barcodes: DataFrame) -> DataFrame:
     """Remove barcodes from the catalogue and the history.
 
-    Only the history days holding one of the barcodes are rewritten; if a day
-    would be left empty, the history is written as a new version instead.
+    Only the history days holding one of the barcodes are rewritten.
     """
     gone = wh.stage(barcodes.select(F.col(barcodes.columns[0]).alias("barcode")).distinct(), "deleted_barcodes")
     products, _ = tables.delete_products(wh.read("master_products"), wh.read("store_prices"), gone)
@@ -112,12 +110,10 @@ def delete_barcodes(wh: Warehouse, barcodes: DataFrame) -> DataFrame:
         return history
     affected = history.where(F.col("price_date").isin(*days))
     remaining = wh.stage(affected.join(gone, "barcode", "left_anti"), "store_prices_remaining")
-    kept_days = {r[0] for r in remaining.select("price_date").distinct().collect()}
-    if kept_days == set(days):
-        wh.overwrite_days(remaining.select(*history.columns))
-        return wh.read("store_prices")
-    rest = history.join(gone, "barcode", "left_anti")
-    return wh.write_days_version(rest)
+    wh.overwrite_days(remaining.select(*history.columns))
+    held = {r[0] for r in remaining.select("price_date").distinct().collect()}
+    wh.clear_days([day for day in days if day not in held])
+    return wh.read("store_prices")
 
 
 def log_run(
@@ -136,56 +132,69 @@ def log_run(
     wh.append(wh.spark.createDataFrame(row, RUN_LOG_SCHEMA), "run_log")
 
 
+@dataclass
+class Run:
+    """One load as the run log tells it; the load fills in what it found."""
+
+    run_id: str
+    run_at: dt.datetime
+    stores: list[str]
+    files: int = 0
+    errors: int = 0
+
+
+@contextmanager
+def logged_run(wh: Warehouse, stores: list[str], triggered_by: str, run_at: dt.datetime | None = None) -> Iterator[Run]:
+    """Log a load when it starts and, with the same run_id, when it ends.
+
+    A load that dies leaves only its 'started' row, which names the ``stores``
+    that it was to load.
+    """
+    started, run = time.time(), Run(uuid.uuid4().hex, _run_time(run_at), stores)
+    log_run(wh, run.run_id, run.run_at, stores, triggered_by, "started", None, None, None)
+    yield run
+    status = "partial" if run.errors else "done"
+    log_run(wh, run.run_id, run.run_at, run.stores, triggered_by, status, run.files, run.errors, int(time.time() - started))
+
+
+def add_rejects(wh: Warehouse, rejects: DataFrame, run_id: str | None = None) -> int:
+    """Append (path, member, reason) rows to the rejects table under ``run_id``; returns how many."""
+    staged = wh.stage(rejects.select(F.lit(run_id).cast("string").alias("run_id"), "path", "member", "reason"), "rejects_run")
+    wh.append(staged, "rejects")
+    return staged.count()
+
+
 def ingest_observations(
     wh: Warehouse,
     observations_raw: DataFrame,
     files: DataFrame,
     as_of: dt.date,
-    run_at: dt.datetime,
-    triggered_by: str,
+    run: Run,
     store: str | None = None,
     expire: bool = True,
-    started: float | None = None,
-    run_id: str | None = None,
     extra_rejects: DataFrame | None = None,
 ) -> DataFrame:
-    """Load one day's observations: catalogue, aggregated prices, retention, rejects, run log.
+    """Load one day's observations: catalogue, aggregated prices, retention, rejects.
 
     ``files`` lists the price lists of the run (``file_id``, ``chain``,
     ``path``, ``member``, ``has_barcode``); files without a barcode column
     become rejects.  Prices are stored under ``store`` when given, else under
     the chain code.  Returns the price rows written for ``as_of``.
     """
-    started = started or time.time()
-    run_id = run_id or uuid.uuid4().hex
     obs = wh.stage(observations_raw, "observations")
-    upsert_catalogue(wh, product_batch(obs), run_at)
+    upsert_catalogue(wh, product_batch(obs), run.run_at)
     if store is not None:
         obs = obs.withColumn("chain", F.lit(store))
     prices = wh.stage(aggregate.service_price_rows(obs, as_of), "price_rows")
-    upsert_history(wh, prices, run_at)
+    upsert_history(wh, prices, run.run_at)
     if expire:
         expire_history(wh, as_of)
-    rejects = files.where(~F.col("has_barcode")).select(
-        F.lit(run_id).alias("run_id"), "path", "member", F.lit("no_barcode_column").alias("reason")
-    )
-    if extra_rejects is not None:
-        rejects = rejects.unionByName(extra_rejects.select(F.lit(run_id).alias("run_id"), "path", "member", "reason"))
-    rejects = wh.stage(rejects, "rejects_run")
-    wh.append(rejects, "rejects")
+    rejects = files.where(~F.col("has_barcode")).select("path", "member", F.lit("no_barcode_column").alias("reason"))
+    run.errors = add_rejects(wh, rejects.unionByName(extra_rejects) if extra_rejects is not None else rejects, run.run_id)
     stats = files.agg(F.count(F.lit(1)).alias("n"), F.collect_set("chain").alias("chains")).first()
-    errors = rejects.count()
-    log_run(
-        wh,
-        run_id,
-        run_at,
-        [store] if store else list(stats["chains"] or []),
-        triggered_by,
-        "done" if errors == 0 else "partial",
-        int(stats["n"]),
-        int(errors),
-        int(time.time() - started),
-    )
+    run.files = stats["n"]
+    if store is None:
+        run.stores = list(stats["chains"])
     return prices
 
 
@@ -201,18 +210,15 @@ def ingest_price_lines(
     chains: list[str] | None = None,
     run_at: dt.datetime | None = None,
     triggered_by: str = "schedule",
-    run_id: str | None = None,
 ) -> DataFrame:
     """The daily service over split price lines: newest files per chain -> catalogue and price history."""
-    started = time.time()
-    run_at = _run_time(run_at)
-    layouts = select_service_files(file_layouts(price_files), as_of, chains=chains)
-    layouts = wh.stage(layouts, "selected_files")
-    obs = build_observations(price_files, price_lines, layouts, keep_raw=True, zero_sale_as_null=params.zero_sale_as_null(wh.spark))
-    files = layouts.join(price_files.select("file_id", "path"), "file_id").select(
-        "file_id", "chain", "path", F.lit(None).cast("string").alias("member"), F.col("pos.barcode").isNotNull().alias("has_barcode")
-    )
-    return ingest_observations(wh, obs, files, as_of, run_at, triggered_by, started=started, run_id=run_id)
+    with logged_run(wh, chains or profiles.EXPECTED_CHAINS, triggered_by, run_at) as run:
+        layouts = wh.stage(select_service_files(file_layouts(price_files), as_of, chains=chains), "selected_files")
+        obs = build_observations(price_files, price_lines, layouts, keep_raw=True, zero_sale_as_null=params.zero_sale_as_null(wh.spark))
+        files = layouts.join(price_files.select("file_id", "path"), "file_id").select(
+            "file_id", "chain", "path", F.lit(None).cast("string").alias("member"), F.col("pos.barcode").isNotNull().alias("has_barcode")
+        )
+        return ingest_observations(wh, obs, files, as_of, run)
 
 
 def pending_chains_list(store_prices: DataFrame, as_of: dt.date, chains: list[str] | None = None) -> list[str]:
@@ -236,14 +242,10 @@ def daily_refresh(
     run_at: dt.datetime | None = None,
 ) -> DataFrame:
     """Scheduled entry point: ingest only the chains that have not reported for ``as_of``."""
-    run_at = _run_time(run_at)
     pending = pending_chains_list(wh.read("store_prices"), as_of)
     if not pending:
         return wh.spark.createDataFrame([], aggregate_schema())
-    run_id = uuid.uuid4().hex
-    log_run(wh, run_id, run_at, pending, "schedule", "started", None, None, None)
-    # the run log is an event log: this run's final row (same run_id) follows the 'started' one
-    return ingest_price_lines(wh, price_files, price_lines, as_of, chains=pending, run_at=run_at, run_id=run_id)
+    return ingest_price_lines(wh, price_files, price_lines, as_of, chains=pending, run_at=run_at)
 
 
 def aggregate_schema() -> str:

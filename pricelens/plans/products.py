@@ -54,7 +54,7 @@ def repair_barcodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recover_missing_barcodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that lack a barcode, with the one recovered; the ``observations`` table is written with them included."""
-    t, wh = Tables(spark, tables_dir), Warehouse.for_run(spark)
+    t, wh = Tables(spark, tables_dir), Warehouse.for_job(spark, tables_dir, names=())
     lines = wh.stage(barcodes.article_lines(t.price_files, t.price_lines), "article_lines")
     recovered = wh.stage(barcodes.recover_missing_barcodes(lines), "recovered_lines")
     usable = lines.where(is_valid_barcode("barcode")).select(*OBSERVATION_COLUMNS)

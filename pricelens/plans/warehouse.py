@@ -114,8 +114,7 @@ class Warehouse:
     def write_days_version(self, df: DataFrame, name: str = "store_prices") -> DataFrame:
         """Write ``df`` (partitioned by ``price_date``) as the next version of ``name``.
 
-        Used when rows are removed: a day left without rows must disappear,
-        which a partition overwrite cannot express.
+        Used to start the table; later changes replace or clear single days.
         """
         version, path = self._next_path(name)
         clustered(df, HISTORY_ORDER).write.mode("overwrite").partitionBy("price_date").parquet(path)
@@ -125,6 +124,19 @@ class Warehouse:
     def append(self, df: DataFrame, name: str) -> None:
         df.write.mode("append").parquet(self.path(name))
 
+    def read_log(self, name: str, schema: str) -> DataFrame:
+        """An append-only table; empty before the first row."""
+        try:
+            return self.spark.read.schema(schema).parquet(self.path(name))
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+
+    def clear_days(self, days: list[dt.date], name: str = "store_prices") -> None:
+        """Leave the ``price_date`` partitions ``days`` without rows; no other day is read or written."""
+        nothing = self.spark.createDataFrame([], self.read(name).drop("price_date").schema)
+        for day in days:
+            nothing.write.mode("overwrite").parquet(f"{self.path(name)}/price_date={day}")
+
     def overwrite_days(self, df: DataFrame, name: str = "store_prices") -> None:
         """Replace the ``price_date`` partitions present in ``df``; other days stay."""
         (
@@ -142,7 +154,8 @@ class Warehouse:
         return self.spark.read.parquet(path)
 
     def write_observations(self, observations: DataFrame) -> None:
-        observations.write.mode("overwrite").partitionBy("price_date").parquet(self.path("observations"))
+        """Replace the ``observations`` table."""
+        observations.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("price_date").parquet(self.path("observations"))
 
     def seed(self, tables_dir: str, names=("master_products", "store_prices")) -> "Warehouse":
         """Start the warehouse from snapshot tables stored as ``<tables_dir>/<name>.parquet``."""

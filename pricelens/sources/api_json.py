@@ -59,14 +59,14 @@ def _text(value) -> str | None:
 
 
 def _parse_body(body: str):
-    """The list of objects of a body, or an error text when it is not a JSON array of objects."""
+    """(fields, kinds) of each object of a body, or an error text when it is not a JSON array of objects."""
     try:
         doc = json.loads(body, parse_float=_Number, parse_int=_Number)
-    except (ValueError, TypeError) as exc:
+        if not isinstance(doc, list) or not all(isinstance(item, dict) for item in doc):
+            return None, "not_an_array_of_objects"
+        return [({k: _text(v) for k, v in item.items()}, {k: _kind(v) for k, v in item.items()}) for item in doc], None
+    except Exception as exc:  # bodies come from outside; one nested too deeply, say, is no reason to stop
         return None, f"unparsable: {exc.__class__.__name__}"
-    if not isinstance(doc, list):
-        return None, "not_an_array"
-    return doc, None
 
 
 def _explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -77,12 +77,7 @@ def _explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if error is not None:
                 out.append((batch_id, chain_name, fetched_at, None, None, None, error))
                 continue
-            for pos, item in enumerate(items):
-                if not isinstance(item, dict):
-                    continue
-                fields = {k: _text(v) for k, v in item.items()}
-                kinds = {k: _kind(v) for k, v in item.items()}
-                out.append((batch_id, chain_name, fetched_at, pos, fields, kinds, None))
+            out += [(batch_id, chain_name, fetched_at, pos, *item, None) for pos, item in enumerate(items)]
         yield pd.DataFrame(
             out, columns=["batch_id", "chain_name", "fetched_at", "position", "fields", "kinds", "error"]
         )
@@ -94,9 +89,8 @@ def read_api_objects(api_batches: DataFrame) -> DataFrame:
 
 
 def api_rejects(objects: DataFrame) -> DataFrame:
-    """Reject rows for the bodies among :func:`read_api_objects` output that are not a JSON array."""
+    """Reject rows for the bodies among :func:`read_api_objects` output that are not a JSON array of objects."""
     return objects.where(F.col("error").isNotNull()).select(
-        F.lit(None).cast("string").alias("run_id"),
         F.concat(F.lit("api_batches/"), F.col("batch_id").cast("string")).alias("path"),
         F.lit(None).cast("string").alias("member"),
         F.lit("unparsable").alias("reason"),

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from hashlib import md5
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -62,8 +63,14 @@ def read_current_prices(wh: Warehouse) -> DataFrame:
     return stored.where(F.col("barcode").isNotNull()).select(*aggregate.INGEST_COLUMNS)
 
 
-def process_batch(wh: Warehouse, batch: DataFrame, batch_id: int, as_of: dt.date, run_at: dt.datetime | None = None) -> None:
-    """Load one micro-batch of landed files into the warehouse (idempotent per batch id)."""
+def process_batch(
+    wh: Warehouse, batch: DataFrame, batch_id: int, as_of: dt.date, run_at: dt.datetime | None = None, name: str = "stream"
+) -> None:
+    """Load one micro-batch of landed files into the warehouse (idempotent per batch id).
+
+    The batch has one row in the run log, with run_id ``<name>-<batch_id>``; a
+    replay finds it there and adds neither it nor the batch's rejects again.
+    """
     started = time.time()
     run_at = jobs._run_time(run_at)
     spark = wh.spark
@@ -76,7 +83,7 @@ def process_batch(wh: Warehouse, batch: DataFrame, batch_id: int, as_of: dt.date
     # lines are stored by day and chain, so a batch re-reads only the chains it touched
     _write_batch(lines, f"{wh.root}/stream_lines", batch_id, by=("day", "chain"))
     chains = [r[0] for r in lists.select("chain").distinct().collect()]
-    run_id = f"stream-{batch_id}"
+    run_id = f"{name}-{batch_id}"
     errors = landed.decode_errors(records)
     if chains:
         # only days inside the longest look-back can be selected: prune the other day partitions
@@ -116,15 +123,13 @@ def process_batch(wh: Warehouse, batch: DataFrame, batch_id: int, as_of: dt.date
             .select("path", "member", F.lit("no_barcode_column").alias("reason"))
         )
         errors = errors.unionByName(no_barcode)
-    rejects = wh.stage(errors.select(F.lit(run_id).alias("run_id"), "path", "member", "reason"), f"rejects_{batch_id}")
-    _write_batch(rejects, f"{wh.root}/rejects_stream", batch_id)
-    n_rejects = rejects.count()
-    n_files = lists.count()
-    log = spark.createDataFrame(
-        [(run_id, run_at, sorted(chains), "stream", "done" if n_rejects == 0 else "partial", None, n_files, n_rejects, int(time.time() - started))],
-        jobs.RUN_LOG_SCHEMA,
-    )
-    _write_batch(log, f"{wh.root}/run_log_stream", batch_id)
+    errors = wh.stage(errors.select("path", "member", "reason"), f"rejects_{batch_id}")
+    logged = lambda table, schema: not wh.read_log(table, schema).where(F.col("run_id") == run_id).isEmpty()
+    if not logged("rejects", jobs.REJECT_SCHEMA):
+        jobs.add_rejects(wh, errors, run_id)
+    if not logged("run_log", jobs.RUN_LOG_SCHEMA):
+        n = errors.count()
+        jobs.log_run(wh, run_id, run_at, chains, name, "partial" if n else "done", lists.count(), n, int(time.time() - started))
 
 
 def ingest_incremental_stream(
@@ -134,10 +139,11 @@ def ingest_incremental_stream(
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start the incremental ingest over a stream of landed files."""
+    """Start the incremental ingest over a stream of landed files; its runs are named after the checkpoint folder."""
+    name = f"stream-{md5(checkpoint.encode()).hexdigest()[:8]}"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        process_batch(wh, batch, batch_id, as_of)
+        process_batch(wh, batch, batch_id, as_of, name=name)
 
     writer = landed_stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).queryName("ingest_incremental").start()
