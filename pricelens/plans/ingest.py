@@ -228,7 +228,7 @@ def load_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
             logger.exception("a load failed; the run log shows it as started")
     jobs.expire_history(wh, as_of)
     stored = wh.read("store_prices").where(F.col("price_date") == F.lit(as_of)).select(*tables.PRICE_COLUMNS)
-    return tables.collapse_price_keys(stored).select(*jobs.aggregate.INGEST_COLUMNS)
+    return wh.stage(tables.collapse_price_keys(stored).select(*jobs.aggregate.INGEST_COLUMNS), "prices_of_the_day")
 
 
 def row_level_dry_run(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:

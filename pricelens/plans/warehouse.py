@@ -119,7 +119,11 @@ class Warehouse:
         version, path = self._next_path(name)
         clustered(df, HISTORY_ORDER).write.mode("overwrite").partitionBy("price_date").parquet(path)
         self._commit(name, version)
-        return self.read(name)
+        try:
+            return self.read(name)
+        except AnalysisException:  # without rows no file was written that tells the columns
+            df.drop("price_date").limit(0).write.parquet(f"{path}/price_date={dt.date.min}")
+            return self.read(name)
 
     def append(self, df: DataFrame, name: str) -> None:
         df.write.mode("append").parquet(self.path(name))
