@@ -35,6 +35,30 @@ def price_change_events(store_prices: DataFrame) -> DataFrame:
     )
 
 
+def previous_lows(store_prices: DataFrame, days: int = 7) -> DataFrame:
+    """Each price with the lowest one of the same product and store on the ``days`` calendar days before, NULL without any."""
+    rows = collapse_price_keys(store_prices.where(F.col("current_price").isNotNull()))
+    before = Window.partitionBy("barcode", "store").orderBy(F.unix_date("price_date")).rangeBetween(-days, -1)
+    return rows.select("barcode", "store", "price_date", "current_price", F.min("current_price").over(before).alias("previous_low"))
+
+
+def price_alerts(store_prices: DataFrame) -> DataFrame:
+    """Days on which a product was cheaper in a store than at any time in the week before; an equal price is no alert."""
+    return previous_lows(store_prices).where(F.col("current_price") < F.col("previous_low"))
+
+
+PRICE_ALERTS_SQL = """
+with kept as (
+    select barcode, store, price_date, current_price from store_prices where current_price is not null
+    qualify row_number() over (partition by barcode, store, price_date order by id) = 1
+)
+select a.barcode, a.store, a.price_date, a.current_price, min(b.current_price) as previous_low
+from kept a join kept b
+    on a.barcode = b.barcode and a.store = b.store and b.price_date between a.price_date - 7 and a.price_date - 1
+group by all having a.current_price < min(b.current_price)
+"""
+
+
 def sale_periods(store_prices: DataFrame) -> DataFrame:
     """Maximal runs of consecutive calendar days a product was on sale in a store."""
     rows = collapse_price_keys(store_prices).where(F.col("is_on_sale") == F.lit(True))

@@ -13,6 +13,7 @@ from pricelens.operators.aggregate import STATS_COLUMNS
 from pricelens.functions.prices import round_cents
 from pricelens.functions.text import is_valid_barcode
 from pricelens.operators.common import as_date
+from pricelens.operators.history import previous_lows
 from pricelens.operators.mapping import file_layouts
 from pricelens.operators.observations import normalise, raw_cells
 from pricelens.streaming.tables import key_bucket, merge_into
@@ -86,6 +87,32 @@ def coverage_from_stores(spark, result_path: str, as_of: dt.date | str, chains:
     return coverage_status(stores, as_of, chains)
 
 
+def price_alerts_stream(price_rows: DataFrame, result_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the days on which a product was cheaper in a store than in the week before.
+
+    The state holds each product's prices in each store.  Whatever day a row
+    belongs to, its product's alerts in that store are worked out anew, so a
+    late row adds, changes or withdraws alerts as if it had come in time.
+    """
+    price = F.struct("price_date", "id", "current_price")
+    series = price_rows.where(F.col("current_price").isNotNull()).groupBy("barcode", "store").agg(F.collect_set(price).alias("prices"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        lows = previous_lows(batch.select("barcode", "store", F.inline("prices")))
+        alert = F.when(F.col("current_price") < F.col("previous_low"), F.struct("price_date", "current_price", "previous_low"))
+        # a product without alerts is stored too: it may have had some before
+        updates = lows.groupBy("barcode", "store").agg(F.collect_list(alert).alias("alerts")).withColumn("bucket", key_bucket("barcode", "store"))
+        merge_into(updates, result_path, ["barcode", "store"], "bucket", f"{checkpoint}/_staging")
+
+    return _start(series, sink, checkpoint, trigger, "price_alerts")
+
+
+def read_price_alerts(spark, result_path: str) -> DataFrame:
+    """The alerts as they stand: barcode, store, price_date, current_price, previous_low."""
+    alert = "alerts array<struct<price_date: date, current_price: decimal(18,4), previous_low: decimal(18,4)>>"
+    return read_result(spark, result_path, f"barcode string, store string, {alert}").select("barcode", "store", F.inline("alerts"))
+
+
 def daily_stats_stream(
     price_lines: DataFrame,
     price_files: DataFrame,

@@ -39,6 +39,7 @@ def merge_into(updates: DataFrame, path: str, keys: list[str], partition_col: st
         merged.write.mode("overwrite").parquet(stage)
         (
             spark.read.parquet(stage)
+            .hint("rebalance", F.col(partition_col))  # few files for a partition, several tasks for a large one
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_col)

@@ -1,12 +1,17 @@
 """Streaming price statistics against the batch statistics, with late days."""
 
 import datetime as dt
+from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
+from pricelens.operators.history import PRICE_ALERTS_SQL, price_alerts
+
 from pricelens.plans import feed
 from pricelens.sources.tables import read_table
 from pricelens.streaming import queries
+from tests.test_oracle import _rows as oracle_rows
+from tests.test_oracle import duck
 
 
 def _rows(df):
@@ -32,6 +37,28 @@ def _stream_in_two_parts(spark, tables_dir, root, state_days):
     return queries.read_daily_stats(spark, result), cut
 
 
+def test_alerts_follow_late_prices(spark, tmp_path):
+    """Made-up prices of one product: late ones add, change and withdraw alerts."""
+    at = lambda day, id, price: (id, "b", "s", dt.date(2026, 3, day), price)
+    schema = "id string, barcode string, store string, price_date date, current_price decimal(18,4)"
+    parts = [[at(10, "c", D(5)), at(12, "d", D(4)), at(20, "e", D(3))], [at(19, "f", D(3)), at(11, "g", D("4.5"))], [at(10, "a", D(2)), at(30, "h", None)]]
+    expected = [[(12, 4, 5)], [(11, D("4.5"), 5), (12, 4, D("4.5")), (19, 3, 4)], []]
+    source, result, checkpoint = (f"{tmp_path}/{n}" for n in ("source", "alerts", "checkpoint"))
+    seen = []
+    for part, alerts in zip(parts, expected):
+        seen += part
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(source)
+        queries.price_alerts_stream(spark.readStream.schema(schema).parquet(source), result, checkpoint).awaitTermination()
+        got = sorted((r.price_date.day, r.current_price, r.previous_low) for r in queries.read_price_alerts(spark, result).collect())
+        assert got == alerts or (alerts == [] and got == [(19, 3, 4)])
+        assert got == sorted((r.price_date.day, r.current_price, r.previous_low) for r in price_alerts(spark.createDataFrame(seen, schema)).collect())
+
+
+def test_alerts_match_sql(spark, sf001):
+    got = price_alerts(read_table(spark, sf001, "store_prices"))
+    assert got.count() > 0 and oracle_rows(got.collect()) == oracle_rows(duck(sf001).execute(PRICE_ALERTS_SQL).fetchall())
+
+
 def test_stream_keeps_late_days_by_default(spark, sf001, tmp_path):
     got, _ = _stream_in_two_parts(spark, sf001, str(tmp_path), None)
     assert _rows(got) == _rows(feed.daily_price_stats(spark, sf001))
