@@ -10,13 +10,14 @@ pairs of its blocks are compared as matrix products, so neither a popular cell
 nor a large group of near copies ends up in one task, and no pairs are written
 out: a block reports each vector's number of links and its least neighbour.
 
-Vectors that are null, of another length than most, zero, or that hold null or
-non-finite components link with nothing.
+Vectors of each length are compared among themselves.  Those that are null, zero,
+or that hold null or non-finite components link with nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -103,22 +104,22 @@ def group_embeddings(vectors: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """
     rows = vectors.select("vec_id", "embedding")
     good = rows.where(usable())
-    width = good.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    width = width["n"] if width else 0
-    good = good.where(F.size("embedding") == width)
+    lengths = sorted(r[0] for r in good.select(F.size("embedding")).distinct().collect())
+    linked = [_group_one_length(good.where(F.size("embedding") == n), similar) for n in lengths]
+    alone = rows.where(~usable()).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    return reduce(DataFrame.unionByName, linked, alone).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
+
+
+def _group_one_length(good: DataFrame, similar: float) -> DataFrame:
+    """vec_id, n_links and component_id of usable vectors that all have the same length."""
     nodes = (
         good.groupBy("embedding")
         .agg(F.min("vec_id").alias("least_id"), F.count(F.lit(1)).alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
         .checkpoint()
     )
-    n = nodes.count()
-    if n:
-        sample = _unit(nodes.orderBy(F.xxhash64("embedding")).limit(SAMPLE).select("embedding").toArrow()["embedding"])
-        k = min(-(-n // CELL), MOST_CELLS, len(sample))
-        divisions = divide(sample, k, similar)
-    else:
-        divisions = [np.zeros((1, width))]
+    sample = _unit(nodes.orderBy(F.xxhash64("embedding")).limit(SAMPLE).select("embedding").toArrow()["embedding"])
+    divisions = divide(sample, min(-(-nodes.count() // CELL), MOST_CELLS, len(sample)), similar)
     n_cells = sum(min(PROBES, len(centres)) for centres in divisions)  # that each vector is in
 
     @F.arrow_udf("array<int>")
@@ -148,6 +149,4 @@ def group_embeddings(vectors: DataFrame, similar: float = SIMILAR) -> DataFrame:
 
     links = members.groupBy("cell", "low", "high").applyInArrow(compare, LINKS).checkpoint()
     found = groups_of(nodes, links).select("embedding", "group_id", "n_links")
-    linked = good.join(found, "embedding").select("vec_id", "n_links", F.col("group_id").alias("component_id"))
-    alone = rows.where(~usable() | (F.size("embedding") != width)).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    return linked.unionByName(alone).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
+    return good.join(found, "embedding").select("vec_id", "n_links", F.col("group_id").alias("component_id"))

@@ -101,7 +101,8 @@ def fit_quality(documents: DataFrame, labels: DataFrame, share_good: float | Non
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, kind in zip(batch["text"].to_pylist(), batch["class"].to_pylist()):
-                cut = [text.encode()[at : at + PIECE] for at in range(0, len(text.encode()), PIECE)]
+                data = text.encode()
+                cut = [data[at : at + PIECE] for at in range(0, len(data), PIECE)]
                 yield pa.RecordBatch.from_arrays([pa.array([kind] * len(cut), pa.int32()), pa.array(cut, pa.binary())], ["class", "piece"])
 
     def figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,16 +110,20 @@ def fit_quality(documents: DataFrame, labels: DataFrame, share_good: float | Non
             found = _figures(Texts.of(batch["text"]), *dictionaries)
             yield pa.RecordBatch.from_arrays([batch["class"], pa.array(found[:, 0]), pa.array(found[:, 1])], ["class", "difference", "ratio"])
 
+    aside = F.pmod(F.xxhash64("text"), F.lit(4)) == 0  # texts that the dictionaries have not seen tell what a score is worth
     try:
         order = Window.partitionBy("class").orderBy(F.xxhash64("piece"), "piece")
-        chosen = sample.mapInArrow(pieces, "class int, piece binary").withColumn("place", F.row_number().over(order)).where(F.col("place") <= PIECES)
+        chosen = sample.where(~aside).mapInArrow(pieces, "class int, piece binary").withColumn("place", F.row_number().over(order)).where(F.col("place") <= PIECES)
         by_class: dict[int, list[bytes]] = {0: [], 1: []}
         for r in chosen.orderBy("class", "place").select("class", "piece").collect():
             by_class[r["class"]].append(bytes(r["piece"]))
         if not by_class[0] or not by_class[1]:
             return QualityModel(b"", b"", np.zeros(2), np.ones(2), np.append(np.log(share_good / (1 - share_good)), np.zeros(7)))
         dictionaries = [_dictionary(by_class[0]), _dictionary(by_class[1])]
-        found = np.array(sample.mapInArrow(figures, "class int, difference double, ratio double").orderBy("class", "difference", "ratio").collect(), float)
+        measured = sample.mapInArrow(figures, "class int, difference double, ratio double")
+        if sample.where(aside).select("class").distinct().count() == 2:
+            measured = sample.where(aside).mapInArrow(figures, "class int, difference double, ratio double")
+        found = np.array(measured.orderBy("class", "difference", "ratio").collect(), float)
     finally:
         sample.unpersist()
     y, x = found[:, 0], found[:, 1:]

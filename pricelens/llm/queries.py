@@ -70,10 +70,9 @@ def mix_to_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document: its shard of 256.  Rows without an id are spread by their other narrow columns."""
-    documents = read_table(spark, tables_dir, "documents").select("doc_id", "source", "lang", "n_chars")
-    key = F.coalesce(F.col("doc_id"), F.xxhash64("source", "lang", "n_chars"))
-    return place_on_shards(documents, key).select("doc_id", "source", "shard")
+    """Every document, whole, with its shard of 256.  Rows without an id are spread by their text."""
+    documents = read_table(spark, tables_dir, "documents")
+    return place_on_shards(documents, F.coalesce("doc_id", F.xxhash64("text")))
 
 
 def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,11 +56,11 @@ def test_embeddings_match_brute_force(spark):
     rng = np.random.default_rng(1)
     centre = rng.normal(size=(5, 8))
     rows = [(i, (centre[i % 5] + rng.normal(size=8) * 0.3).tolist()) for i in range(60)]
-    rows += [(60, rows[0][1]), (61, [2 * v for v in rows[0][1]]), (62, None), (63, [0.0] * 8), (64, [1.0] * 7 + [None]), (65, [float("nan")] * 8), (66, [1.0, 2.0]), (66, rows[1][1])]
+    rows += [(60, rows[0][1]), (61, [2 * v for v in rows[0][1]]), (62, None), (63, [0.0] * 8), (64, [1.0] * 7 + [None]), (65, [float("nan")] * 8), (66, [1.0, 2.0]), (66, rows[1][1]), (67, [2.0, 4.0]), (68, [2.0, -1.0])]
     got = group_embeddings(spark.createDataFrame([(i, v, 0) for i, v in rows], "vec_id long, embedding array<double>, label int")).collect()
-    good = [(i, np.array(v)) for i, v in rows if v and len(v) == 8 and None not in v and np.isfinite(v).all() and any(v)]
-    links = sorted((i, sum(u @ v >= 0.9 * np.linalg.norm(u) * np.linalg.norm(v) for _, v in good) - 1) for i, u in good)
-    links += [(i, 0) for i, v in rows if not any(v is w or (v and len(v) == 8 and v == w.tolist()) for _, w in good)]
+    good = [(i, np.array(v)) for i, v in rows if v and None not in v and np.isfinite(v).all() and any(v)]
+    similar = lambda u, v: len(u) == len(v) and u @ v >= 0.9 * np.linalg.norm(u) * np.linalg.norm(v)
+    links = [(i, sum(similar(u, v) for _, v in good) - 1) for i, u in good] + [(i, 0) for i in (62, 63, 64, 65)]
     assert sorted((r.vec_id, r.n_links) for r in got) == sorted(links)
     assert all(r.kept == (r.vec_id == r.component_id) for r in got)
 
