@@ -15,11 +15,15 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain
 from unicodedata import normalize
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -129,9 +133,9 @@ class Encoder(dict):
                 heappush(queue, (rank, left))
         return tuple([s for s in symbols if s >= 0])
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> Iterator[int]:
         """The token ids of a whole text; the names of special tokens in it become those tokens."""
-        return list(chain.from_iterable(map(self.__getitem__, text.replace("\n", " ").split(" "))))
+        return chain.from_iterable(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
     def decode(self, ids: list[int]) -> str:
         """The strings of the tokens, word-end marks included, joined by a space."""
@@ -161,7 +165,11 @@ class Tokenizer:
 
         @text_udf("array<int>")
         def ids(column: pa.Array) -> pa.Array:
-            return pa.array([encoder.value.encode(t or "") for t in column.to_pylist()], pa.list_(pa.int32()))
+            found, ends = array("i"), [0]
+            for t in column.to_pylist():
+                found.extend(encoder.value.encode(t or ""))
+                ends.append(len(found))
+            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(found, np.int32)))
 
         return ids(text)
 
@@ -171,6 +179,8 @@ class Tokenizer:
 
         @F.arrow_udf("string")
         def text(column: pa.Array) -> pa.Array:
-            return pa.array([encoder.value.decode(i.as_py() or []) for i in column], pa.string())
+            ends = np.cumsum(np.asarray(pa.compute.list_value_length(column).fill_null(0), np.int64)).tolist()
+            ids = np.asarray(column.flatten()).tolist()
+            return pa.array([encoder.value.decode(ids[a:b]) for a, b in zip([0, *ends], ends)], pa.string())
 
         return text(ids)
