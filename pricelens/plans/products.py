@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.functions.text import is_valid_barcode
-from pricelens.operators import aggregate, api_feed, archive, barcodes, offers
+from pricelens import profiles
+from pricelens.functions.text import cut_then_trim, is_valid_barcode
+from pricelens.operators import aggregate, api_feed, archive, barcodes, catalogue, offers
 from pricelens.operators.observations import OBSERVATION_COLUMNS, build_observations, service_observations
-from pricelens.plans import params
+from pricelens.plans import jobs, params
 from pricelens.plans.warehouse import Warehouse
+from pricelens.session import checkpoint_dir
 from pricelens.sources.api_json import read_api_objects
 from pricelens.sources.tables import Tables
 
@@ -60,3 +62,19 @@ def recover_missing_barcodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     usable = lines.where(is_valid_barcode("barcode")).select(*OBSERVATION_COLUMNS)
     wh.write_observations(usable.unionByName(recovered.where("barcode is not null").select(*OBSERVATION_COLUMNS)))
     return recovered.select("file_id", "line_no", "chain", "barcode", "matched_by")
+
+
+def consolidate_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per product of all sources, by agreement between chains, merged into the catalogue.
+
+    As in every catalogue merge, the chosen name, brand and category replace the
+    stored ones, cut to the catalogue's column widths; pack size, unit and image stay.
+    """
+    checkpoint_dir(spark)
+    t, wh = Tables(spark, tables_dir), Warehouse.for_job(spark, tables_dir, names=("master_products",))
+    objects = read_api_objects(t.api_batches).where(F.col("error").isNull())
+    described = catalogue.descriptions(build_observations(t.price_files, t.price_lines), t.archive_products, objects)
+    records = wh.stage(catalogue.consolidate(described), "catalogue_records")
+    widths = {"name": profiles.NAME_MAX, "brand": profiles.BRAND_MAX, "category": profiles.CATEGORY_MAX}
+    jobs.upsert_catalogue(wh, records.select("barcode", *[cut_then_trim(c, w).alias(c) for c, w in widths.items()]), jobs._run_time(None))
+    return records
