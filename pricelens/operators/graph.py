@@ -12,26 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.functions.text import unicode_trim
-from pricelens.operators.common import broadcast_if_bounded
-from pricelens.operators.mapping import file_layouts, sku_position
-from pricelens.operators.observations import build_observations
+from pricelens.functions.text import is_valid_barcode
+from pricelens.operators.barcodes import article_lines
 
 
 def sku_edges(price_files: DataFrame, price_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(nodes, edges): every observed barcode, and distinct (barcode, chain|sku) pairs."""
-    layouts = file_layouts(price_files)
-    obs = build_observations(price_files, price_lines, layouts)
-    sku_pos = price_files.select(
-        "file_id", sku_position(F.coalesce("header", F.array().cast("array<string>"))).alias("sku_pos")
-    ).where(F.col("sku_pos") > 0)
-    lines = price_lines.join(broadcast_if_bounded(sku_pos), "file_id").select(
-        "file_id", "line_no", unicode_trim(F.try_element_at("cells", F.col("sku_pos"))).alias("sku")
-    )
-    with_sku = obs.join(lines, ["file_id", "line_no"]).where(F.col("sku").isNotNull() & (F.col("sku") != ""))
-    edges = with_sku.select("barcode", F.concat_ws("\u0001", "chain", "sku").alias("article")).distinct()
-    nodes = obs.select("barcode").distinct()
-    return nodes, edges
+    lines = article_lines(price_files, price_lines).where(is_valid_barcode("barcode"))
+    pairs = lines.select("barcode", F.concat("chain", F.lit("\u0001"), "sku").alias("article")).distinct().checkpoint()
+    return pairs.select("barcode").distinct(), pairs.where("article is not null")
 
 
 def _signature(edges: DataFrame) -> tuple:
