@@ -20,16 +20,12 @@ def broadcast_if_bounded(
 ) -> DataFrame:
     """Hint a broadcast join for ``df`` only after checking its rows and bytes are within bounds.
 
-    The check reads at most ``max_rows + 1`` rows.  A larger side is returned
-    unhinted so the planner shuffles both sides instead of shipping it to
-    every executor.
+    Each task counts its own rows and bytes, so only totals move.  A larger side
+    is returned unhinted so the planner shuffles both sides instead of shipping
+    it to every executor.
     """
     row = F.struct(*[df[c] for c in df.columns])
-    probe = (
-        df.limit(max_rows + 1)
-        .agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length(F.to_json(row))).alias("bytes"))
-        .first()
-    )
+    probe = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.octet_length(F.to_json(row))).alias("bytes")).first()
     if probe["n"] <= max_rows and (probe["bytes"] or 0) <= max_bytes:
         return F.broadcast(df)
     return df
