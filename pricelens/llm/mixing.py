@@ -131,7 +131,6 @@ def mix_sources(documents: DataFrame, weigh: Callable[[list[str | None]], list[f
         plan.append((r["source"], r["words"], float(target), int(ratio), float(ratio - int(ratio)), -(-r["n"] // GROUP)))
     columns = "of string, source_size long, target double, whole int, p double, groups long"
     sources = F.broadcast(documents.sparkSession.createDataFrame(plan, columns))
-    sources = F.broadcast(documents.sparkSession.createDataFrame(plan, columns))
     # an id decides on a document's group; where very many rows share one, or have none, their place in the table does
     shared = sized.groupBy(F.col("doc_id").alias("id")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > GROUP // 4).checkpoint()
     place = F.xxhash64("doc_id", F.when(F.col("n").isNotNull(), F.col("row")), F.lit(11))
