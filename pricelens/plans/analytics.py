@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.operators import aggregate, analytics, files
+from pricelens.operators import aggregate, analytics, files, market
 from pricelens.operators.observations import build_observations, service_observations
 from pricelens.plans import params
 from pricelens.sources.tables import Tables
@@ -54,6 +54,11 @@ def new_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.new_products(_today(spark, tables_dir), Tables(spark, tables_dir).master_products)
 
 
+def compare_loose_goods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What fruit, bread and other goods under in-store codes cost in each chain today."""
+    return market.compare_loose_goods(_today(spark, tables_dir))
+
+
 def distinct_barcodes_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.distinct_barcodes_approx(_all(spark, tables_dir))
 

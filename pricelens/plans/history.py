@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricelens.operators import analytics, history, views
+from pricelens import profiles
+from pricelens.operators import analytics, history, market, views
 from pricelens.plans import params
 from pricelens.sources.tables import Tables
 
@@ -106,3 +107,13 @@ def cheapest_store_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_volatility(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How steady each product's price is in each store over the stored days."""
     return history.price_volatility(Tables(spark, tables_dir).store_prices)
+
+
+def price_leadership(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which chains change prices first, and which follow them within three days."""
+    return market.price_leadership(Tables(spark, tables_dir).store_prices, profiles.EXPECTED_CHAINS)
+
+
+def forecast_promotions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each product is to be on sale in each store on the run date, by the days before it."""
+    return market.forecast_promotions(Tables(spark, tables_dir).store_prices, params.as_of(spark))
