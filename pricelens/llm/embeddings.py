@@ -5,7 +5,11 @@ on a bounded sample; every vector is then put into its ``PROBES`` nearest
 cells, so a pair that a cell border separates still meets in the second-best
 cell of one of them.  The more cells there are, the more pairs share none, so
 the division into cells is repeated from other starting centres until, of made-up
-pairs that are only just similar, no more than ``MISSED`` never meet.  A cell is cut into blocks of ``BLOCK`` vectors and all
+pairs that are only just similar, no more than ``MISSED`` never meet.  Beyond
+``MOST_CELLS`` cells, every cell is divided again: by what is left of its vectors
+without the part along its centre, and by the same second set of centres in all
+cells.  So cells stay about as large as the table grows, with few centres to fit
+and to ship.  A cell is cut into blocks of ``BLOCK`` vectors and all
 pairs of its blocks are compared as matrix products, so neither a popular cell
 nor a large group of near copies ends up in one task, and no pairs are written
 out: a block reports each vector's number of links and its least neighbour.
@@ -25,13 +29,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.similar import LINKS, groups_of, links_within
+from pricelens.operators.common import broadcast_if_bounded
 
 SIMILAR = 0.9
 PROBES = 3
 BLOCK = 1024
 #: the share of pairs right at the limit of similarity that may share no cell
 MISSED = 0.001
-#: vectors to fit centres on; aimed-at vectors per cell; most cells
+#: vectors to fit centres on; aimed-at vectors per cell; most centres of one level
 SAMPLE, CELL, MOST_CELLS = 20_000, 1000, 1024
 
 
@@ -55,17 +60,41 @@ def spherical_kmeans(x: np.ndarray, k: int, rounds: int = 8, seed: int = 5) -> n
     return centres
 
 
-def near_cells(x: np.ndarray, divisions: list[np.ndarray]) -> np.ndarray:
-    """The ``PROBES`` nearest cells of each unit vector in every division, ascending; cells are numbered through."""
+def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.argsort(-(x @ centres.T), axis=1, kind="stable")[:, :PROBES]
+
+
+def _left_over(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The direction of each vector without its part along its own centre; zero where nothing is left."""
+    x = x - (x * centres).sum(axis=1, keepdims=True) * centres
+    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
+
+
+#: centres of the cells, and those that divide every cell again, if any
+Division = tuple[np.ndarray, np.ndarray | None]
+
+
+def near_cells(x: np.ndarray, divisions: list[Division]) -> np.ndarray:
+    """The nearest cells of each unit vector in every division, ascending; cells are numbered through.
+
+    They are the ``PROBES`` nearest, or as many second-level cells in each of these.
+    """
     near, first = [], 0
-    for centres in divisions:
-        near.append(np.sort(np.argsort(-(x @ centres.T), axis=1, kind="stable")[:, :PROBES], axis=1) + first)
-        first += len(centres)
+    for centres, second in divisions:
+        cells, count = _nearest(x, centres), len(centres)
+        if second is not None:
+            inner = [_nearest(_left_over(x, centres[cell]), second) for cell in cells.T]
+            cells = np.concatenate([cell[:, None] * len(second) + i for cell, i in zip(cells.T, inner)], axis=1)
+            count *= len(second)
+        near.append(np.sort(cells, axis=1) + first)
+        first += count
     return np.concatenate(near, axis=1)
 
 
-def divide(sample: np.ndarray, k: int, similar: float) -> list[np.ndarray]:
-    """Centres of as many divisions into ``k`` cells as it takes for nearly all similar pairs to meet in a cell."""
+def divide(sample: np.ndarray, k: int, similar: float) -> list[Division]:
+    """As many divisions into about ``k`` cells as it takes for nearly all similar pairs to meet in a cell."""
+    most = min(MOST_CELLS, len(sample))
+    inner = min(PROBES * -(-k // most), most) if k > most else 0  # each vector is in PROBES times as many cells
     rng = np.random.default_rng(7)
     x = sample[rng.integers(len(sample), size=10_000)]
     aside = rng.normal(size=x.shape)
@@ -74,7 +103,11 @@ def divide(sample: np.ndarray, k: int, similar: float) -> list[np.ndarray]:
     partner = similar * x + np.sqrt(max(0.0, 1 - similar**2)) * aside
     divisions, apart = [], np.ones(len(x), bool)
     while apart.mean() > MISSED:
-        divisions.append(spherical_kmeans(sample, k, seed=5 + len(divisions)))
+        seed = 5 + len(divisions)
+        centres, second = spherical_kmeans(sample, min(k, most), seed=seed), None
+        if inner:
+            second = spherical_kmeans(_left_over(sample, centres[_nearest(sample, centres)[:, 0]]), inner, seed=seed)
+        divisions.append((centres, second))
         a, b = near_cells(x, divisions[-1:]), near_cells(partner, divisions[-1:])
         apart &= ~(a[:, :, None] == b[:, None, :]).any(axis=(1, 2))
     return divisions
@@ -119,8 +152,8 @@ def _group_one_length(good: DataFrame, similar: float) -> DataFrame:
         .checkpoint()
     )
     sample = _unit(nodes.orderBy(F.xxhash64("embedding")).limit(SAMPLE).select("embedding").toArrow()["embedding"])
-    divisions = divide(sample, min(-(-nodes.count() // CELL), MOST_CELLS, len(sample)), similar)
-    n_cells = sum(min(PROBES, len(centres)) for centres in divisions)  # that each vector is in
+    divisions = divide(sample, -(-nodes.count() // CELL), similar)
+    n_cells = near_cells(sample[:1], divisions).shape[1]  # that each vector is in
 
     @F.arrow_udf("array<int>")
     def nearest(column: pa.Array) -> pa.Array:
@@ -128,7 +161,9 @@ def _group_one_length(good: DataFrame, similar: float) -> DataFrame:
 
     placed = nodes.select("node", "copies", "embedding", nearest("embedding").alias("cells"))
     sizes = placed.select(F.explode("cells").alias("cell")).groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    members = placed.withColumn("cell", F.explode("cells")).join(F.broadcast(sizes), "cell")  # one row per cell, MOST_CELLS a division at most
+    one_level = divisions[0][1] is None  # then there are MOST_CELLS cells a division at most
+    sizes = F.broadcast(sizes) if one_level else broadcast_if_bounded(sizes.checkpoint())
+    members = placed.withColumn("cell", F.explode("cells")).join(sizes, "cell")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     members = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     members = members.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))

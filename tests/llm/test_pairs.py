@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from pricelens.llm import embeddings
 from pricelens.llm.embeddings import group_embeddings
@@ -65,8 +66,10 @@ def test_embeddings_match_brute_force(spark):
     assert all(r.kept == (r.vec_id == r.component_id) for r in got)
 
 
-def test_similar_embeddings_meet_among_many_cells(spark, monkeypatch):
-    monkeypatch.setattr(embeddings, "CELL", 40)  # 100 cells
+@pytest.mark.parametrize("centres", [1024, 16])  # 100 cells by one level of centres, or more by two
+def test_similar_embeddings_meet_among_many_cells(spark, monkeypatch, centres):
+    monkeypatch.setattr(embeddings, "CELL", 40)
+    monkeypatch.setattr(embeddings, "MOST_CELLS", centres)
     rng = np.random.default_rng(6)
     unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
     x = unit(rng.normal(size=(2000, 32)))
@@ -79,6 +82,17 @@ def test_similar_embeddings_meet_among_many_cells(spark, monkeypatch):
     assert 0.998 * expected.sum() <= found <= expected.sum()
 
 
+def test_comparisons_of_a_vector_do_not_grow_with_the_table(monkeypatch):
+    monkeypatch.setattr(embeddings, "MOST_CELLS", 64)
+    x = np.random.default_rng(2).normal(size=(64_000, 16))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    compared = []
+    for n in (16_000, 64_000):  # two levels in both
+        cells = embeddings.near_cells(x[:n], embeddings.divide(x[:4000], n // 100, 0.9)[:1])
+        compared.append((np.bincount(cells.ravel()).astype(float) ** 2).sum() / n)
+    assert compared[1] < 1.5 * compared[0]
+
+
 def test_no_embeddings(spark):
     apart = group_embeddings(spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0])], "vec_id long, embedding array<double>"))
     assert sorted((r.vec_id, r.n_links, r.kept) for r in apart.collect()) == [(1, 0, True), (2, 0, True)]
