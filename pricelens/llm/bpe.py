@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pricelens.llm.textbytes import text_udf
 
 #: words that a worker remembers, and their greatest length; those that are in use outlast the others
-REMEMBERED, LONG = 500_000, 64
+REMEMBERED, LONG = 250_000, 64
 MARKS = tuple(".,;:!?")  # single marks that often follow a word
 
 
@@ -66,7 +66,8 @@ class Encoder(dict):
     def __missing__(self, piece: str) -> tuple[int, ...]:
         found = self.older.get(piece)
         if found is None:
-            found = tuple(chain.from_iterable(map(self.word_ids, self.split(piece))))
+            words = self.split(piece)  # a single word shares its ids with all its spellings
+            found = self.word_ids(words[0]) if len(words) == 1 else tuple(chain.from_iterable(map(self.word_ids, words)))
         if len(piece) <= LONG:
             if len(self) >= REMEMBERED:
                 self.older = dict(self)
@@ -180,7 +181,7 @@ class Tokenizer:
         @F.arrow_udf("string")
         def text(column: pa.Array) -> pa.Array:
             ends = np.cumsum(np.asarray(pa.compute.list_value_length(column).fill_null(0), np.int64)).tolist()
-            ids = np.asarray(column.flatten()).tolist()
-            return pa.array([encoder.value.decode(ids[a:b]) for a, b in zip([0, *ends], ends)], pa.string())
+            ids = np.asarray(column.flatten())  # one text at a time becomes a list, which takes ten times the memory
+            return pa.array([encoder.value.decode(ids[a:b].tolist()) for a, b in zip([0, *ends], ends)], pa.string())
 
         return text(ids)
