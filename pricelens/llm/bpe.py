@@ -184,4 +184,5 @@ class Tokenizer:
             ids = np.asarray(column.flatten())  # one text at a time becomes a list, which takes ten times the memory
             return pa.array([encoder.value.decode(ids[a:b].tolist()) for a, b in zip([0, *ends], ends)], pa.string())
 
-        return text(ids)
+        # chained straight to the encoder, Spark would encode every text once more for this column
+        return text(F.coalesce(ids, F.array().cast("array<int>")))
