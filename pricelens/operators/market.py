@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -74,11 +75,16 @@ def split_shopping_lists(lists: DataFrame, prices: DataFrame, chains: list[str])
     it cheapest.  Of equal choices one chain is better than two, then the first
     by name.  ``supplied`` products cost ``cost``.  Every choice is a running
     sum of the same aggregation, so a list of any length is never held as a whole.
+    The items of a list are brought together before they are summed: the sums
+    of all choices take far more room than the few items of a usual list.
     """
     names = sorted(chains)
-    price = {c: F.max(F.when(F.col("store") == c, F.col("current_price"))).alias(f"price_{i}") for i, c in enumerate(names)}
+    # whole ten-thousandths, as prices are stored: exact, and small to keep for every list and choice
+    units = (F.col("current_price").cast(PRICE_TYPE) * 10000).cast("bigint")
+    price = {c: F.max(F.when(F.col("store") == c, units)).alias(f"price_{i}") for i, c in enumerate(names)}
     wide = prices.groupBy("barcode").agg(*price.values())
-    items = lists.select("list_id", "barcode").distinct().join(broadcast_if_bounded(wide), "barcode", "left")
+    items = lists.select("list_id", "barcode").join(broadcast_if_bounded(wide), "barcode", "left")
+    items = items.repartition("list_id").distinct()
     choices = [*combinations(range(len(names)), 1), *combinations(range(len(names)), 2)]
     sums, options = [F.count(F.lit(1)).alias("items")], []
     for k, choice in enumerate(choices):
@@ -88,7 +94,7 @@ def split_shopping_lists(lists: DataFrame, prices: DataFrame, chains: list[str])
         options.append(
             F.struct(
                 (-F.col(f"supplied_{k}")).alias("lacking"),
-                F.coalesce(f"cost_{k}", F.lit(0)).cast(PRICE_TYPE).alias("cost"),
+                (F.coalesce(f"cost_{k}", F.lit(0)).cast("decimal(19,0)") * Decimal("0.0001")).cast(PRICE_TYPE).alias("cost"),
                 F.lit(len(choice)).alias("chains"),
                 F.lit(names[choice[0]]).alias("store_1"),
                 F.lit(names[choice[1]] if len(choice) > 1 else None).cast("string").alias("store_2"),
