@@ -73,24 +73,26 @@ def split_shopping_lists(lists: DataFrame, prices: DataFrame, chains: list[str])
     ``lists`` has (list_id, barcode), ``prices`` one row per (barcode, store).
     A product listed twice counts once and is bought where the two chains have
     it cheapest.  Of equal choices one chain is better than two, then the first
-    by name.  ``supplied`` products cost ``cost``.  Every choice is a running
-    sum of the same aggregation, so a list of any length is never held as a whole.
-    The items of a list are brought together before they are summed: the sums
-    of all choices take far more room than the few items of a usual list.
+    by name.  ``supplied`` products cost ``cost``.  The items of a list are
+    sorted together and summed list by list: the sums of all choices take far
+    more room than the few items of a usual list, so they are never held for
+    many lists at once.
     """
     names = sorted(chains)
-    # whole ten-thousandths, as prices are stored: exact, and small to keep for every list and choice
+    # whole ten-thousandths, as prices are stored: exact, and small to move and sum
     units = (F.col("current_price").cast(PRICE_TYPE) * 10000).cast("bigint")
     price = {c: F.max(F.when(F.col("store") == c, units)).alias(f"price_{i}") for i, c in enumerate(names)}
     wide = prices.groupBy("barcode").agg(*price.values())
     items = lists.select("list_id", "barcode").join(broadcast_if_bounded(wide), "barcode", "left")
-    items = items.repartition("list_id").distinct()
+    whole, product = Window.partitionBy("list_id"), F.struct("barcode")
+    again = F.lag(product).over(whole.orderBy("barcode")).eqNullSafe(product)
+    items = items.withColumn("again", again).where("not again")
     choices = [*combinations(range(len(names)), 1), *combinations(range(len(names)), 2)]
-    sums, options = [F.count(F.lit(1)).alias("items")], []
+    sums, options = {"items": F.count(F.lit(1))}, []
     for k, choice in enumerate(choices):
         columns = [F.col(f"price_{i}") for i in choice]
         best = F.least(*columns) if len(columns) > 1 else columns[0]
-        sums += [F.count(best).alias(f"supplied_{k}"), F.sum(best).alias(f"cost_{k}")]
+        sums |= {f"supplied_{k}": F.count(best), f"cost_{k}": F.sum(best)}
         options.append(
             F.struct(
                 (-F.col(f"supplied_{k}")).alias("lacking"),
@@ -100,7 +102,9 @@ def split_shopping_lists(lists: DataFrame, prices: DataFrame, chains: list[str])
                 F.lit(names[choice[1]] if len(choice) > 1 else None).cast("string").alias("store_2"),
             )
         )
-    chosen = items.groupBy("list_id").agg(*sums).select("list_id", "items", F.array_min(F.array(*options)).alias("best"))
+    last = F.lead(F.lit(True)).over(whole.orderBy("barcode")).isNull().alias("last")
+    totals = items.select("list_id", last, *[total.over(whole).alias(name) for name, total in sums.items()]).where("last")
+    chosen = totals.select("list_id", "items", F.array_min(F.array(*options)).alias("best"))
     return chosen.select("list_id", "items", (-F.col("best.lacking")).alias("supplied"), "best.cost", "best.store_1", "best.store_2")
 
 

@@ -63,6 +63,16 @@ def test_lists_are_split_between_the_best_two_chains(spark):
     assert {r[0]: tuple(r[1:]) for r in found.collect()} == {n: best({p for m, p in lists if m == n}) for n, _ in lists}
 
 
+def test_the_sums_of_many_lists_are_never_held_at_once(spark, capsys):
+    lists = spark.range(1000).selectExpr("id % 300 AS list_id", "if(id % 7 = 0, NULL, string(id % 5)) AS barcode")
+    priced = spark.range(5).selectExpr("string(id) AS barcode", "'spar' AS store", "CAST(id AS decimal(18,4)) AS current_price")
+    found = market.split_shopping_lists(lists, priced, ["spar", "lidl"])
+    assert found.count() == 300 and found.agg(F.sum("items")).first()[0] == lists.distinct().count()
+    capsys.readouterr()
+    found.explain()
+    assert "Aggregate(keys=[list_id" not in capsys.readouterr().out
+
+
 def test_forecast_beats_the_last_known_state_and_sees_no_later_day(spark):
     tables_dir = data_dir("sf0.1")
     rows = Tables(spark, tables_dir).store_prices
