@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,6 +20,10 @@ OBJECT_SCHEMA = (
     "batch_id bigint, chain_name string, fetched_at timestamp, position int, "
     "fields map<string,string>, kinds map<string,string>, error string"
 )
+_COLUMNS = ["batch_id", "chain_name", "fetched_at", "position", "fields", "kinds", "error"]
+
+# Objects are handed back to Spark in slices of this many records: parsed, they take many times the room of their text.
+CHUNK = 1_000
 
 
 def _kind(value) -> str:
@@ -69,18 +74,22 @@ def _parse_body(body: str):
         return None, f"unparsable: {exc.__class__.__name__}"
 
 
+def _records(pdf: pd.DataFrame) -> Iterator[tuple]:
+    """The rows of :data:`OBJECT_SCHEMA` for a few bodies, one body parsed at a time."""
+    for batch_id, chain_name, fetched_at, body in zip(pdf["batch_id"], pdf["chain_name"], pdf["fetched_at"], pdf["body"]):
+        items, error = _parse_body(body)
+        if error is not None:
+            yield batch_id, chain_name, fetched_at, None, None, None, error
+            continue
+        for pos, item in enumerate(items):
+            yield batch_id, chain_name, fetched_at, pos, *item, None
+
+
 def _explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        out = []
-        for batch_id, chain_name, fetched_at, body in zip(pdf["batch_id"], pdf["chain_name"], pdf["fetched_at"], pdf["body"]):
-            items, error = _parse_body(body)
-            if error is not None:
-                out.append((batch_id, chain_name, fetched_at, None, None, None, error))
-                continue
-            out += [(batch_id, chain_name, fetched_at, pos, *item, None) for pos, item in enumerate(items)]
-        yield pd.DataFrame(
-            out, columns=["batch_id", "chain_name", "fetched_at", "position", "fields", "kinds", "error"]
-        )
+        records = _records(pdf)
+        while rows := list(islice(records, CHUNK)):
+            yield pd.DataFrame(rows, columns=_COLUMNS)
 
 
 def read_api_objects(api_batches: DataFrame) -> DataFrame:

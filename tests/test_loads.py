@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal as D
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from pricelens import profiles
 from pricelens.operators.views import collapse_price_keys, runs_as_ended, unfinished_chains
 from pricelens.plans import analytics, archive, feeds, ingest, jobs, landed
 from pricelens.plans.warehouse import Warehouse
+from pricelens.sources import api_json
 from pricelens.sources.api_json import read_api_objects
 from pricelens.sources.tables import Tables
 from pricelens.streaming.ingest import process_batch, read_current_prices
@@ -278,3 +280,14 @@ def test_nightly_load_of_all_sources(spark, sf0001, warehouse):
     assert sorted(map(as_text, got.collect())) == sorted(map(as_text, expected.values()))
     log = warehouse().read("run_log").groupBy("triggered_by", "status").count().collect()
     assert {(r.status, r["count"]) for r in log} == {("started", 2), ("done", 2)} or {r.status for r in log} == {"started", "partial", "done"}
+
+
+def test_parsed_objects_are_handed_on_in_slices():
+    body = "[" + ",".join(f'{{"ean": {i}}}' for i in range(700)) + "]"  # made up for this test
+    bodies = pd.DataFrame([(n, "spar", None, text) for n, text in enumerate([body, "{", "[]", body, body])], columns=["batch_id", "chain_name", "fetched_at", "body"])
+    slices = list(api_json._explode(iter([bodies])))
+    assert all(len(part) <= api_json.CHUNK for part in slices)
+    rows = pd.concat(slices)
+    assert [r.batch_id for r in rows.itertuples() if r.error] == [1]
+    found = [(r.batch_id, r.position, r.fields["ean"]) for r in rows.itertuples() if not r.error]
+    assert found == [(n, i, str(i)) for n in (0, 3, 4) for i in range(700)]
