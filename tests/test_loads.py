@@ -291,3 +291,17 @@ def test_parsed_objects_are_handed_on_in_slices():
     assert [r.batch_id for r in rows.itertuples() if r.error] == [1]
     found = [(r.batch_id, r.position, r.fields["ean"]) for r in rows.itertuples() if not r.error]
     assert found == [(n, i, str(i)) for n in (0, 3, 4) for i in range(700)]
+
+
+def test_one_large_part_of_the_feed_is_written_by_several_tasks(spark, tmp_path):
+    """One task would have to sort all of it by day at once."""
+    rows = spark.range(50_000, numPartitions=1).selectExpr("id AS file_id", "int(id) AS line_no", "if(id % 9 = 0, NULL, date_add(DATE '2026-03-21', -int(id % 2))) AS price_date")
+    wh, joined = Warehouse(spark, str(tmp_path)), "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(joined, "false")  # these few rows would else be joined to one part again
+    try:
+        wh.write_observations(rows)
+    finally:
+        spark.conf.set(joined, "true")
+    written = wh.read("observations")
+    assert written.select(F.input_file_name()).distinct().count() > 6
+    assert written.count() == 50_000 and written.exceptAll(rows.select(*written.columns)).count() == 0
