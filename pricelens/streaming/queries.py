@@ -16,6 +16,7 @@ from pricelens.operators.common import as_date
 from pricelens.operators.history import previous_lows
 from pricelens.operators.mapping import file_layouts
 from pricelens.operators.observations import normalise, raw_cells
+from pricelens.session import checkpoint_dir
 from pricelens.streaming.tables import key_bucket, merge_into
 
 CHEAPEST_COLUMNS = ["barcode", "store", "current_price"]
@@ -134,7 +135,9 @@ def daily_stats_stream(
     it are ignored (set it to the price-history retention, whose older days
     are expired anyway).  Days already written to the result stay there.
     """
-    obs = normalise(raw_cells(price_files, price_lines, file_layouts(price_files))).where(is_valid_barcode("barcode"))
+    checkpoint_dir(price_files.sparkSession)
+    layouts = file_layouts(price_files).checkpoint()  # worked out once, not again for every batch
+    obs = normalise(raw_cells(price_files, price_lines, layouts)).where(is_valid_barcode("barcode"))
     priced = obs.where(F.col("current_price").isNotNull())
     day = F.col("price_date")
     if state_days is not None:
